@@ -16,7 +16,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 # Spellings of a UTC time, from the narrowest to the widest.
 WHOLE_SECONDS = rf"\A{_DATE} {_CLOCK}\z"
-DATE_AND_TIME = rf"\A{_DATE}[ T]{_CLOCK}(?:\.\d+)?\z"
+DATE_AND_TIME = rf"\A{_DATE}[ T]{_CLOCK}(?:\.\d+)?Z?\z"
 DATE_AND_OPTIONAL_TIME = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:\.\d+)?)?\z"
 
 

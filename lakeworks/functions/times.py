@@ -16,7 +16,8 @@ def hour_from_parts(year: Column, month_name: Column, day: Column, hour: Column)
 
     The month is recognised by its first three letters, in any case.
     """
-    month = F.array_position(F.lit(MONTHS), F.lower(F.substring(month_name, 1, 3))).cast("int")
+    numbers = F.map_from_arrays(F.lit(MONTHS), F.sequence(F.lit(1), F.lit(12)))
+    month = F.try_element_at(numbers, F.lower(F.substring(month_name, 1, 3)))
     start = F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0))
     return F.when(year.between(1, 9999) & hour.between(0, 23), start)
 

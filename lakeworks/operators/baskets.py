@@ -2,8 +2,8 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +20,44 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 def frequent_itemsets(lines: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
     """Return every set of ``items`` that at least so many, and such a share, of the baskets hold.
 
-    ``baskets`` counts them and ``support`` is their share. Rare items are removed before a basket
-    is assembled, so even an enormous basket is no longer than the list of frequent items.
+    ``baskets`` counts them and ``support`` is their share. Sets grow by one item per pass, and a
+    basket extends only the sets that proved frequent (Agrawal and Srikant, 1994). Rare items are
+    removed before a basket is assembled, so even an enormous one is no longer than the list of
+    frequent items. MLlib's FP-growth is no option: one long basket overflows its stack.
     """
     lines = _distinct_lines(lines)
     total = lines.select("basket").distinct().count()
-    threshold = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
-    frequent = materialize(lines.groupBy("item").count().where(F.col("count") >= threshold))
-    if frequent.isEmpty():
-        itemsets = frequent.select(F.array("item").alias("items"), F.col("count").alias("freq"))
-    else:
-        kept = Lookup(frequent.select("item"), ["item"]).join(lines, "semi")
-        baskets = materialize(kept.groupBy("basket").agg(F.collect_list("item").alias("items")))
-        # FP-growth takes a share and rounds the count up; half a basket less lands on it exactly.
-        miner = FPGrowth(
-            minSupport=(threshold - 0.5) / baskets.count(),
-            numPartitions=shuffle_partitions(lines.sparkSession),
-        )
-        itemsets = miner.fit(baskets).freqItemsets
-    return itemsets.select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
+    counts = lines.groupBy("item").agg(F.count("*").alias("baskets"))
+    singles = materialize(counts.where(is_frequent))
+    baskets = materialize(
+        Lookup(singles.select("item"), ["item"])
+        .join(lines, "semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where("size(rest) > 1")
+        .groupBy("rest")
+        .agg(F.count("*").alias("copies"))
+    )
+    found = [singles.select(F.array("item").alias("items"), "baskets")]
+    growing = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
+    while True:
+        growing = _extend(growing)
+        counts = growing.groupBy("items").agg(F.sum("copies").alias("baskets"))
+        frequent = materialize(counts.where(is_frequent))
+        if frequent.isEmpty():
+            support = F.try_divide("baskets", F.lit(total))
+            return reduce(DataFrame.union, found).withColumn("support", support)
+        found.append(frequent)
+        growing = Lookup(frequent.select("items"), ["items"]).join(growing, "semi")
+
+
+def _extend(sets: DataFrame) -> DataFrame:
+    """Extend ``items`` by each item of its basket's ``rest``; what follows that is the new rest."""
+    return sets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
+        "concat(items, array(item)) AS items",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        "copies",
     )
 
 

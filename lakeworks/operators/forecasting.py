@@ -8,7 +8,7 @@ forecast as its share of that common curve.
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.workspace import materialize
@@ -19,6 +19,8 @@ _MIN_DAYS_FOR_TREND = 56
 _MONTH_OPENING_DAYS = 3
 # Days further from the curve than this many typical errors, such as a holiday peak, count less.
 _OUTLIER_ERRORS = 2.0
+# A day that is this many times a series' usual one is taken for a wrong amount when learning.
+_SPIKE_FACTOR = 10
 _FITTING_PASSES = 12
 
 
@@ -30,8 +32,9 @@ def forecast_daily(rows: DataFrame, first_date: date, days: int) -> DataFrame:
     ``forecast`` and, for comparison, the ``actual`` sum, which is 0 on a date without rows.
     """
     sums = rows.groupBy("series", F.datediff("date", F.lit(first_date)).alias("day"))
-    daily = materialize(sums.agg(F.sum("value").alias("actual")).where("actual IS NOT NULL"))
-    past = daily.where("day < 0").withColumn("value", F.col("actual").cast("double"))
+    daily = sums.agg(F.sum("value").alias("actual")).where("actual IS NOT NULL")
+    daily = materialize(daily.withColumn("value", _without_spikes(F.col("actual").cast("double"))))
+    past = daily.where("day < 0")
     latest_totals = past.groupBy("day").sum("value").orderBy(F.desc("day")).take(_MEMORY_DAYS)
     totals = dict(latest_totals) or {-1: 0.0}
 
@@ -41,7 +44,7 @@ def forecast_daily(rows: DataFrame, first_date: date, days: int) -> DataFrame:
     curve = _common_curve(first_date, known, observed, weights, np.arange(days))
 
     weight = F.coalesce(F.get(F.lit(weights), F.col("day") - int(known[0])), F.lit(0.0))
-    levels = past.groupBy("series").agg((F.sum(weight * F.col("value"))).alias("level"))
+    levels = past.groupBy("series").agg(F.sum(weight * F.col("value")).alias("level"))
     return (
         levels.select("series", "level", F.posexplode(F.lit(curve)).alias("day", "curve"))
         .join(daily.where(F.col("day").between(0, days - 1)), ["series", "day"], "left")
@@ -54,6 +57,13 @@ def forecast_daily(rows: DataFrame, first_date: date, days: int) -> DataFrame:
     )
 
 
+def _without_spikes(value: Column) -> Column:
+    """Limit a day's value to a multiple of its series' median day in the past."""
+    past_size = F.when(F.col("day") < 0, F.abs(value))
+    limit = _SPIKE_FACTOR * F.percentile_approx(past_size, 0.5).over(Window.partitionBy("series"))
+    return F.greatest(F.least(value, limit), -limit)
+
+
 def _common_curve(
     origin: date, known: np.ndarray, observed: np.ndarray, weights: np.ndarray, ahead: np.ndarray
 ) -> np.ndarray:

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {
+from lakeworks.functions.parsing import parse_as
+from lakeworks.operators.columns import compute_once
+
+_STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # Here the comma is no thousands separator. By default, "12,50" would be read as 1250.
+    "locale": "de-CH",
     "columnNameOfCorruptRecord": "_damage",
 }
 
@@ -20,25 +25,23 @@ def parse_objects(
 ) -> DataFrame:
     """Return the ``keep`` columns and ``payload``, the JSON object in ``text`` read as ``shape``.
 
-    ``payload`` is null unless the whole text is one valid JSON object. A field that does not fit
-    its type is null and spoils no other. Declaring scalar fields as text accepts them whether they
-    are quoted or not.
+    ``shape`` is made of text and numbers. ``payload`` is null unless the whole text is one valid
+    JSON object. A field that does not fit its type is null and spoils no other. Such a field, like
+    a quoted integer, costs its row a second parse, so declare fields as text where that is common.
     """
     # Spark stops reading after the first value. The field that follows it in this envelope is only
     # reached if nothing trails the object.
-    enveloped = F.concat(F.lit('{"payload":'), text, F.lit(',"_complete":true}'))
-    fields = [T.StructField("payload", shape), T.StructField("_complete", T.BooleanType())]
-    with_damage = T.StructType([*fields, T.StructField("_damage", T.StringType())])
-    parsed = _expand_once(rows, F.from_json(enveloped, with_damage, _STANDARD_JSON), keep)
+    enveloped = F.concat(F.lit('{"payload":'), text, F.lit(',"_end":""}'))
+    envelope = T.StructType().add("payload", shape).add("_end", T.StringType())
+    with_damage = T.StructType([*envelope, T.StructField("_damage", T.StringType())])
+    parsed = compute_once(rows, "_parsed", F.from_json(enveloped, with_damage, _STRICT_JSON))
 
-    payload = F.when(F.col("_damage").isNull() & F.col("_complete"), F.col("payload"))
-    if _accepts_any_value(shape):
-        return parsed.select(*keep, payload.alias("payload"))
-    # from_json reports a mistyped field and broken JSON alike; the slower variant parser tells the
-    # two apart on the few rows concerned.
-    retried = F.try_parse_json("_damage").try_cast(T.StructType(fields))
-    payload = payload.when(retried["_complete"], retried["payload"])
-    return _expand_once(parsed, F.struct(payload.alias("payload")), keep)
+    payload = F.when(F.expr("_damage IS NULL AND _end IS NOT NULL"), F.col("payload"))
+    if not _accepts_any_value(shape):
+        # from_json reports a mistyped field and broken JSON alike; the variant parser does not.
+        retried = F.try_parse_json("_damage").try_cast(_as_text(envelope))
+        payload = payload.when(retried["_end"].isNotNull(), _from_text(retried["payload"], shape))
+    return parsed.select(*keep, "_parsed.*").select(*keep, payload.alias("payload"))
 
 
 def may_hold(text: Column, *words: str) -> Column:
@@ -56,10 +59,22 @@ def _accepts_any_value(shape: T.StructType | T.MapType) -> bool:
     return all(field.dataType == T.StringType() for field in shape)
 
 
-def _expand_once(rows: DataFrame, struct: Column, keep: Sequence[str]) -> DataFrame:
-    """Turn a costly struct into columns.
+def _as_text(shape: T.DataType) -> T.DataType:
+    """Return ``shape`` with text in place of every number."""
+    if isinstance(shape, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in shape])
+    if isinstance(shape, T.ArrayType):
+        return T.ArrayType(_as_text(shape.elementType))
+    return T.StringType()
 
-    The optimizer would copy a plain projection into every later filter and so parse a row several
-    times. It does not look through a generator.
-    """
-    return rows.select(*keep, F.inline_outer(F.array(struct)))
+
+def _from_text(value: Column, shape: T.DataType) -> Column:
+    """Convert a value of the type ``_as_text(shape)`` to ``shape``."""
+    if isinstance(shape, T.StructType):
+        for field in shape:
+            if field.dataType != T.StringType():
+                value = value.withField(field.name, _from_text(value[field.name], field.dataType))
+        return value
+    if isinstance(shape, T.ArrayType):
+        return F.transform(value, lambda element: _from_text(element, shape.elementType))
+    return parse_as(value, shape)

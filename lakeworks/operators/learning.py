@@ -1,63 +1,75 @@
-"""Classification and clustering with MLlib, safe on empty and one-sided data."""
+"""Classification and clustering with MLlib, safe on empty and one-sided data.
+
+A fitted model is applied as a plain column expression, so scoring needs no vectors and stays in
+Spark's generated code.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.session import concurrently
 from lakeworks.workspace import materialize
 
 
-def predict_probability(
-    examples: DataFrame, rows: DataFrame, encoder: Transformer, name: str
-) -> DataFrame:
-    """Fit a logistic regression to ``examples`` and add its probability to ``rows`` as ``name``.
+def log_odds(probability: Column) -> Column:
+    """Return the logarithm of the odds of a probability strictly between 0 and 1."""
+    return F.log(probability / (1 - probability))
+
+
+def probability_from(odds: Column) -> Column:
+    """Return the probability that has the given log odds."""
+    return 1 / (1 + F.exp(-odds))
 
-    An example has a boolean ``label`` and a ``weight``, the number of cases that it stands for.
-    ``encoder`` derives the vector ``features`` on both sides. If the examples lack one of the two
-    outcomes, every row gets their smoothed overall rate.
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Fit a logistic regression and return the probability of ``label`` given the ``features``.
+
+    If the examples lack one of the two outcomes, that is their smoothed overall rate.
     """
-    examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
-    cases = dict(examples.groupBy("label").sum("weight").collect())
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = materialize(examples.select(vector, F.col(label).cast("double").alias("label")))
+    cases = dict(examples.groupBy("label").count().collect())
     total = sum(cases.values())
     if len(cases) < 2:
-        return rows.withColumn(name, F.lit((cases.get(1.0, 0) + 1) / (total + 2)))
-    # This penalty is a standard normal prior on each coefficient: it fades as evidence grows.
-    learner = LogisticRegression(
-        weightCol="weight", regParam=1 / total, standardization=False, tol=1e-4
-    )
-    scored = learner.fit(encoder.transform(examples)).transform(encoder.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        return F.lit((cases.get(1.0, 0) + 1) / (total + 2))
+    # The penalty keeps a few examples from giving extreme weights, and fades as evidence grows.
+    model = LogisticRegression(regParam=10 / total, tol=1e-4).fit(examples)
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return probability_from(sum(terms, F.lit(model.intercept)))
 
 
-def assign_clusters(
-    rows: DataFrame, features: Sequence[str], clusters: int, name: str, attempts: int = 3
-) -> DataFrame:
-    """Add the k-means cluster of each row as ``name``, numbered from 0.
+def fit_clusters(
+    rows: DataFrame, features: Sequence[str], clusters: int, attempts: int = 3
+) -> Column:
+    """Fit k-means and return the number, from 0, of the cluster whose centre is nearest to a row.
 
     The non-null ``features`` are scaled to mean 0 and variance 1 first; a constant one becomes 0.
     K-means can settle on a poor split, so the tightest of several seeded ``attempts`` is used.
-    ``rows`` is read three times.
     """
     moments = rows.agg(*(F.struct(F.avg(f), F.stddev_pop(f)) for f in features)).first()
     if not any(deviation for _, deviation in moments):
-        return rows.withColumn(name, F.lit(0))
+        return F.lit(0)
     scaled = [
         (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, moments)
     ]
-    position = array_to_vector(F.array(*scaled))
     # Equal points are fitted as one with a weight, so a crowd of them cannot claim several seeds.
-    points = materialize(rows.groupBy(*features).count().withColumn("features", position))
-    learners = [
-        KMeans(k=clusters, seed=seed, weightCol="count", predictionCol=name, maxIter=50, tol=0.01)
+    vector = array_to_vector(F.array(*scaled)).alias("features")
+    points = materialize(rows.groupBy(*features).count().select("count", vector))
+    fits = [
+        partial(KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.01).fit, points)
         for seed in range(attempts)
     ]
-    models = concurrently(rows.sparkSession, *(lambda k=k: k.fit(points) for k in learners))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(rows.withColumn("features", position)).drop("features")
+    best = min(concurrently(rows.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    distances = [
+        sum(F.pow(value - float(middle), 2) for value, middle in zip(scaled, centre))
+        for centre in sorted(map(tuple, best.clusterCenters()))
+    ]
+    options = [F.struct(d.alias("distance"), F.lit(n).alias("n")) for n, d in enumerate(distances)]
+    return F.array_min(F.array(*options))["n"]

@@ -14,18 +14,18 @@ from lakeworks.workspace import materialize
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is smallest by ``order``. Tasks reduce their own rows first."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest by ``order``, where null is less than any value."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("_row"))
-    return picked.select(*key, "_row.*").select(*rows.columns)
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    row = F.call_function(pick, F.expr(f"struct({others})"), F.struct(*order))
+    return rows.groupBy(*key).agg(row.alias("_row")).select(*key, "_row.*")
 
 
 def unseen(
@@ -89,6 +89,7 @@ def plan_upsert(
     Stored rows compete too, so a repeated or outdated change alters nothing. Rows of other keys
     stay as they are, repeats included.
     """
+    table.recover()
     changes = materialize(last_per_key(changes.select(*table.columns), key, [version]))
     changed_keys = Lookup(changes.select(*key), key)
 
@@ -100,5 +101,5 @@ def plan_upsert(
     partitions = table.partitions_on(dates)
     stored = table.read(partitions)
     winners = last_per_key(contenders(stored), key, [version])
-    rows = changed_keys.join(stored, "anti").unionByName(winners)
+    rows = changed_keys.join(stored, "anti").unionByName(table.cluster(winners))
     return Upsert(table, dates, partitions, rows)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.geo import EARTH_RADIUS_METRES, cartesian, distance_metres
 from lakeworks.operators.joins import Lookup
 from lakeworks.operators.ranking import top_per_group
+from lakeworks.session import shuffle_partitions
 from lakeworks.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -26,7 +27,9 @@ _SITE = ["lat", "lon"]
 _MARGIN_METRES = 0.001
 
 
-def neighbours_within(points: DataFrame, radius_metres: int, sites_per_cube: int = 256) -> DataFrame:
+def neighbours_within(
+    points: DataFrame, radius_metres: int, sites_per_cube: int = 256
+) -> DataFrame:
     """Describe the surroundings of each point, given as a unique ``id``, ``lat`` and ``lon``.
 
     Distances are great-circle distances rounded to whole metres. ``nearby`` counts the other points
@@ -66,7 +69,9 @@ def _search(sites: DataFrame, radius: int, sites_per_cube: int) -> Iterator[Data
     reach = 2 * EARTH_RADIUS_METRES * math.sin((radius + 0.5) / (2 * EARTH_RADIUS_METRES))
     outer = reach + _MARGIN_METRES
     edge = 2 * outer
-    visits = sites.select(*_SITE, *_AXES, F.lit(False).alias("counted"))
+    # The number of tasks is fixed because sites are small to store and costly to search from.
+    visitors = sites.repartition(shuffle_partitions(sites.sparkSession), *_SITE)
+    visits = visitors.select(*_SITE, *_AXES, F.lit(False).alias("counted"))
     for axis, index in zip(_AXES, _CUBE):
         low, high = (F.floor((F.col(axis) + offset) / edge) for offset in (-outer, outer))
         visits = visits.withColumn(index, F.explode(F.sequence(low, high)))

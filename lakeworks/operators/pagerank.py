@@ -52,7 +52,8 @@ def _iterate_on_cluster(edges: DataFrame, damping: float, settled: float) -> Dat
         )
         rank = F.coalesce("inflow", F.lit(0.0)) * damping + (1 - followed) / count
         updates = {"rank": rank, "change": F.abs(rank - F.col("rank"))}
-        state = materialize(state.join(inflow, "source", "left").withColumns(updates).drop("inflow"))
+        stepped = state.join(inflow, "source", "left").withColumns(updates)
+        state = materialize(stepped.drop("inflow"))
 
 
 def _iterate_in_memory(edges: list, damping: float, settled: float) -> np.ndarray:

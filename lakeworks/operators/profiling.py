@@ -1,4 +1,4 @@
-"""Describing the columns of a table in one pass over it."""
+"""Describing the columns and keys of a table in one pass over it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +62,22 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
         .groupBy("place")
         .agg(F.max(width).alias("width"))
     )
-    inferred = F.coalesce(F.lit(INFERRED_TYPES)[F.col("width")], F.lit("string"))
+    inferred = F.coalesce(F.get(F.lit(INFERRED_TYPES), "width"), F.lit("string"))
+    position = (F.col("place") + 1).alias("position")
+    columns = _column_names(text_rows).join(widest, "place", "left")
+    return columns.select(position, "column_name", inferred.alias("inferred_type"))
+
+
+def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """Return each non-null ``key`` that is not unique, with its ``row_count`` and ``variants``.
+
+    One variant means plain copies, which are safe to drop. More mean that the key was reused.
+    """
     return (
-        _column_names(text_rows)
-        .join(widest, "place", "left")
-        .select((F.col("place") + 1).alias("position"), "column_name", inferred.alias("inferred_type"))
+        rows.where(F.col(key).isNotNull())
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(key)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
+        .where("row_count > 1")
     )

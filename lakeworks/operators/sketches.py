@@ -28,9 +28,14 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
         .groupBy("bundle")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
-            F.count("*").alias("total"),
+            F.count("*").alias("rows"),
+        )
+        # Spark cannot combine zero sketches, and without rows a grouped aggregate does not try.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (item, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * (share - error / 2))
     )

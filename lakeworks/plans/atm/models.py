@@ -2,15 +2,24 @@
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.forecasting import forecast_daily
-from lakeworks.operators.learning import predict_probability
+from lakeworks.operators.joins import Lookup
+from lakeworks.operators.learning import log_odds, probability_from
 from lakeworks.plans.atm.transactions import is_inactive, is_withdrawal, timed_by_machine
+from lakeworks.workspace import materialize
 
-_RISK_FACTORS = ["atm_id", "atm_manufacturer", "weather_main", "time_of_day"]
+# The column behind each factor of the risk.
+_RISK_FACTORS = {
+    "maker": "atm_manufacturer",
+    "machine": "atm_id",
+    "weather": "weather_main",
+    "time": "quarter_of_day",
+}
+# A rate starts from this many ordinary readings, so a few unlucky ones do not decide it.
+_PRIOR_READINGS = 30
 
 
 def cash_forecast(transactions: DataFrame, first_date: date, days: int = 28) -> DataFrame:
@@ -26,27 +35,38 @@ def cash_forecast(transactions: DataFrame, first_date: date, days: int = 28) ->
     return forecast.toDF("atm_id", "forecast_date", "actual_amount", "forecast_amount")
 
 
-def inactivity_risk(
-    transactions: DataFrame, first_date: date, feature_slots: int = 1 << 16
-) -> DataFrame:
+def inactivity_risk(transactions: DataFrame, first_date: date) -> DataFrame:
     """Learn from transactions before ``first_date`` how likely a machine is to be inactive.
 
     Returns the later transactions with their true status and the estimated ``risk``. The model is a
-    logistic regression on machine, maker, weather and time of day, so a new machine starts from its
-    maker's risk. ``feature_slots`` should be several times the number of machines.
+    scorecard, learnt in one pass: the machine's own odds, raised or lowered as much as the weather
+    and the time of day do on average. A new machine starts from its maker's odds.
     """
     readings = (
         timed_by_machine(transactions)
-        .withColumns({"is_inactive": is_inactive(), "time_of_day": F.expr("string(hour div 6)")})
+        .withColumns({"is_inactive": is_inactive(), "quarter_of_day": F.expr("hour div 6")})
         .where("is_inactive IS NOT NULL")
-        .select(*_RISK_FACTORS, "full_date_time", "is_inactive")
     )
     is_past = F.col("full_date_time") < first_date
-    examples = (
+    tallies = materialize(
         readings.where(is_past)
-        .groupBy(*_RISK_FACTORS, F.col("is_inactive").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(*_RISK_FACTORS.values())
+        .agg(F.count("*").alias("readings"), F.count_if("is_inactive").alias("inactive"))
     )
-    hasher = FeatureHasher(inputCols=_RISK_FACTORS, outputCol="features", numFeatures=feature_slots)
-    scored = predict_probability(examples, readings.where(~is_past), hasher, "risk")
-    return scored.select("atm_id", "full_date_time", "is_inactive", "risk")
+    (share,) = tallies.selectExpr("(sum(inactive) + 1) / (sum(readings) + 2)").first()
+    overall = F.lit(share or 0.5)
+
+    scored = readings.where(~is_past)
+    for factor, column in _RISK_FACTORS.items():
+        sums = (F.sum(name).alias(f"{factor}_{name}") for name in ("readings", "inactive"))
+        scored = Lookup(tallies.groupBy(column).agg(*sums), [column]).join(scored)
+
+    def rate(factor: str, prior: Column) -> Column:
+        seen, inactive = (F.zeroifnull(f"{factor}_{name}") for name in ("readings", "inactive"))
+        return (inactive + _PRIOR_READINGS * prior) / (seen + _PRIOR_READINGS)
+
+    odds = log_odds(rate("machine", rate("maker", overall)))
+    for factor in ("weather", "time"):
+        odds += log_odds(rate(factor, overall)) - log_odds(overall)
+    risk = probability_from(odds).alias("risk")
+    return scored.select("atm_id", "full_date_time", "is_inactive", risk)

@@ -102,6 +102,11 @@ def atm_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.peak_hours(_transactions(spark, data_dir))
 
 
+def atm_fault_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which faults each maker's machines report, and how widespread each is."""
+    return reports.fault_notices(_transactions(spark, data_dir))
+
+
 def atm_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each machine's outages with their start, end and recovery."""
     return machines.outage_episodes(_transactions(spark, data_dir))

@@ -1,7 +1,4 @@
-"""Reports on the volume and the reliability of the machines.
-
-Each first aggregates the transactions, so its windows only see a few rows per group.
-"""
+"""Reports on the volume and the reliability of the machines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,3 +76,19 @@ def peak_hours(transactions: DataFrame) -> DataFrame:
             F.max("count").alias("peak_transactions"),
         )
     )
+
+
+def fault_notices(transactions: DataFrame) -> DataFrame:
+    """Count each maker's notices per fault code, with the machines hit and when it was seen."""
+    return (
+        transactions.where("message_code IS NOT NULL")
+        .withColumn("time", transaction_time())
+        .groupBy("atm_manufacturer", "message_code")
+        .agg(
+            F.count("*").alias("notices"),
+            F.count_distinct("atm_id").alias("machines"),
+            F.count_if(is_inactive()).alias("while_inactive"),
+            F.min("time").alias("first_seen"),
+            F.max("time").alias("last_seen"),
+        )
+    )

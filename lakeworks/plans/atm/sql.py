@@ -101,7 +101,8 @@ ATM_EXTRACT_VALIDATION = rf"""
         GROUP BY line_id),
     parts AS (
         SELECT line_id, len(fields)::INT AS field_count, try_cast(fields[1] AS INT) AS year,
-            fields[2] AS month, try_cast(fields[3] AS INT) AS day, try_cast(fields[5] AS INT) AS hour
+            fields[2] AS month, try_cast(fields[3] AS INT) AS day,
+            try_cast(fields[5] AS INT) AS hour
         FROM lines)
     SELECT line_id,
         CASE WHEN field_count = 0 THEN 'blank'
@@ -147,6 +148,13 @@ ATM_PEAK_HOURS = f"""
         first(hour ORDER BY n DESC, hour) AS peak_hour, max(n) AS peak_transactions
     FROM hours GROUP BY ALL"""
 
+ATM_FAULT_NOTICES = f"""
+    WITH {TIMED}
+    SELECT atm_manufacturer, message_code, count(*) AS notices, count(DISTINCT atm_id) AS machines,
+        count(*) FILTER (lower(atm_status) = 'inactive') AS while_inactive,
+        min(full_date_time) AS first_seen, max(full_date_time) AS last_seen
+    FROM timed WHERE message_code IS NOT NULL GROUP BY ALL"""
+
 ATM_OUTAGE_EPISODES = f"""
     WITH {TIMED},
     hours AS (
@@ -197,3 +205,9 @@ DAILY_CASH_DEMAND = f"""
     WHERE atm_id IS NOT NULL AND full_date_time IS NOT NULL
         AND transaction_amount > 0 AND service = 'Withdrawal'
     GROUP BY ALL"""
+
+# The fact table without trans_id, whose order within a card type is open.
+UNNUMBERED_FACTS = f"""
+    WITH {TIMED}, {KEYED}
+    SELECT machine_id AS atm_id, location_id AS weather_loc_id, date_id, card_type_id, {MEASURES}
+    FROM keyed"""

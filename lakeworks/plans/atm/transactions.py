@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import hour_from_parts
+from lakeworks.operators.columns import compute_once
 
 # The columns of the source table and of its CSV extracts, in order.
 TRANSACTION_SCHEMA = """
@@ -36,5 +37,5 @@ def is_withdrawal() -> Column:
 
 def timed_by_machine(transactions: DataFrame) -> DataFrame:
     """Keep the transactions with a known machine and a valid time, added as ``full_date_time``."""
-    timed = transactions.withColumn("full_date_time", transaction_time())
+    timed = compute_once(transactions, "full_date_time", transaction_time())
     return timed.where("atm_id IS NOT NULL AND full_date_time IS NOT NULL")

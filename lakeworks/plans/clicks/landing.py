@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.parsing import decode_utf8
@@ -22,7 +21,7 @@ def as_landed(messages: DataFrame) -> DataFrame:
 
 
 def start_landing(
-    messages: DataFrame, folder: str, checkpoint: str, every: str | None = "0 seconds"
+    messages: DataFrame, folder: str, checkpoint: str, every: str = "0 seconds"
 ) -> StreamingQuery:
     """Append every message to a folder of JSON lines, unparsed, so that none can be lost."""
     return to_json_lines(as_landed(messages), folder, checkpoint, every)
@@ -38,7 +37,7 @@ def flatten_landed(
 ) -> DataFrame:
     """Flatten the landed messages into a folder of headerless CSV, log how many, and return it."""
     clicks = flatten(read_landed(spark, landed).withColumnRenamed("value", "msg_value"))
-    written = Observation()
-    export_csv(clicks.observe(written, F.count("*").alias("records")), output, single_file)
-    log.info("Flattened %d click records into %s", written.get["records"], output)
-    return read_exported_csv(spark, output, CLICK_SCHEMA)
+    export_csv(clicks, output, single_file)
+    stored = read_exported_csv(spark, output, CLICK_SCHEMA)
+    log.info("Flattened %d click records into %s", stored.count(), output)
+    return stored

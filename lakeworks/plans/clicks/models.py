@@ -2,12 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import Lookup
-from lakeworks.operators.learning import predict_probability
+from lakeworks.operators.learning import fit_probability
 from lakeworks.operators.numbering import number_rows
 from lakeworks.operators.ranking import top_per_group
 from lakeworks.operators.sequences import Sequences
@@ -47,11 +46,8 @@ def booking_intent(
         .fillna(0)
     )
     rehearsal = _habits_and_outcome(diary, first_date - timedelta(days=days), days)
-    examples = rehearsal.selectExpr(*_HABITS, "pressed AS label", "1 AS weight")
-    encoder = VectorAssembler(inputCols=list(_HABITS), outputCol="features")
-    customers = _habits_and_outcome(diary, first_date, days)
-    scored = predict_probability(examples, customers, encoder, "intent")
-    return scored.select("customer_id", "pressed", "intent")
+    intent = fit_probability(rehearsal, list(_HABITS), "pressed").alias("intent")
+    return _habits_and_outcome(diary, first_date, days).select("customer_id", "pressed", intent)
 
 
 def _habits_and_outcome(diary: DataFrame, first_date: date, days: int) -> DataFrame:
@@ -60,11 +56,12 @@ def _habits_and_outcome(diary: DataFrame, first_date: date, days: int) -> DataFr
         F.log1p(F.sum(F.when(age > 0, F.expr(count) * F.pow(0.5, age / half_life)))).alias(name)
         for name, (count, half_life) in _HABITS.items()
     ]
-    presses_ahead = age.between(1 - days, 0) & (F.col("presses") > 0)
+    is_known = F.count_if((age > 0) & (F.col("clicks") > 0)) > 0
+    pressed = F.count_if(age.between(1 - days, 0) & (F.col("presses") > 0)) > 0
     return (
         diary.groupBy("customer_id")
-        .agg(*habits, (F.count_if(presses_ahead) > 0).alias("pressed"))
-        .where("active_days > 0")
+        .agg(*habits, is_known.alias("is_known"), pressed.alias("pressed"))
+        .where("is_known")
     )
 
 
@@ -106,7 +103,8 @@ def _places_down_to(depth: str) -> Column:
 def _circle_charts(views: DataFrame, tastes: DataFrame, pages: DataFrame) -> DataFrame:
     """Return each circle's pages by ``place``, as far down as any of its members needs them."""
     depths = tastes.groupBy("circle").agg(F.max("depth").alias("depth"))
-    popular = Lookup(pages, ["place"]).join(depths.select("circle", _places_down_to("depth")), "inner")
+    places = depths.select("circle", _places_down_to("depth"))
+    popular = Lookup(pages, ["place"]).join(places, "inner")
     score = F.count("customer_id") + _AVERAGE_MEMBERS * F.exp(-F.col("rarity"))
     scored = (
         views.unionByName(popular, allowMissingColumns=True)

@@ -11,6 +11,8 @@ from lakeworks.plans.clicks import audience, conversion, landing, messages, mode
 from lakeworks.plans.clicks.messages import BOOKING_FLOW
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.sources.parquet import read_table, table_path, write_parquet
+from lakeworks.streaming.health import partition_health
+from lakeworks.streaming.sinks import ONCE
 from lakeworks.streaming.topics import FolderTopic
 from lakeworks.workspace import new_folder
 
@@ -40,6 +42,11 @@ def click_payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.payload_key_audit(_topic(data_dir).read(spark))
 
 
+def click_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each partition of the click topic for gaps, empty messages and a dominant key."""
+    return partition_health(_topic(data_dir).read(spark))
+
+
 def conversion_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's booking page visits, Book Now presses and conversion ratio."""
     return conversion.conversion(_actions(spark, data_dir), "customer_id")
@@ -92,7 +99,7 @@ def conversion_by_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clicks into a table of visits, presses and conversion per hour and system."""
     folder = new_folder(spark, "hourly_conversion")
     table, stream = f"{folder}/table", _topic(data_dir).from_earliest(spark)
-    streams.start_hourly_conversion(stream, table, f"{folder}/checkpoint", None).awaitTermination()
+    streams.start_hourly_conversion(stream, table, f"{folder}/checkpoint", ONCE).awaitTermination()
     return streams.hourly_conversion_table(spark, table).read()
 
 

@@ -53,6 +53,19 @@ CLICK_PAYLOAD_KEY_AUDIT = f"""
             'timestamp'), false) AS is_expected
     FROM fields GROUP BY app_version, field_name"""
 
+CLICK_TOPIC_HEALTH = """
+    SELECT msg_partition, count(*) AS messages,
+        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+        coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
+        count(*) FILTER (coalesce(octet_length(msg_value), 0) = 0) AS empty_payloads,
+        max(same_key) AS top_key_messages
+    FROM (
+        SELECT *, count(msg_key) OVER (PARTITION BY msg_partition, msg_key) AS same_key,
+            msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+                AS gap
+        FROM click_messages)
+    GROUP BY msg_partition"""
+
 CONVERSION_PER_CUSTOMER = f"""
     WITH {ACTIONS} SELECT customer_id, {CONVERSION} FROM actions GROUP BY customer_id"""
 

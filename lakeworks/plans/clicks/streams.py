@@ -41,7 +41,7 @@ def click_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def start_deduplication(
-    messages: DataFrame, table: str, quarantine: str, checkpoint: str, every: str | None
+    messages: DataFrame, table: str, quarantine: str, checkpoint: str, every: str
 ) -> StreamingQuery:
     """Store each distinct payload once as a click, and quarantine those without a readable time."""
 
@@ -75,6 +75,7 @@ def add_to_sessions(
     sessions: PartitionedTable, actions: DataFrame, batch_id: int, gap: timedelta = SESSION_GAP
 ) -> None:
     """Merge a batch of actions into the stored sessions, unless that batch is in them already."""
+    sessions.recover()
     counted = attributable(actions).selectExpr("*", "1 AS click_count", "int(is_press) AS presses")
     fragments = materialize(session_fragments(counted, ["customer_id"], "time", gap, _SESSION_SUMS))
     reach = fragments.groupBy("customer_id").agg(
@@ -90,14 +91,15 @@ def add_to_sessions(
     if stored.where(F.col("batch_id") == batch_id).isEmpty():
         pieces = stored.drop("batch_id").unionByName(fragments)
         merged = merge_sessions(pieces, ["customer_id"], gap, _SESSION_SUMS)
-        sessions.replace(touched, merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        merged = merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        sessions.replace(touched, sessions.cluster(merged))
 
 
 def start_sessions(
     messages: DataFrame,
     table: str,
     checkpoint: str,
-    every: str | None,
+    every: str,
     flow: BookingFlow = BOOKING_FLOW,
 ) -> StreamingQuery:
     """Keep each customer's sessions, open ones included; a late click can join two into one."""
@@ -119,7 +121,7 @@ def start_hourly_conversion(
     messages: DataFrame,
     table: str,
     checkpoint: str,
-    every: str | None,
+    every: str,
     flow: BookingFlow = BOOKING_FLOW,
 ) -> StreamingQuery:
     """Keep visits, presses and conversion per hour and system; late clicks correct their hour.
@@ -207,7 +209,7 @@ def start_abandoned_visits(
     messages: DataFrame,
     folder: str,
     checkpoint: str,
-    every: str | None,
+    every: str,
     patience: timedelta | None = None,
     flow: BookingFlow = BOOKING_FLOW,
 ) -> StreamingQuery:

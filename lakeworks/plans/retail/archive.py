@@ -39,7 +39,8 @@ class InvoiceArchive:
         """
         is_numbered = F.col("invoice_no").isNotNull()
         parsed = parse_invoices(messages, keep=messages.columns)
-        parsed = materialize(parsed.withColumn("msg_value", F.when(~is_numbered, F.col("msg_value"))))
+        unread_payload = F.when(~is_numbered, F.col("msg_value"))
+        parsed = materialize(parsed.withColumn("msg_value", unread_payload))
         firsts = first_per_key(parsed.where(is_numbered), ["invoice_no"], ["msg_time", *MESSAGE_ID])
         firsts = firsts.withColumn("is_new", F.lit(True))
         concurrently(

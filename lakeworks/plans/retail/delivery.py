@@ -1,11 +1,14 @@
 """How well the invoice topic delivers."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.times import MICROS_PER_SECOND, micros_between
+from lakeworks.functions.times import MICROS_PER_SECOND, micros_between, time_slot
 from lakeworks.operators import quantiles
-from lakeworks.plans.retail.invoices import parse_invoices
+from lakeworks.plans.retail.invoices import parse_invoices, summarize_messages
 
 
 def lateness_profile(messages: DataFrame) -> DataFrame:
@@ -30,3 +33,29 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
             F.max("value").alias("max_lag"),
         )
     )
+
+
+def lateness_losses(
+    messages: DataFrame, minutes: Sequence[int] = (0, 1, 2, 5, 15, 60)
+) -> DataFrame:
+    """Show what the minute KPIs would miss under each allowed lateness, to choose one by its price.
+
+    An invoice counts as lost if it reached the broker at least so many ``minutes`` after its own
+    minute had ended. That is about what a stream loses if it keeps up with a busy topic.
+    """
+    minute = timedelta(minutes=1)
+    overdue = time_slot("msg_time", minute) - time_slot("timestamp", minute) - 1
+    return (
+        summarize_messages(messages, keep=["msg_time"])
+        .where("timestamp IS NOT NULL")
+        .groupBy(overdue.alias("overdue"))
+        .agg(F.count("*").alias("invoices"), F.sum("total_cost").alias("volume"))
+        .withColumn("lateness_minutes", F.explode(F.lit(list(minutes))))
+        .withColumn("lost", F.expr("overdue >= lateness_minutes"))
+        .groupBy("lateness_minutes")
+        .agg(
+            F.expr("sum(if(lost, invoices, 0))").alias("lost_invoices"),
+            F.expr("sum(if(lost, invoices, 0)) / sum(invoices)").alias("lost_share"),
+            F.expr("sum(volume) FILTER (WHERE lost)").alias("lost_volume"),
+        )
+    )

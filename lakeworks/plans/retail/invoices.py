@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from lakeworks.functions.parsing import DATE_AND_TIME, parse_as, parse_timestamp
+from lakeworks.functions.parsing import DATE_AND_TIME, parse_timestamp
 from lakeworks.operators.json_objects import parse_objects
 from lakeworks.streaming.topics import MESSAGE_ID
 
@@ -22,11 +22,8 @@ SUMMARY_SCHEMA = """
     total_cost decimal(28,4), total_items bigint, is_order int, is_return int
 """
 
-_PAYLOAD_SHAPE = """
-    invoice_no string, country string, timestamp string, type string,
-    items array<struct<SKU: string, title: string, unit_price: string, quantity: string>>
-"""
 _COST = DecimalType(28, 4)
+_ITEM_AMOUNTS = "unit_price: decimal(18,4), quantity: int"
 
 
 def parse_invoices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,23 +31,25 @@ def parse_invoices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A missing or unreadable field is null, as are all fields if ``msg_value`` is no JSON object.
     """
+    invoices = _parse(messages, keep, f"SKU: string, title: string, {_ITEM_AMOUNTS}")
+    stored_items = StructType.fromDDL(INVOICE_SCHEMA)["items"].dataType
+    return invoices.withColumn("items", F.col("items").cast(stored_items))
+
+
+def summarize_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Go from messages straight to the rows of ``summarize``, without reading the items' texts."""
+    return summarize(_parse(messages, keep, _ITEM_AMOUNTS))
 
-    def typed(item: Column) -> Column:
-        return F.struct(
-            item["SKU"].alias("sku"),
-            item["title"].alias("title"),
-            parse_as(item["unit_price"], DecimalType(18, 4)).alias("unit_price"),
-            parse_as(item["quantity"], IntegerType()).alias("quantity"),
-        )
-
-    text = F.col("msg_value").cast("string")
-    return parse_objects(messages, text, StructType.fromDDL(_PAYLOAD_SHAPE), keep).select(
-        *keep,
-        "payload.invoice_no",
-        "payload.country",
-        parse_timestamp(F.col("payload.timestamp"), DATE_AND_TIME).alias("timestamp"),
-        "payload.type",
-        F.transform("payload.items", typed).alias("items"),
+
+def _parse(messages: DataFrame, keep: Sequence[str], item_fields: str) -> DataFrame:
+    shape = StructType.fromDDL(
+        f"""invoice_no string, country string, timestamp string, type string,
+        items array<struct<{item_fields}>>"""
+    )
+    return (
+        parse_objects(messages, F.col("msg_value").cast("string"), shape, keep)
+        .select(*keep, "payload.*")
+        .withColumn("timestamp", parse_timestamp(F.col("timestamp"), DATE_AND_TIME))
     )
 
 
@@ -72,13 +71,14 @@ def total_cost() -> Column:
     """Return the sum of an invoice's line costs: 0 without lines, null if one is unknown."""
     # Naming the two fields lets Parquet skip the rest of each item.
     lines = F.zip_with("items.quantity", "items.unit_price", lambda units, price: units * price)
-    total = F.aggregate(lines, F.lit(0).cast(_COST), lambda sum_, line: (sum_ + line).try_cast(_COST))
+    zero = F.lit(0).cast(_COST)
+    total = F.aggregate(lines, zero, lambda so_far, line: (so_far + line).try_cast(_COST))
     return _signed(total).cast(_COST)
 
 
 def summarize(invoices: DataFrame) -> DataFrame:
     """Replace each invoice's type and items by its cost, its number of units and two 0/1 flags."""
-    units = F.aggregate("items.quantity", F.lit(0).cast("bigint"), lambda sum_, line: sum_ + line)
+    units = F.aggregate("items.quantity", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     measures = {
         "total_cost": total_cost(),
         "total_items": units,

@@ -76,7 +76,7 @@ def write_interval_report(
 ) -> DataFrame:
     """Write the minute KPIs of one interval, overall and per country, to two JSON folders.
 
-    A ``start`` without a zone means UTC. Returns both reports as one table, told apart by ``scope``.
+    A ``start`` without a zone means UTC. Returns both reports, told apart by ``scope``.
     """
     start = start if start.tzinfo else start.replace(tzinfo=UTC)
     time = F.col("timestamp")

@@ -11,7 +11,7 @@ from lakeworks.plans.retail.invoices import is_type, line_cost, with_lines
 
 
 def return_rates(invoices: DataFrame) -> DataFrame:
-    """Give each product's units sold and returned, the returns' share of both, and its net sales."""
+    """Give each product's units sold and returned, the returns' share of both, and net sales."""
     trade = invoices.where(F.col("type").isin("ORDER", "RETURN"))
     sold, returned = (
         F.sum(F.when(is_type(name), F.col("quantity")).otherwise(0)) for name in ("ORDER", "RETURN")

@@ -8,8 +8,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.operators.profiling import key_conflicts
 from lakeworks.plans.retail import archive, delivery, invoices, kpis, products, streams
 from lakeworks.sources.parquet import read_table, table_path, write_parquet
+from lakeworks.streaming.sinks import ONCE
 from lakeworks.streaming.topics import MESSAGE_ID, FolderTopic
 from lakeworks.workspace import new_folder
 
@@ -24,21 +26,21 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _closed_windows(spark: SparkSession, data_dir: str, feed: streams.KpiFeed) -> DataFrame:
     folder, messages = new_folder(spark, "kpis"), _topic(data_dir).from_earliest(spark)
-    feed.start(messages, f"{folder}/windows", f"{folder}/checkpoint", every=None).awaitTermination()
+    feed.start(messages, f"{folder}/windows", f"{folder}/checkpoint", every=ONCE).awaitTermination()
     return feed.read(spark, f"{folder}/windows")
 
 
 def retail_kpi_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the invoice summary and both KPI feeds at once, and compare their outputs per minute."""
     folder, messages = new_folder(spark, "retail"), _topic(data_dir).from_earliest(spark)
-    streams.run_kpi_app(messages, f"{folder}/output", f"{folder}/checkpoints", every=None)
+    streams.run_kpi_app(messages, f"{folder}/output", f"{folder}/checkpoints", every=ONCE)
     return streams.reconcile_kpi_app(spark, f"{folder}/output")
 
 
 def invoice_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each invoice with its signed cost, its number of units and its type flags."""
     folder, messages = new_folder(spark, "summary"), _topic(data_dir).from_earliest(spark)
-    query = streams.start_summary(messages, f"{folder}/rows", f"{folder}/checkpoint", every=None)
+    query = streams.start_summary(messages, f"{folder}/rows", f"{folder}/checkpoint", every=ONCE)
     query.awaitTermination()
     return streams.read_summary(spark, f"{folder}/rows").drop(*MESSAGE_ID)
 
@@ -66,7 +68,7 @@ def kpis_ten_minute_report(
     minutes: int = 10,
 ) -> DataFrame:
     """Store the time KPIs and the country KPIs of one interval as separate JSON reports."""
-    summaries = invoices.summarize(invoices.parse_invoices(_topic(data_dir).read(spark)))
+    summaries = invoices.summarize_messages(_topic(data_dir).read(spark))
     return kpis.write_interval_report(summaries, start, minutes, new_folder(spark, "kpi_report"))
 
 
@@ -75,6 +77,11 @@ def invoice_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness_profile(_topic(data_dir).read(spark))
 
 
+def invoice_lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the invoices and the volume that the minute KPIs would lose per allowed lateness."""
+    return delivery.lateness_losses(_topic(data_dir).read(spark))
+
+
 def invoice_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested invoices of the topic into a stored table of invoice lines."""
     lines = invoices.line_items(_topic(data_dir).read(spark))
@@ -89,6 +96,11 @@ def invoice_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.overview()
 
 
+def invoice_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archive's repeated invoice numbers, telling copies from reused numbers."""
+    return key_conflicts(_archive(spark, data_dir), "invoice_no")
+
+
 def kpis_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the archive's sales KPIs by month, weekday and hour, to see when customers spend."""
     return kpis.seasonal_kpis(invoices.summarize(_archive(spark, data_dir)))

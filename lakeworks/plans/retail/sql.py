@@ -26,7 +26,8 @@ parsed AS MATERIALIZED (
         payload ->> 'invoice_no' AS invoice_no,
         payload ->> 'country' AS country,
         try_cast(regexp_extract(payload ->> 'timestamp',
-            '^\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$') AS TIMESTAMP) AS timestamp,
+            '^\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z?$') AS TIMESTAMP)
+            AS timestamp,
         payload ->> 'type' AS type,
         CASE WHEN json_type(payload -> 'items') = 'ARRAY' THEN [
             {{
@@ -120,6 +121,20 @@ INVOICE_LATENESS_PROFILE = f"""
         lags[n] AS max_lag
     FROM hours"""
 
+INVOICE_LATENESS_LOSSES = f"""
+    WITH {INVOICES},
+    choices AS (
+        SELECT *, msg_time >= window_end + to_minutes(lateness_minutes) AS lost
+        FROM (SELECT *, unnest([0, 1, 2, 5, 15, 60]) AS lateness_minutes FROM invoices)
+        WHERE window_end IS NOT NULL)
+    SELECT lateness_minutes, count(*) FILTER (lost) AS lost_invoices, avg(lost::INT) AS lost_share,
+        sum(total_cost) FILTER (lost) AS lost_volume
+    FROM choices GROUP BY 1"""
+
+INVOICE_NUMBER_CONFLICTS = """
+    SELECT invoice_no, count(*) AS row_count, count(DISTINCT invoice_archive) AS variants
+    FROM invoice_archive WHERE invoice_no IS NOT NULL GROUP BY 1 HAVING row_count > 1"""
+
 INVOICE_LINE_ITEMS = f"""
     WITH {INVOICES}
     SELECT msg_partition, msg_offset, line_no::INT AS line_no, invoice_no, country, "timestamp",
@@ -139,9 +154,10 @@ INVOICE_ARCHIVE_MERGE = f"""
 
 KPIS_BY_SEASON = f"""
     WITH periods AS (
-        SELECT invoice_no, type, {COST} AS cost, unnest(['month', 'weekday', 'hour']) AS period_kind,
-            unnest([strftime("timestamp", '%Y%m')::INT, isodow("timestamp"), hour("timestamp")])::INT
-                AS period
+        SELECT invoice_no, type, {COST} AS cost,
+            unnest(['month', 'weekday', 'hour']) AS period_kind,
+            unnest([strftime("timestamp", '%Y%m')::INT, isodow("timestamp"), hour("timestamp")])
+                ::INT AS period
         FROM invoice_archive WHERE "timestamp" IS NOT NULL)
     SELECT period_kind, period, count(invoice_no) AS invoices, sum(cost) AS total_sale_volume,
         avg(cost) AS average_transaction_size,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.parsing import digest
 from lakeworks.operators.merge import unseen
-from lakeworks.plans.retail.invoices import SUMMARY_SCHEMA, parse_invoices, summarize
+from lakeworks.plans.retail.invoices import SUMMARY_SCHEMA, summarize_messages
 from lakeworks.plans.retail.kpis import COUNTRY_KPIS, TIME_KPIS, as_kpis, window_totals
 from lakeworks.sources.folders import Folder
 from lakeworks.sources.parquet import read_parquet
@@ -22,10 +22,10 @@ from lakeworks.workspace import materialize
 
 
 def start_summary(
-    messages: DataFrame, folder: str, checkpoint: str, every: str | None = "1 minute"
+    messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
 ) -> StreamingQuery:
     """Print each batch of invoice summaries, and store them with the id of their message."""
-    summaries = summarize(parse_invoices(messages, keep=MESSAGE_ID))
+    summaries = summarize_messages(messages, keep=MESSAGE_ID)
     Folder(messages.sparkSession, folder).create()
     return sinks.to_console_and_table(summaries, folder, checkpoint, every)
 
@@ -63,10 +63,10 @@ class KpiFeed:
         return as_kpis(windows, names, self.as_text)
 
     def start(
-        self, messages: DataFrame, folder: str, checkpoint: str, every: str | None = "1 minute"
+        self, messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
     ) -> StreamingQuery:
         """Start the feed on a stream of messages; open windows survive in the checkpoint."""
-        rows = self.compute(summarize(parse_invoices(messages)))
+        rows = self.compute(summarize_messages(messages))
         with sinks.few_state_partitions(messages.sparkSession):
             return sinks.to_json_lines(rows, folder, checkpoint, every)
 
@@ -78,11 +78,13 @@ class KpiFeed:
 
 MINUTE_KPIS = KpiFeed()
 MINUTE_COUNTRY_KPIS = KpiFeed(by_country=True)
-SLIDING_COUNTRY_KPIS = KpiFeed(by_country=True, length="10 minutes", slide="1 minute", as_text=False)
+SLIDING_COUNTRY_KPIS = KpiFeed(
+    by_country=True, length="10 minutes", slide="1 minute", as_text=False
+)
 
 
 def run_kpi_app(
-    messages: DataFrame, output: str, checkpoints: str, every: str | None = "1 minute"
+    messages: DataFrame, output: str, checkpoints: str, every: str = "1 minute"
 ) -> None:
     """Feed the invoice summary, the minute KPIs and the country KPIs from one stream of messages.
 
@@ -143,8 +145,9 @@ class CountryTotals:
         The totals are written first, with the batch's id. A batch that is replayed after a stop
         finds its id there and only completes the digests.
         """
+        self._totals.recover()
         payloads = messages.select("msg_value").distinct().withColumn("digest", digest("msg_value"))
-        invoices = summarize(parse_invoices(payloads, keep=["digest"]))
+        invoices = summarize_messages(payloads, keep=["digest"])
         invoices = materialize(invoices.where("invoice_no IS NOT NULL"))
         fresh = materialize(unseen(self._counted, invoices, ["digest"], key_fixes_time=True))
         if self._totals.read().where(F.col("batch_id") == batch_id).isEmpty():
@@ -157,7 +160,7 @@ class CountryTotals:
 
 
 def start_country_totals(
-    messages: DataFrame, folder: str, checkpoint: str, every: str | None = "1 minute"
+    messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
 ) -> StreamingQuery:
     """Feed a stream of messages to the ``CountryTotals`` in ``folder``."""
 

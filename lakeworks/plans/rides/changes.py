@@ -3,12 +3,13 @@
 Of two changes to a booking, the one with the greater ``change_id`` is the later.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeworks.operators.joins import join_null_safe
 from lakeworks.operators.merge import Upsert, insert_new, plan_upsert
 from lakeworks.operators.sequences import Sequences
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA, CHANGE_SCHEMA, trip_period
@@ -19,23 +20,59 @@ from lakeworks.streaming.sinks import for_each_batch
 from lakeworks.workspace import materialize
 
 
+class DailyTotals:
+    """The number of bookings and the sum of tips per pickup date, as a table."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "trip_date date, total_bookings bigint, total_tips decimal(22,2)"
+        self._table = PartitionedTable(spark, path, schema, "trip_date", "month")
+
+    def recount(self, bookings: DataFrame) -> None:
+        """Start over from all bookings."""
+        self._table.overwrite(self._totals(bookings))
+
+    def refresh(self, upsert: Upsert) -> None:
+        """Recount the dates that a merge is about to change, and no others."""
+        self._table.recover()
+        date = F.col("trip_date")
+        is_listed = date.isin(sorted(upsert.dates - {None}))
+        is_touched = F.when(date.isNull(), None in upsert.dates).otherwise(is_listed)
+        fresh = self._totals(upsert.rows).where(is_touched)
+        partitions = self._table.partitions_on(upsert.dates)
+        kept = self._table.read(partitions).where(~is_touched)
+        self._table.replace(partitions, self._table.cluster(kept.union(fresh)))
+
+    def read(self) -> DataFrame:
+        """Return the totals of every date that has a ride."""
+        return self._table.read()
+
+    @staticmethod
+    def _totals(bookings: DataFrame) -> DataFrame:
+        return bookings.groupBy(trip_period("day")).agg(total_bookings(), total_tips())
+
+
 class BookingStore:
-    """The current bookings, as a table below one folder.
+    """The current bookings and, with ``keep_totals``, their daily totals, below one folder.
 
     A merge rewrites only the pickup periods that changed rides leave or enter. ``period`` is
     ``month`` or, where a month of rides is too much to rewrite, ``day``. Every stored booking keeps
     the id of its last change, so changes may be merged again or out of order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, period: str = "month", keep_totals: bool = False
+    ) -> None:
         self._spark = spark
         self._folder = folder
-        schema = f"{BOOKING_SCHEMA}, change_id bigint"
-        self._table = PartitionedTable(spark, f"{folder}/bookings", schema, "pickup_timestamp", period)
+        path, schema = f"{folder}/bookings", f"{BOOKING_SCHEMA}, change_id bigint"
+        self._table = PartitionedTable(spark, path, schema, "pickup_timestamp", period)
+        self.totals = DailyTotals(spark, f"{folder}/daily_totals") if keep_totals else None
 
     def load(self, bookings: DataFrame) -> None:
         """Start over from a full copy of the source."""
         self._table.overwrite(bookings.withColumn("change_id", F.lit(None).cast("bigint")))
+        if self.totals:
+            self.totals.recount(self.read())
 
     def read(self) -> DataFrame:
         """Return the current bookings."""
@@ -51,57 +88,40 @@ class BookingStore:
         identified = changes.where("booking_id IS NOT NULL")
         return plan_upsert(self._table, identified, ["booking_id"], version="change_id")
 
-    def merge(self, changes: DataFrame, totals: "DailyTotals | None" = None) -> None:
-        """Make each booking's latest change its only row, and keep ``totals`` in step."""
+    def merge(self, changes: DataFrame) -> None:
+        """Make each booking's latest change its only row, and set aside changes without an id."""
 
         def apply() -> None:
             upsert = self.plan(changes)
-            if totals is not None:
-                totals.refresh(upsert)
+            if self.totals:
+                self.totals.refresh(upsert)
             upsert.apply()
 
         anonymous = changes.where("booking_id IS NULL").distinct()
-        concurrently(self._spark, apply, lambda: insert_new(self.set_aside(), anonymous, ["change_id"]))
-
-
-class DailyTotals:
-    """The number of bookings and the sum of tips per pickup date, as a table."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "trip_date date, total_bookings bigint, total_tips decimal(22,2)"
-        self._table = PartitionedTable(spark, path, schema, "trip_date", "month")
-
-    def recount(self, bookings: DataFrame) -> None:
-        """Start over from all bookings."""
-        self._table.overwrite(self._totals(bookings))
-
-    def refresh(self, upsert: Upsert) -> None:
-        """Recount the dates that a merge is about to change, and no others."""
-        date = F.col("trip_date")
-        is_listed = date.isin(sorted(upsert.dates - {None}))
-        is_touched = F.when(date.isNull(), None in upsert.dates).otherwise(is_listed)
-        fresh = self._totals(upsert.rows).where(is_touched)
-        partitions = self._table.partitions_on(upsert.dates)
-        self._table.replace(partitions, self._table.read(partitions).where(~is_touched).union(fresh))
+        set_aside = partial(insert_new, self.set_aside(), anonymous, ["change_id"])
+        concurrently(self._spark, apply, set_aside)
+
+
+def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return the daily totals ``after`` a merge beside each date's ``bookings_before``."""
+    return (
+        before.selectExpr("trip_date", "total_bookings AS bookings_before")
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy("trip_date")
+        .agg(*(F.max(n).alias(n) for n in ("bookings_before", "total_bookings", "total_tips")))
+        .fillna(0, ["bookings_before", "total_bookings"])
+    )
 
-    def read(self) -> DataFrame:
-        """Return the totals of every date that has a ride."""
-        return self._table.read()
 
-    @staticmethod
-    def _totals(bookings: DataFrame) -> DataFrame:
-        return bookings.groupBy(trip_period("day")).agg(total_bookings(), total_tips())
+def _content_columns() -> list[str]:
+    return [name for name in StructType.fromDDL(BOOKING_SCHEMA).names if name != "booking_id"]
 
 
-def merge_and_compare(store: BookingStore, totals: DailyTotals, changes: DataFrame) -> DataFrame:
-    """Merge the changes, and return each date's new totals beside its ``bookings_before``."""
-    before = materialize(totals.read().selectExpr("trip_date", "total_bookings AS bookings_before"))
-    store.merge(changes, totals)
-    after = totals.read()
-    dates = before.select("trip_date").union(after.select("trip_date")).distinct()
-    for side in (before, after):
-        dates = join_null_safe(dates, side, ["trip_date"], "left")
-    return dates.fillna(0, ["bookings_before", "total_bookings"])
+def _with_previous(changes: DataFrame, log: Sequences) -> DataFrame:
+    """Return each change once, with the booking's ``content`` after it and ``previous`` to it."""
+    entries = log.split(changes.where("booking_id IS NOT NULL").distinct())
+    entries = entries.withColumn("content", F.struct(*_content_columns()))
+    return log.lag(entries.drop(*_content_columns()), "previous", F.col("content"))
 
 
 def version_history(changes: DataFrame) -> DataFrame:
@@ -109,13 +129,9 @@ def version_history(changes: DataFrame) -> DataFrame:
 
     A change that was delivered twice, or that alters none of the booking's columns, is no version.
     """
-    columns = [name for name in StructType.fromDDL(BOOKING_SCHEMA).names if name != "booking_id"]
-    content = F.struct(*columns)
     log = Sequences(["booking_id"], "change_id")
-    entries = log.split(changes.where("booking_id IS NOT NULL").distinct())
-    versions = log.lag(entries, "previous", content).where(~content.eqNullSafe(F.col("previous")))
-    versions = materialize(versions.drop("previous"))
-    versions = log.running_sum(versions, "version", F.lit(1))
+    versions = _with_previous(changes, log).where("NOT content <=> previous")
+    versions = log.running_sum(materialize(versions.drop("previous")), "version", F.lit(1))
     return log.lead(versions, "valid_to", F.col("changed_at")).select(
         "booking_id",
         F.col("version").cast("int"),
@@ -123,7 +139,26 @@ def version_history(changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
-        *columns,
+        "content.*",
+    )
+
+
+def changed_fields(changes: DataFrame) -> DataFrame:
+    """Count per column how often a change ``altered`` it, and of these, ``cleared`` it to null.
+
+    A booking's first change in the log has nothing to be compared with and is left out.
+    """
+    names = _content_columns()
+    comparisons = ", ".join(
+        f"'{name}', content.{name} <=> previous.{name}, content.{name} IS NULL" for name in names
+    )
+    return (
+        _with_previous(changes, Sequences(["booking_id"], "change_id"))
+        .where("previous IS NOT NULL")
+        .selectExpr(f"stack({len(names)}, {comparisons}) AS (column_name, same, empty)")
+        .where("NOT same")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("altered"), F.count_if("empty").alias("cleared"))
     )
 
 
@@ -144,7 +179,7 @@ def daily_earnings(bookings: DataFrame) -> DataFrame:
 
 
 def start_earnings(
-    changes: DataFrame, folder: str, checkpoint: str, every: str | None, period: str = "month"
+    changes: DataFrame, folder: str, checkpoint: str, every: str, period: str = "month"
 ) -> StreamingQuery:
     """Keep the drivers' daily earnings current from a stream of changes.
 
@@ -156,7 +191,8 @@ def start_earnings(
     def merge(batch: DataFrame, _: int) -> None:
         upsert = BookingStore(batch.sparkSession, folder, period).plan(batch)
         earnings = earnings_table(batch.sparkSession, folder, period)
-        earnings.replace(upsert.partitions, daily_earnings(upsert.rows))
+        earnings.recover()
+        earnings.replace(upsert.partitions, earnings.cluster(daily_earnings(upsert.rows)))
         upsert.apply()
 
     return for_each_batch(changes, merge, checkpoint, every)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.learning import assign_clusters
+from lakeworks.operators.learning import fit_clusters
 from lakeworks.plans.rides.bookings import trip_period
 from lakeworks.workspace import materialize
 
@@ -59,5 +59,5 @@ def segments(bookings: DataFrame, count: int = 5) -> DataFrame:
         "tipped_share",
         F.ln("rides").alias("log_rides"),
     )
-    features = ["recency_days", "tipped_share", "log_rides"]
-    return assign_clusters(described, features, count, "segment").drop("log_rides")
+    segment = fit_clusters(described, ["recency_days", "tipped_share", "log_rides"], count)
+    return described.withColumn("segment", segment).drop("log_rides")

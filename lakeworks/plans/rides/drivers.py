@@ -1,4 +1,6 @@
-"""Cab drivers: their monthly standing, their impossible trips and their fleets."""
+"""Cab drivers: their monthly standing, shifts, impossible trips and fleets."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from lakeworks.operators.components import connected_components
 from lakeworks.operators.intervals import overlapping_pairs
 from lakeworks.operators.joins import Lookup
 from lakeworks.operators.ranking import rank_by_count
+from lakeworks.operators.timelines import merge_sessions, session_fragments
 from lakeworks.plans.rides.bookings import trip_period
 from lakeworks.workspace import materialize
 
@@ -27,6 +30,15 @@ def monthly_scorecard(bookings: DataFrame, low_below: int = 2) -> DataFrame:
     return rank_by_count(cards, ["trip_month"], "rides", "rides_rank")
 
 
+def shifts(bookings: DataFrame, rest: timedelta = timedelta(hours=4)) -> DataFrame:
+    """Group each driver's pickups into shifts; a pause longer than ``rest`` starts a new one."""
+    rides = bookings.where("driver_id IS NOT NULL AND pickup_timestamp IS NOT NULL")
+    rides = rides.withColumn("rides", F.lit(1))
+    fragments = session_fragments(rides, ["driver_id"], "pickup_timestamp", rest, ["rides"])
+    merged = merge_sessions(fragments, ["driver_id"], rest, ["rides"])
+    return merged.toDF("driver_id", "first_pickup", "last_pickup", "rides")
+
+
 def overlapping_trips(bookings: DataFrame) -> DataFrame:
     """Return the pairs of bookings that put one driver on two trips at once."""
     pairs = overlapping_pairs(
@@ -62,7 +74,9 @@ def fleets(bookings: DataFrame) -> DataFrame:
         .union(followers.selectExpr("driver_id", "fleet_id", "0"))
     )
     members = materialize(
-        facts.groupBy("driver_id").agg(F.min("fleet_id").alias("fleet_id"), F.sum("cabs").alias("cabs"))
+        facts.groupBy("driver_id").agg(
+            F.min("fleet_id").alias("fleet_id"), F.sum("cabs").alias("cabs")
+        )
     )
     sizes = members.groupBy("fleet_id").agg(
         F.count("*").alias("fleet_drivers"), F.sum("cabs").alias("fleet_cabs")

@@ -71,7 +71,7 @@ def _tariffs(rides: DataFrame) -> DataFrame:
     cells = rides.groupBy("currency_code", "hour", band).agg(
         F.count("*").alias("rides"),
         F.avg("km").alias("km"),
-        F.percentile_approx(F.col("trip_fare").cast("double"), 0.5, _QUANTILE_ACCURACY).alias("fare"),
+        F.percentile_approx("trip_fare", 0.5, _QUANTILE_ACCURACY).cast("double").alias("fare"),
     )
     # Fares scatter in proportion to their size, so this weight fits relative errors.
     weight = F.col("rides") / F.pow("fare", 2)

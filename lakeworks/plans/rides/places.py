@@ -41,7 +41,7 @@ def pickup_hotspots(
     """Join dense map cells that touch, also at a corner, into hotspots of any shape.
 
     A cell is dense with at least ``min_pickups`` and at least one in ``one_in`` of all pickups, so
-    there are at most ``one_in`` of them. A hotspot is named after its first cell, by row and column.
+    there are at most ``one_in`` of them. A hotspot is named after its first cell, row by row.
     """
     cells = materialize(
         bookings.where(is_on_earth("pickup_lat", "pickup_lon"))

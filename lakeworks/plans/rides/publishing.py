@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeworks.plans.clicks.messages import click_time
 from lakeworks.plans.rides.reports import bookings_per
@@ -31,16 +30,18 @@ class RideTables:
 
     def daily_activity(self) -> DataFrame:
         """Query the three tables for what each holds per date; undated rows share a null date."""
-        measures = {
-            "click_rows": (self.clicks, click_time(), F.lit(1)),
-            "booking_rows": (self.bookings, F.col("pickup_timestamp"), F.lit(1)),
-            "total_bookings": (self.daily_counts, F.col("trip_date"), F.col("total_bookings")),
-        }
-        first, *others = (
-            self.database.read(table).select(F.to_date(time).alias("activity_date"), value.alias(name))
-            for name, (table, time, value) in measures.items()
+        statement = """
+            SELECT activity_date, sum(clicks) AS click_rows, sum(rides) AS booking_rows,
+                sum(counted) AS total_bookings
+            FROM (
+                SELECT to_date(time), 1, 0, 0 FROM {clicks}
+                UNION ALL SELECT to_date(pickup_timestamp), 0, 1, 0 FROM {bookings}
+                UNION ALL SELECT trip_date, 0, 0, total_bookings FROM {daily_counts}
+            ) AS activity (activity_date, clicks, rides, counted)
+            GROUP BY activity_date"""
+        return self.database.spark.sql(
+            statement,
+            clicks=self.database.read(self.clicks).withColumn("time", click_time()),
+            bookings=self.database.read(self.bookings),
+            daily_counts=self.database.read(self.daily_counts),
         )
-        for other in others:
-            first = first.unionByName(other, allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in measures)
-        return first.groupBy("activity_date").agg(*sums).fillna(0)

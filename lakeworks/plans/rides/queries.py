@@ -7,16 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.operators.profiling import column_profile
+from lakeworks.operators.profiling import column_profile, key_conflicts
 from lakeworks.plans.clicks.messages import flatten
 from lakeworks.plans.rides import changes, customers, drivers, models, places, reports
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA, CHANGE_SCHEMA
 from lakeworks.plans.rides.publishing import RideTables
-from lakeworks.session import concurrently
 from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.parquet import read_table, table_path, write_parquet
 from lakeworks.streaming.topics import FolderTopic
-from lakeworks.workspace import new_folder
+from lakeworks.workspace import materialize, new_folder
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +44,11 @@ def bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_bookings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily totals, then refresh just the dates that the source's changes concern."""
-    folder, bookings = new_folder(spark, "bookings"), _bookings(spark, data_dir)
-    store = changes.BookingStore(spark, folder)
-    totals = changes.DailyTotals(spark, f"{folder}/daily_totals")
-    concurrently(spark, lambda: store.load(bookings), lambda: totals.recount(bookings))
-    return changes.merge_and_compare(store, totals, _updates(spark, data_dir))
+    store = changes.BookingStore(spark, new_folder(spark, "bookings"), keep_totals=True)
+    store.load(_bookings(spark, data_dir))
+    before = materialize(store.totals.read())
+    store.merge(_updates(spark, data_dir))
+    return changes.compare_totals(before, store.totals.read())
 
 
 def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +60,11 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def booking_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns of a booking get corrected after the fact, and how often."""
+    return changes.changed_fields(_updates(spark, data_dir))
+
+
 def bookings_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bookings per calendar week, from Monday."""
     return reports.bookings_per(_bookings(spark, data_dir), "week")
@@ -116,6 +120,11 @@ def bookings_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(_bookings(spark, data_dir))
 
 
+def booking_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the repeated booking ids, telling copies from ids that different rides share."""
+    return key_conflicts(_bookings(spark, data_dir), "booking_id")
+
+
 def rides_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rides that each customer has taken."""
     return customers.rides_per_customer(_bookings(spark, data_dir))
@@ -141,6 +150,11 @@ def driver_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.monthly_scorecard(_bookings(spark, data_dir))
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each driver's working shifts from the pauses between their pickups."""
+    return drivers.shifts(_bookings(spark, data_dir))
+
+
 def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bookings that put one driver on two trips at once, a sign of fraud or wrong clocks."""
     return drivers.overlapping_trips(_bookings(spark, data_dir))

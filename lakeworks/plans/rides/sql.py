@@ -32,7 +32,8 @@ DAILY_BOOKINGS_REFRESH = f"""
 
 BOOKING_VERSION_HISTORY = """
     WITH changes AS (
-        SELECT DISTINCT *, to_json(struct_pack(*COLUMNS(* EXCLUDE (change_id, changed_at)))) AS state
+        SELECT DISTINCT *,
+            to_json(struct_pack(*COLUMNS(* EXCLUDE (change_id, changed_at)))) AS state
         FROM booking_updates WHERE booking_id IS NOT NULL),
     versions AS (
         FROM changes
@@ -42,6 +43,24 @@ BOOKING_VERSION_HISTORY = """
         trip_fare, tip_amount, rating_by_customer
     FROM versions WINDOW log AS (PARTITION BY booking_id ORDER BY change_id)"""
 
+BOOKING_CHANGED_FIELDS = """
+    WITH changes AS (SELECT DISTINCT * FROM booking_updates WHERE booking_id IS NOT NULL),
+    cells AS (
+        FROM (
+            SELECT booking_id, change_id,
+                COLUMNS(* EXCLUDE (booking_id, change_id, changed_at))::VARCHAR
+            FROM changes
+        ) UNPIVOT INCLUDE NULLS (spelling FOR column_name IN (
+            COLUMNS(* EXCLUDE (booking_id, change_id))))
+        WINDOW log AS (PARTITION BY booking_id, column_name ORDER BY change_id)
+        QUALIFY row_number() OVER log > 1 AND spelling IS DISTINCT FROM lag(spelling) OVER log)
+    SELECT column_name, count(*) AS altered, count(*) - count(spelling) AS cleared
+    FROM cells GROUP BY 1"""
+
+BOOKING_ID_CONFLICTS = """
+    SELECT booking_id, count(*) AS row_count, count(DISTINCT bookings) AS variants
+    FROM bookings WHERE booking_id IS NOT NULL GROUP BY 1 HAVING row_count > 1"""
+
 BOOKINGS_PER_WEEK = """
     SELECT date_trunc('week', pickup_timestamp)::DATE AS trip_week,
         count(booking_id) AS total_bookings
@@ -132,6 +151,17 @@ DRIVER_MONTHLY_SCORECARD = f"""
             count(*) FILTER (rating_by_customer < 2) AS low_ratings
         FROM bookings WHERE driver_id IS NOT NULL AND pickup_timestamp IS NOT NULL GROUP BY 1, 2)"""
 
+DRIVER_SHIFTS = """
+    WITH pickups AS (
+        SELECT driver_id, pickup_timestamp AS moment, moment > INTERVAL 4 HOURS
+            + lag(moment) OVER (PARTITION BY driver_id ORDER BY moment) AS rested
+        FROM bookings WHERE driver_id IS NOT NULL AND pickup_timestamp IS NOT NULL),
+    numbered AS (
+        SELECT *, count(*) FILTER (rested) OVER (PARTITION BY driver_id ORDER BY moment) AS shift
+        FROM pickups)
+    SELECT driver_id, min(moment) AS first_pickup, max(moment) AS last_pickup, count(*) AS rides
+    FROM numbered GROUP BY driver_id, shift"""
+
 OVERLAPPING_DRIVER_TRIPS = """
     WITH trips AS (
         SELECT driver_id, booking_id, epoch_us(pickup_timestamp) AS opens,

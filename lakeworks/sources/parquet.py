@@ -1,8 +1,11 @@
 """Plain Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.session import use_utc
+from lakeworks.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,6 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> Da
     return read_parquet(spark, table_path(data_dir, name), schema)
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stream one file, or a folder's present files and all that are added to it."""
+    use_utc(spark)
+    if Folder(spark, path).is_file():
+        # The file source takes a folder or a pattern, so one file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,21 +11,25 @@ from lakeworks.session import use_utc
 from lakeworks.sources.folders import Folder
 
 _PARTITION = "period"
-_STAGED_ROWS = "_staged"
+_STAGED_ROWS = "_staged/rows"
 _PENDING_PARTITIONS = "_pending"
 _UNDATED = "undated"
 
 # A partition's label is the start of the ISO dates that it holds.
-_LABEL_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+_LABEL_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
+
+class UnfinishedWrite(RuntimeError):
+    """A table's writer is swapping partitions right now, or was stopped while it did."""
 
 
 class PartitionedTable:
-    """A Parquet folder with a partition per ``year``, ``month`` or ``day`` of its rows' ``time``.
+    """A Parquet folder with a partition per ``month`` or ``day`` of its rows' ``time``.
 
     Rows without a time share one partition, which is the only one of a table without ``time``.
 
-    The table expects one writer at a time. A writer that was stopped half-way through ``replace``
-    leaves a note, and the next one to open the table finishes the work.
+    The table expects one writer at a time. One that uses ``replace`` starts with ``recover``, in
+    case its predecessor was stopped half-way.
     """
 
     def __init__(
@@ -43,10 +47,11 @@ class PartitionedTable:
         self.time = F.lit(None).cast("date") if time is None else time
         self._label_format = _LABEL_FORMATS[period]
         self._label = F.coalesce(F.date_format(self.time, self._label_format), F.lit(_UNDATED))
-        self._schema = f"{schema}, {_PARTITION} string"
+        self._schema = schema
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._finish_replacement()
+        if any(len(label) != len(self._label_format) for label in self.partitions() - {_UNDATED}):
+            raise ValueError(f"The table at {path} is not partitioned by {period}")
 
     def partitions(self) -> set[str]:
         """Return the labels of the stored partitions."""
@@ -62,7 +67,8 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows that are stored now, in all partitions or in the named ones."""
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        self._require_whole()
+        rows = self.spark.read.schema(f"{self._schema}, {_PARTITION} string").parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(_PARTITION).isin(sorted(partitions)))
         return rows.drop(_PARTITION)
@@ -72,46 +78,53 @@ class PartitionedTable:
         (first,) = self.partitions_on([first_date])
         return self.read([label for label in self.partitions() - {_UNDATED} if label >= first])
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing: one task for a small partition, many for a busy one."""
+        labelled = rows.select(*self.columns, self._label.alias(_PARTITION))
+        return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._writer(self._labelled(rows), "static").mode("overwrite").parquet(self.path)
+        self._write(self.cluster(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored files alone."""
-        self._writer(self._labelled(rows), "static").mode("append").parquet(self.path)
+        self._write(self.cluster(rows), "append")
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the content of the named partitions; they may be read from this table.
 
         The rows are staged in full before the first partition is touched, so a stop at any point
-        leaves either the old content or all that is needed to complete the new.
+        leaves either the old content or all that is needed to complete the new. They are written as
+        they lie, so ``cluster`` those that are scattered over many partitions.
         """
         if not partitions:
             return
-        self._labelled(rows).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}/rows")
+        self._require_whole()
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
         self._folder.write_note(_PENDING_PARTITIONS, sorted(partitions))
-        self._finish_replacement()
+        self.recover()
 
     def replace_all(self, rows: DataFrame) -> None:
         """Like ``replace``, for the whole content of a small table."""
         self.replace(self.partitions() | {_UNDATED}, rows)
 
-    def _finish_replacement(self) -> None:
+    def recover(self) -> None:
+        """Complete a ``replace`` that is staged but not finished, if there is one."""
         pending = self._folder.read_note(_PENDING_PARTITIONS)
         if not pending:
             return
-        staged = self.spark.read.schema(self._schema).parquet(f"{self.path}/{_STAGED_ROWS}/rows")
-        self._writer(staged, "dynamic").mode("overwrite").parquet(self.path)
+        staged = self.spark.read.schema(self._schema).parquet(f"{self.path}/{_STAGED_ROWS}")
+        self._write(staged, "overwrite", only_present_partitions=True)
         for emptied in set(pending) - self.partitions_of(staged):
-            nothing = staged.drop(_PARTITION).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{_PARTITION}={emptied}")
+            staged.limit(0).write.mode("overwrite").parquet(f"{self.path}/{_PARTITION}={emptied}")
         self._folder.write_note(_PENDING_PARTITIONS, [])
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and splits a busy one among many tasks.
-        labelled = rows.select(*self.columns, self._label.alias(_PARTITION))
-        return labelled.hint("rebalance", _PARTITION)
+    def _require_whole(self) -> None:
+        if self._folder.read_note(_PENDING_PARTITIONS):
+            raise UnfinishedWrite(f"Partitions of {self.path} are only partly replaced")
 
-    @staticmethod
-    def _writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return rows.write.partitionBy(_PARTITION).option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, mode: str, only_present_partitions: bool = False) -> None:
+        writer = rows.withColumn(_PARTITION, self._label).write.partitionBy(_PARTITION).mode(mode)
+        scope = "dynamic" if only_present_partitions else "static"
+        writer.option("partitionOverwriteMode", scope).parquet(self.path)

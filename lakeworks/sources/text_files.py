@@ -1,6 +1,6 @@
 """Headerless CSV, JSON lines and raw text lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,21 @@ _EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read delivered CSV with one record per line, so that large files are split among tasks.
+    """Read delivered CSV by position.
 
     Blank lines give no row. Empty, missing and untypable fields are null; surplus ones are ignored.
+    Each line is a record, so large files are split among tasks and a line that was cut off inside
+    quotes spoils no other.
     """
     use_utc(spark)
     return spark.read.schema(schema).options(**_CSV_DIALECT).csv(path)
 
 
+def parse_csv(line: Column | str, schema: str) -> Column:
+    """Read a column of lines into a struct, just as ``read_csv`` reads a file of them."""
+    return F.from_csv(line, schema, _CSV_DIALECT)
+
+
 def read_csv_as_text(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read delivered CSV as ``width`` unnamed text columns ``_c0``, ``_c1`` and so on.
 
@@ -37,13 +44,17 @@ def read_csv_as_text(spark: SparkSession, path: str, width: int) -> DataFrame:
     return read_csv(spark, path, ", ".join(f"_c{index} string" for index in range(width)))
 
 
-def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(
+    rows: DataFrame, path: str, single_file: bool = False, quote_all: bool = False
+) -> None:
     """Overwrite a folder with headerless CSV that ``read_exported_csv`` restores exactly.
 
-    ``single_file`` is for small results whose consumer cannot read a folder of parts.
+    ``single_file`` is for small results whose consumer cannot read a folder of parts. ``quote_all``
+    protects a leading text column: readers drop a byte order mark that opens a file, unless it
+    stands in quotes. It also writes null like empty text.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite")
-    writer.options(**_EXPORT_DIALECT, timestampFormat=_EXPORT_TIME_FORMAT).csv(path)
+    writer = (rows.repartition(1) if single_file else rows).write.options(**_EXPORT_DIALECT)
+    writer.csv(path, "overwrite", quoteAll=quote_all, timestampFormat=_EXPORT_TIME_FORMAT)
 
 
 def read_exported_csv(

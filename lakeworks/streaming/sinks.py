@@ -1,8 +1,8 @@
 """Starting streaming queries.
 
 Every sink takes a checkpoint folder and ``every``, the time between batches, such as ``1 minute``
-or ``0 seconds`` for as fast as messages arrive. With None, the query works through what is there
-and then ends.
+or ``0 seconds`` for as fast as messages arrive. With ``ONCE``, the query works through what is
+there and then ends.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lakeworks.session import setting
 from lakeworks.sources.parquet import write_parquet
 
+ONCE = "once"
+
 _FEW_STATE_PARTITIONS = 4
 
 
@@ -27,13 +29,13 @@ def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.shuffle.partitions", _FEW_STATE_PARTITIONS)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+def _start(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
+    trigger = {"availableNow": True} if every == ONCE else {"processingTime": every}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def to_json_lines(
-    rows: DataFrame, folder: str, checkpoint: str, every: str | None
+    rows: DataFrame, folder: str, checkpoint: str, every: str
 ) -> StreamingQuery:
     """Append a stream to a folder of JSON lines, each row exactly once across restarts."""
     writer = rows.writeStream.format("json").options(path=folder, ignoreNullFields="false")
@@ -44,7 +46,7 @@ def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    every: str | None,
+    every: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch and its id to ``handle``, which sees the last one again after a failure."""
@@ -57,7 +59,7 @@ def store_batch(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
 
 
 def to_console_and_table(
-    rows: DataFrame, folder: str, checkpoint: str, every: str | None, printed_rows: int = 20
+    rows: DataFrame, folder: str, checkpoint: str, every: str, printed_rows: int = 20
 ) -> StreamingQuery:
     """Store every batch in a Parquet table and print its first rows with no cell cut short.
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import use_utc
 from lakeworks.sources.folders import Folder
-from lakeworks.sources.parquet import read_parquet
+from lakeworks.sources.options import read_options
+from lakeworks.sources.parquet import read_parquet, stream_parquet
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition int, msg_time timestamp, msg_key binary, msg_value binary"
@@ -88,12 +90,7 @@ class FolderTopic:
 
     def from_earliest(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its first message."""
-        use_utc(spark)
-        path = self.path
-        if Folder(spark, path).is_file():
-            # The file source takes a folder or a pattern, so one file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.options)
 
     def from_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream what arrives after the first start with this checkpoint.
@@ -111,6 +108,7 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+Start = Literal["earliest", "latest"]
 
 
 def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
@@ -121,3 +119,15 @@ def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, but got {address!r}")
     return KafkaTopic(servers, name, options or {})
+
+
+def subscribe(
+    spark: SparkSession,
+    address: str,
+    start: Start,
+    checkpoint: str,
+    options_file: str | None = None,
+) -> DataFrame:
+    """Stream the topic at ``address``. ``start`` matters only while the checkpoint is new."""
+    topic = open_topic(address, read_options(options_file))
+    return topic.from_latest(spark, checkpoint) if start == "latest" else topic.from_earliest(spark)
