@@ -32,11 +32,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def size_in_memory(rows: DataFrame) -> int:
     """Measure about how many bytes the rows take uncompressed."""
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for column in rows.schema:
-        if not isinstance(column.dataType, _FIXED_WIDTH_TYPES):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
+    lengths = "".join(
+        f" + coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in rows.schema
+        if not isinstance(column.dataType, _FIXED_WIDTH_TYPES)
+    )
+    return rows.selectExpr(f"sum({fixed}{lengths})").first()[0] or 0
 
 
 class Lookup:
@@ -50,7 +52,8 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self.table = table
         self.on = list(on)
-        self.fits_broadcast = size_in_memory(table) <= broadcast_limit(table.sparkSession)
+        limit = broadcast_limit(table.sparkSession)
+        self.fits_broadcast = limit >= 0 and size_in_memory(table) <= limit
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""

@@ -31,11 +31,13 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
 def unseen(
     table: PartitionedTable, rows: DataFrame, key: Sequence[str], key_fixes_time: bool
 ) -> DataFrame:
-    """Return those of ``rows``, one per key and materialized, whose key the table lacks.
+    """Return those of ``rows`` whose key the table lacks, for its writer to append.
 
-    If ``key_fixes_time``, a key always comes with the same time, so only the partitions of the new
-    rows are searched. A small batch is matched against the stored keys without shuffling them.
+    ``rows`` must be materialized and have each key once. If ``key_fixes_time``, a key always comes
+    with the same time, so only the partitions of the new rows are searched. A small batch is
+    matched against the stored keys without shuffling them.
     """
+    table.recover()
     partitions = table.partitions()
     if partitions and key_fixes_time:
         partitions &= table.partitions_of(rows)

@@ -15,7 +15,7 @@ from lakeworks.workspace import materialize
 
 
 class Sequences:
-    """The rows of each key, ordered by a column that is never null or repeated within a key.
+    """The rows of each key, ordered by a column that is not repeated within a key, null first.
 
     Call ``split`` once and pass its result to the other methods. Rows may be filtered in between.
     """
@@ -44,13 +44,13 @@ class Sequences:
 
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the key's previous row; null on its first row."""
-        rows = self._carry(rows, F.max_by(value, self._order), lambda s, w: F.lag(s).over(w))
+        rows = self._carry(rows, F.max_by(value, F.struct(self._order)), _of_previous)
         local = F.lag(value).over(self._ordered())
         return rows.withColumn(name, F.coalesce(local, "_carry")).drop("_carry")
 
     def lead(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the key's next row; null on its last row."""
-        rows = self._carry(rows, F.min_by(value, self._order), lambda s, w: F.lead(s).over(w))
+        rows = self._carry(rows, F.min_by(value, F.struct(self._order)), _of_next)
         local = F.lead(value).over(self._ordered())
         return rows.withColumn(name, F.coalesce(local, "_carry")).drop("_carry")
 
@@ -76,6 +76,14 @@ class Sequences:
         return join_null_safe(rows, F.broadcast(carries), part, "left")
 
 
+def _of_previous(summary: Column, slices: WindowSpec) -> Column:
+    return F.lag(summary).over(slices)
+
+
+def _of_next(summary: Column, slices: WindowSpec) -> Column:
+    return F.lead(summary).over(slices)
+
+
 def _sum_before(summary: Column, slices: WindowSpec) -> Column:
     return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 

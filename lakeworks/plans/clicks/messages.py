@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from lakeworks.functions.parsing import WHOLE_SECONDS, parse_as, parse_timestamp
 from lakeworks.operators.json_objects import may_hold, parse_objects
@@ -110,7 +110,7 @@ def payload_key_audit(messages: DataFrame) -> DataFrame:
     Payloads that are no JSON object are counted together, under a null version and field.
     """
     text = F.col("msg_value").cast("string")
-    shape = StructType.fromDDL("map<string, string>")
+    shape = MapType(StringType(), StringType())
     names = F.coalesce(F.array_distinct(F.map_keys("payload")), F.array(F.lit(None).cast("string")))
     is_expected = F.col("field_name").isin(StructType.fromDDL(CLICK_SCHEMA).names)
     return (

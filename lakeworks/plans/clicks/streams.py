@@ -47,18 +47,20 @@ def start_deduplication(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        payloads = batch.groupBy("msg_value").agg(
+            F.min("msg_time").alias("first_seen"), F.count("*").alias("messages")
+        )
         is_timed = click_time().isNotNull()
         clicks = materialize(
-            flatten(batch.select("msg_value").distinct(), keep=["msg_value"])
+            flatten(payloads, keep=payloads.columns)
             .withColumn("digest", digest("msg_value"))
             .withColumn("msg_value", F.when(~is_timed, F.col("msg_value")))
         )
         stored = click_table(spark, table)
         fresh = unseen(stored, clicks.where(is_timed), ["digest"], key_fixes_time=True)
+        untimed = clicks.where(~is_timed).select(*payloads.columns)
         concurrently(
-            spark,
-            lambda: stored.append(fresh),
-            lambda: store_batch(clicks.where(~is_timed).select("msg_value"), batch_id, quarantine),
+            spark, lambda: stored.append(fresh), lambda: store_batch(untimed, batch_id, quarantine)
         )
 
     return for_each_batch(messages, store, checkpoint, every)

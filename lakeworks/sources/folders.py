@@ -19,6 +19,10 @@ class Folder:
         """Tell whether the path turns out to name a single file."""
         return self._files.exists(self._path) and self._files.getFileStatus(self._path).isFile()
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder has an entry of this name."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """List the entries that Spark would read: all but those starting with ``_`` or ``.``."""
         if not self._files.exists(self._path):
@@ -36,10 +40,9 @@ class Folder:
 
     def read_note(self, name: str) -> list[str] | None:
         """Return a note's lines, or None if it is missing or its writing was interrupted."""
-        path = self._path_class(self._path, name)
-        if not self._files.exists(path):
+        if not self.has(name):
             return None
-        stream = self._files.open(path)
+        stream = self._files.open(self._path_class(self._path, name))
         try:
             header, *lines = bytes(stream.readAllBytes()).decode(errors="replace").split("\n")
         finally:

@@ -28,8 +28,8 @@ class PartitionedTable:
 
     Rows without a time share one partition, which is the only one of a table without ``time``.
 
-    The table expects one writer at a time. One that uses ``replace`` starts with ``recover``, in
-    case its predecessor was stopped half-way.
+    The table expects one writer at a time. Before deciding what to write, it calls ``recover``,
+    in case its predecessor was stopped half-way.
     """
 
     def __init__(
@@ -110,7 +110,11 @@ class PartitionedTable:
         self.replace(self.partitions() | {_UNDATED}, rows)
 
     def recover(self) -> None:
-        """Complete a ``replace`` that is staged but not finished, if there is one."""
+        """Complete what a stopped writer left unfinished, if anything."""
+        if self._folder.has("_temporary"):
+            # The next append would adopt the finished files of a killed one. Let that happen now,
+            # so that they are seen before anyone works out which rows are still missing.
+            self._write(self.spark.createDataFrame([], self._schema), "append")
         pending = self._folder.read_note(_PENDING_PARTITIONS)
         if not pending:
             return

@@ -34,9 +34,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQu
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def to_json_lines(
-    rows: DataFrame, folder: str, checkpoint: str, every: str
-) -> StreamingQuery:
+def to_json_lines(rows: DataFrame, folder: str, checkpoint: str, every: str) -> StreamingQuery:
     """Append a stream to a folder of JSON lines, each row exactly once across restarts."""
     writer = rows.writeStream.format("json").options(path=folder, ignoreNullFields="false")
     return _start(writer.outputMode("append"), checkpoint, every)

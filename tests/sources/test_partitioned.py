@@ -57,6 +57,14 @@ def test_insert_new_adds_each_key_once(spark, stored):
     assert_rows(stored.read(), [*STORED, ("c", 1, MARCH)])
 
 
+def test_files_that_a_killed_insert_left_behind_do_not_become_repeats(spark, stored, tmp_path):
+    rows = table(spark, SCHEMA, [("c", 1, MARCH), ("d", 1, MARCH)])
+    finished_task = f"{tmp_path}/_temporary/0/task_202401010000_0001_m_000009"
+    rows.where("id = 'c'").write.parquet(f"{finished_task}/period=2024-03")
+    insert_new(stored, rows, ["id"])
+    assert_rows(stored.read(), [*STORED, ("c", 1, MARCH), ("d", 1, MARCH)])
+
+
 def test_a_table_cannot_be_opened_with_another_period(spark, stored):
     with pytest.raises(ValueError, match="not partitioned by day"):
         PartitionedTable(spark, stored.path, SCHEMA, "day", "day")

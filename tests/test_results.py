@@ -1,6 +1,7 @@
 """Every query against an independent SQL statement of its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,16 +26,30 @@ QUERIES = {
 EXACT = [name for name, (_, statement) in QUERIES.items() if statement]
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement(spark, data, name, tables):
+def check(spark, name, data_dir):
     query, statement = QUERIES[name]
-    result = query(spark, data[tables])
-    assert_matches_sql(result, statement, data[tables])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, statement, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data):
+    """Run the selected comparisons four at a time; on tables this small, one leaves cores idle."""
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, data[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_statement(checks, name, tables):
+    checks[name, tables].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_models_and_estimates_of_empty_tables_are_empty(spark, data, name):
     query, _ = QUERIES[name]
