@@ -1,5 +1,7 @@
 """Coordinates on a spherical Earth, in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,13 @@ def cartesian(lat: str, lon: str) -> dict[str, Column]:
         "y": ring * F.sin(F.radians(lon)),
         "z": EARTH_RADIUS_METRES * F.sin(F.radians(lat)),
     }
+
+
+def arc_metres(chord: Column) -> Column:
+    """Return the great-circle distance of two points whose straight distance is ``chord``."""
+    return 2 * EARTH_RADIUS_METRES * F.asin(chord / (2 * EARTH_RADIUS_METRES))
+
+
+def chord_metres(arc: float) -> float:
+    """Return the straight distance of two points that are ``arc`` apart on a great circle."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(arc / (2 * EARTH_RADIUS_METRES))

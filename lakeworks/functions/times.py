@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeworks.functions.integers import floor_divide
+
 MICROS_PER_SECOND = 1_000_000
 
 # The first three letters of the English month names.
@@ -40,12 +42,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def floor_divide(number: Column, divisor: Column | int) -> Column:
-    """Divide an integer by a positive one, rounding down; exact where a double would not be."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", number - F.pmod(number, divisor), divisor)
-
-
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Return ``end`` minus ``start`` in seconds, rounded down."""
     return floor_divide(micros_between(start, end), MICROS_PER_SECOND)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import Lookup
-from lakeworks.workspace import materialize
+from lakeworks.workspace import iteration_store, materialize
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) -> DataFrame:
@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
     ends = [F.col(name).cast("bigint") for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where("node != parent").distinct()
+    store = iteration_store(edges.sparkSession, "components")
     while True:
-        links = materialize(_collapse_locally(links, edges_in_memory))
+        links = store(_collapse_locally(links, edges_in_memory))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))

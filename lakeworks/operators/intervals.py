@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.times import MICROS_PER_SECOND, floor_divide
+from lakeworks.functions.integers import floor_divide
+from lakeworks.functions.times import MICROS_PER_SECOND
 from lakeworks.session import shuffle_partitions
 from lakeworks.workspace import materialize
 

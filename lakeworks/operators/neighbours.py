@@ -7,15 +7,16 @@ the radius or may hold the nearest point.
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.geo import EARTH_RADIUS_METRES, cartesian, distance_metres
+from lakeworks.functions.geo import arc_metres, cartesian, chord_metres
+from lakeworks.functions.integers import floor_divide
 from lakeworks.operators.joins import Lookup
+from lakeworks.operators.numbering import number_rows
 from lakeworks.operators.ranking import top_per_group
 from lakeworks.session import shuffle_partitions
 from lakeworks.workspace import materialize
@@ -25,6 +26,7 @@ _CUBE = [f"cube_{axis}" for axis in _AXES]
 _SITE = ["lat", "lon"]
 # Whole cubes are accepted or dismissed only with this much to spare, against rounding errors.
 _MARGIN_METRES = 0.001
+_NUMBERS = 2**38
 
 
 def neighbours_within(
@@ -37,36 +39,45 @@ def neighbours_within(
     ``distance_m`` its distance; both are null if there is none. A cube with more than
     ``sites_per_cube`` sites counts as crowded, which affects the speed but never the result.
     """
-    points = materialize(points.select("id", *_SITE))
-    sites = points.groupBy(*_SITE).agg(F.min("id").alias("id"), F.count("*").alias("points"))
+    # Numbers in the order of the ids let all comparisons run in Spark's fast hash aggregation.
+    points = number_rows(points.select("id", *_SITE), ["id"], "number")
+    sites = points.groupBy(*_SITE).agg(
+        F.min("number").alias("number"), F.count("*").alias("points")
+    )
     findings = _search(sites.withColumns(cartesian(*_SITE)), radius_metres, sites_per_cube)
-    residents = top_per_group(points, _SITE, [F.asc("id")], 2).select(*_SITE, "id")
+    residents = top_per_group(points, _SITE, [F.asc("number")], 2).select(*_SITE, "number")
     per_site = (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings, residents)
         .groupBy(*_SITE)
         .agg(
             (F.sum("points") - 1).alias("nearby"),
             F.min("candidate").alias("candidate"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("second_id"),
+            F.min("number").alias("first"),
+            F.max("number").alias("second"),
         )
     )
-    housemate = F.coalesce(F.nullif("first_id", "id"), F.nullif("second_id", "id"))
-    best = F.least("candidate", F.when(housemate.isNotNull(), _candidate(F.lit(0), housemate)))
-    return (
-        Lookup(materialize(per_site), _SITE)
-        .join(points)
-        .select("id", "nearby", best["id"].alias("nearest_id"), best["metres"].alias("distance_m"))
+    at_same_site = F.coalesce(F.nullif("first", "number"), F.nullif("second", "number"))
+    best = F.least("candidate", _candidate(F.lit(0), at_same_site))
+    found = Lookup(materialize(per_site), _SITE).join(points)
+    found = found.select(
+        "id",
+        "nearby",
+        (best % _NUMBERS).alias("number"),
+        floor_divide(best, _NUMBERS).cast("int").alias("distance_m"),
     )
+    ids = Lookup(points.selectExpr("number", "id AS nearest_id"), ["number"])
+    return ids.join(found).select("id", "nearby", "nearest_id", "distance_m")
 
 
-def _candidate(metres: Column, point_id: Column) -> Column:
-    return F.struct(metres.alias("metres"), point_id.alias("id"))
+def _candidate(metres: Column, number: Column) -> Column:
+    """Pack a distance and a point's number into one value that sorts by both."""
+    return metres * _NUMBERS + number
 
 
 def _search(sites: DataFrame, radius: int, sites_per_cube: int) -> Iterator[DataFrame]:
     """Yield, level by level, each site's counts of ``points`` and its ``candidate`` neighbours."""
-    reach = 2 * EARTH_RADIUS_METRES * math.sin((radius + 0.5) / (2 * EARTH_RADIUS_METRES))
+    # The straight distance up to which the way over the surface still rounds to the radius.
+    reach = chord_metres(radius + 0.5)
     outer = reach + _MARGIN_METRES
     edge = 2 * outer
     # The number of tasks is fixed because sites are small to store and costly to search from.
@@ -81,10 +92,10 @@ def _search(sites: DataFrame, radius: int, sites_per_cube: int) -> Iterator[Data
         sites = sites.withColumns({i: F.floor(F.col(a) / side) for a, i in zip(_AXES, _CUBE)})
         crowded = _crowded_cubes(sites, sites_per_cube).where(F.lit(side > _MARGIN_METRES))
         if crowded.isEmpty():
-            yield _search_directly(visits, sites, radius)
+            yield _search_directly(visits, sites, reach)
             return
         crowded = Lookup(materialize(crowded), _CUBE)
-        yield _search_directly(visits, crowded.join(sites, "anti"), radius)
+        yield _search_directly(visits, crowded.join(sites, "anti"), reach)
         met = materialize(_with_bounds(crowded.join(visits, "inner")).where(F.col("near") <= outer))
         met = met.withColumn("inside", F.col("far") < reach - _MARGIN_METRES)
         yield met.where("inside AND NOT counted").select(*_SITE, "points")
@@ -106,20 +117,20 @@ def _crowded_cubes(sites: DataFrame, sites_per_cube: int) -> DataFrame:
     )
 
 
-def _search_directly(visits: DataFrame, sites: DataFrame, radius: int) -> DataFrame:
+def _search_directly(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
     """Measure the way from each visitor to the sites of the cube, which must not be crowded."""
-    cubes = sites.groupBy(*_CUBE).agg(F.collect_list(F.struct("id", "points", *_SITE)).alias("all"))
-    met = Lookup(materialize(cubes), _CUBE).join(visits, "inner")
-    way = distance_metres(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
+    members = F.collect_list(F.struct("number", "points", *_SITE, *_AXES)).alias("members")
+    met = Lookup(materialize(sites.groupBy(*_CUBE).agg(members)), _CUBE).join(visits, "inner")
+    chord = F.sqrt(F.expr(" + ".join(f"({a} - other.{a}) * ({a} - other.{a})" for a in _AXES)))
+    candidate = _candidate(F.floor(arc_metres(chord) + 0.5), F.col("other.number"))
     elsewhere = F.expr("lat != other.lat OR lon != other.lon")
     return (
-        met.select(*_SITE, "counted", F.explode("all").alias("other"))
-        .withColumn("metres", F.floor(way + 0.5).cast("int"))
-        .where(F.col("metres") <= radius)
-        .select(
-            *_SITE,
-            F.when(~F.col("counted"), F.col("other.points")).alias("points"),
-            F.when(elsewhere, _candidate(F.col("metres"), F.col("other.id"))).alias("candidate"),
+        met.withColumn("other", F.explode("members"))
+        .where(chord < reach)
+        .groupBy(*_SITE)
+        .agg(
+            F.sum(F.when(~F.col("counted"), F.col("other.points"))).alias("points"),
+            F.min(F.when(elsewhere, candidate)).alias("candidate"),
         )
     )
 

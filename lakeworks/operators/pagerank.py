@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import Lookup
-from lakeworks.workspace import materialize
+from lakeworks.workspace import iteration_store, materialize
 
 
 def pagerank(
@@ -38,6 +38,7 @@ def _iterate_on_cluster(edges: DataFrame, damping: float, settled: float) -> Dat
     nodes = materialize(edges.groupBy("source").agg(leaving.alias("leaving")))
     count = nodes.count()
     links = edges.where(F.col("target").isNotNull())
+    store = iteration_store(edges.sparkSession, "pagerank")
     state = nodes.withColumns({"rank": F.lit(1 / count), "change": F.lit(1.0)})
     while True:
         on_links = F.sum(F.when(F.col("leaving").isNotNull(), F.col("rank")).otherwise(0.0))
@@ -53,7 +54,7 @@ def _iterate_on_cluster(edges: DataFrame, damping: float, settled: float) -> Dat
         rank = F.coalesce("inflow", F.lit(0.0)) * damping + (1 - followed) / count
         updates = {"rank": rank, "change": F.abs(rank - F.col("rank"))}
         stepped = state.join(inflow, "source", "left").withColumns(updates)
-        state = materialize(stepped.drop("inflow"))
+        state = store(stepped.drop("inflow"))
 
 
 def _iterate_in_memory(edges: list, damping: float, settled: float) -> np.ndarray:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.times import floor_divide
+from lakeworks.functions.integers import floor_divide
 from lakeworks.operators.sequences import Sequences
 
 
@@ -23,8 +23,7 @@ def distribution(rows: DataFrame, groups: Sequence[str], value: str) -> DataFram
     counts = rows.groupBy(*groups, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
     weight = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
     values = Sequences(groups, "value")
-    placed = values.running_sum(values.split(counts), "last_position", weight)
-    return values.total(placed, "population", weight)
+    return values.running_sum(values.split(counts), "last_position", weight, total="population")
 
 
 def _value_at(position: Column) -> Column:

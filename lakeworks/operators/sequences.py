@@ -30,17 +30,18 @@ class Sequences:
         sliced = rows.repartitionByRange(*self._keys, self._order)
         return materialize(sliced.withColumn("_slice", F.spark_partition_id()))
 
-    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the non-null ``value`` from the key's first row through this one."""
-        rows = self._carry(rows, F.sum(value), _sum_before)
-        local = F.sum(value).over(self._ordered().rowsBetween(Window.unboundedPreceding, 0))
-        return rows.withColumn(name, local + F.coalesce("_carry", F.lit(0))).drop("_carry")
-
-    def total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the non-null ``value`` over all of the key's rows."""
-        rows = self._carry(rows, F.sum(value), _sum_if_split)
-        local = F.sum(value).over(self._slice)
-        return rows.withColumn(name, F.coalesce("_carry", local)).drop("_carry")
+    def running_sum(
+        self, rows: DataFrame, name: str, value: Column, total: str | None = None
+    ) -> DataFrame:
+        """Add the sum of the non-null ``value`` from the key's first row through this one.
+
+        ``total`` names a further column for the sum over all of the key's rows.
+        """
+        so_far = F.sum(value).over(self._ordered().rowsBetween(Window.unboundedPreceding, 0))
+        sums = {name: so_far + F.zeroifnull("_carry.before")}
+        if total:
+            sums[total] = F.coalesce("_carry.whole", F.sum(value).over(self._slice))
+        return self._carry(rows, F.sum(value), _sums_if_split).withColumns(sums).drop("_carry")
 
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the key's previous row; null on its first row."""
@@ -84,10 +85,8 @@ def _of_next(summary: Column, slices: WindowSpec) -> Column:
     return F.lead(summary).over(slices)
 
 
-def _sum_before(summary: Column, slices: WindowSpec) -> Column:
-    return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _sum_if_split(summary: Column, slices: WindowSpec) -> Column:
+def _sums_if_split(summary: Column, slices: WindowSpec) -> Column:
+    before = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.when(F.count("*").over(whole) > 1, F.sum(summary).over(whole))
+    sums = [F.sum(summary).over(before).alias("before"), F.sum(summary).over(whole).alias("whole")]
+    return F.when(F.count("*").over(whole) > 1, F.struct(*sums))

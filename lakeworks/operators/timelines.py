@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.times import floor_divide, micros, micros_between, time_slot
+from lakeworks.functions.integers import floor_divide
+from lakeworks.functions.times import micros, micros_between, time_slot
 
 # A stretch is this many reaches long, so one event in twelve is copied to a neighbouring stretch.
 _REACHES_PER_STRETCH = 12

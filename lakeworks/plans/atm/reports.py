@@ -7,6 +7,7 @@ from lakeworks.functions.times import period_start
 from lakeworks.operators.joins import join_null_safe
 from lakeworks.operators.ranking import top_rows
 from lakeworks.plans.atm.transactions import is_inactive, timed_by_machine, transaction_time
+from lakeworks.workspace import materialize
 
 
 def volume_rollup(transactions: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def most_inactive_machines(transactions: DataFrame, count: int = 10) -> DataFram
 
 def inactivity_by_weather(transactions: DataFrame) -> DataFrame:
     """Give each maker's inactive share per kind of weather, also relative to its usual share."""
-    cells = _inactivity(transactions, "atm_manufacturer", "weather_main")
+    cells = materialize(_inactivity(transactions, "atm_manufacturer", "weather_main"))
     usual = cells.groupBy("atm_manufacturer").agg(
         (F.sum("inactive_transactions") / F.sum("transactions")).alias("usual_share")
     )

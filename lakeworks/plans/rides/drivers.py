@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.times import MICROS_PER_SECOND, floor_divide
+from lakeworks.functions.integers import floor_divide
+from lakeworks.functions.times import MICROS_PER_SECOND
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.intervals import overlapping_pairs
 from lakeworks.operators.joins import Lookup

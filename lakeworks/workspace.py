@@ -1,10 +1,14 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.sources.parquet import write_parquet
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,3 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+def iteration_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that stands in for ``materialize`` on the state of a loop.
+
+    A checkpoint keeps the optimizer's size estimate, which a join of the state with itself squares.
+    After a few passes, planning stalls on numbers with millions of digits. A written table has its
+    real size instead. Two folders take turns, so only the last two states can be read.
+    """
+    folder = new_folder(spark, label)
+    paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
+    return lambda state: write_parquet(state, next(paths))

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.csv_fields import split_fields
 from lakeworks.functions.geo import distance_metres, grid_index
+from lakeworks.functions.integers import floor_divide
 from lakeworks.functions.money import format_quotient
 from lakeworks.functions.parsing import decode_utf8, parse_as
-from lakeworks.functions.times import floor_divide, hour_from_parts, period_start
+from lakeworks.functions.times import hour_from_parts, period_start
 from lakeworks.session import setting
 from tests.support.builders import at, listed, table
 

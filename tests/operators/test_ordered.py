@@ -29,19 +29,19 @@ def test_a_hot_key_is_cut_into_several_slices(rows):
     assert sliced.where("key IS NULL").select("_slice").distinct().count() >= 6
 
 
-@pytest.mark.parametrize("method", ["running_sum", "total", "lag", "lead"])
-def test_sequences_match_plain_windows_when_slices_are_emptied(rows, method):
+def test_sequences_match_plain_windows_when_slices_are_emptied(rows):
     ordered = Window.partitionBy("key").orderBy("step")
     plain = {
-        "running_sum": F.sum("amount").over(ordered),
+        "so_far": F.sum("amount").over(ordered),
         "total": F.sum("amount").over(Window.partitionBy("key")),
-        "lag": F.lag("amount").over(ordered),
-        "lead": F.lead("amount").over(ordered),
+        "previous": F.lag("amount").over(ordered),
+        "next": F.lead("amount").over(ordered),
     }
-    kept = "amount IS NOT NULL AND step NOT BETWEEN 100 AND 400"
+    kept, amount = "amount IS NOT NULL AND step NOT BETWEEN 100 AND 400", F.col("amount")
     sequences = Sequences(["key"], "step")
-    result = getattr(sequences, method)(sequences.split(rows).where(kept), "out", F.col("amount"))
-    assert_rows(result.drop("_slice"), listed(rows.where(kept).withColumn("out", plain[method])))
+    result = sequences.running_sum(sequences.split(rows).where(kept), "so_far", amount, "total")
+    result = sequences.lead(sequences.lag(result, "previous", amount), "next", amount)
+    assert_rows(result.drop("_slice"), listed(rows.where(kept).withColumns(plain)))
 
 
 def test_quantiles_are_exact(rows):

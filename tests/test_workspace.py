@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from lakeworks.workspace import new_folder, shared_folder
+from lakeworks.workspace import iteration_store, new_folder, shared_folder
 
 
 def session(master: str, configured: str | None) -> Mock:
@@ -24,3 +24,12 @@ def test_a_cluster_uses_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
+
+
+def test_the_size_estimate_of_a_loop_state_does_not_compound(spark):
+    store = iteration_store(spark, "test")
+    state = spark.range(100)
+    for _ in range(4):
+        state = store(state.join(state, "id"))
+    assert state.count() == 100
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
