@@ -26,6 +26,7 @@ _CUBE = [f"cube_{axis}" for axis in _AXES]
 _SITE = ["lat", "lon"]
 # Whole cubes are accepted or dismissed only with this much to spare, against rounding errors.
 _MARGIN_METRES = 0.001
+# More than any point's number, yet leaving room in a bigint for any distance on Earth.
 _NUMBERS = 2**38
 
 

@@ -211,3 +211,10 @@ UNNUMBERED_FACTS = f"""
     WITH {TIMED}, {KEYED}
     SELECT machine_id AS atm_id, location_id AS weather_loc_id, date_id, card_type_id, {MEASURES}
     FROM keyed"""
+
+# The rows that the risk model scores.
+LATER_READINGS = f"""
+    WITH {TIMED}
+    SELECT atm_id, full_date_time, lower(atm_status) = 'inactive' AS is_inactive FROM timed
+    WHERE atm_id IS NOT NULL AND full_date_time >= '2023-10-01'
+        AND lower(atm_status) IN ('active', 'inactive')"""

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from lakeworks.plans.clicks import landing, streams
+from lakeworks.plans.clicks.abandonment import AbandonedVisits, start_abandoned_visits
 from lakeworks.plans.clicks.messages import BookingFlow
 from lakeworks.streaming.topics import subscribe
 
@@ -89,16 +90,16 @@ def watch_visits(
 ) -> None:
     """Record booking page visits and report those that no Book Now press follows.
 
-    A visit is judged once late presses have had --patience-minutes to arrive. Without that option
-    nothing is judged until finish_visits is run.
+    A visit is decided once late presses have had --patience-minutes to arrive. Without that option
+    nothing is decided until finish_visits is run.
     """
     messages = subscribe(spark, topic, "earliest", checkpoint, options_file)
     patience = None if patience_minutes is None else timedelta(minutes=patience_minutes)
     flow = BookingFlow(page_id, button_id)
-    query = streams.start_abandoned_visits(messages, folder, checkpoint, every, patience, flow)
+    query = start_abandoned_visits(messages, folder, checkpoint, every, patience, flow)
     query.awaitTermination()
 
 
 def finish_visits(spark: SparkSession, folder: str) -> None:
-    """Judge all visits that watch_visits has left open, because no more clicks will come."""
-    streams.AbandonedVisits(spark, folder).finish()
+    """Decide all visits that watch_visits has left open, because no more clicks will come."""
+    AbandonedVisits(spark, folder).finish()

@@ -1,19 +1,19 @@
 """Tables that the click stream keeps current.
 
 Clicks arrive up to a day late and none may be dropped, so no watermark could ever clear a state
-store. These jobs keep their memory in date-partitioned tables instead: a batch reads and writes
-only the dates that it touches, and is condensed before any shuffle.
+store. Whatever grows with the clicks is kept in date-partitioned tables instead: a batch reads and
+writes only the dates that it touches, and is condensed before any shuffle.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.parsing import digest
-from lakeworks.operators.merge import insert_new, plan_upsert, unseen
-from lakeworks.operators.timelines import as_of, merge_sessions, session_fragments
+from lakeworks.operators.merge import plan_upsert, unseen
+from lakeworks.operators.timelines import merge_sessions, session_fragments
 from lakeworks.plans.clicks.conversion import conversion_measures
 from lakeworks.plans.clicks.messages import (
     BOOKING_FLOW,
@@ -22,12 +22,10 @@ from lakeworks.plans.clicks.messages import (
     attributable,
     click_time,
     flatten,
-    mentioning,
     message_actions,
 )
 from lakeworks.plans.clicks.pages import SESSION_GAP
 from lakeworks.session import concurrently
-from lakeworks.sources.folders import Folder
 from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.streaming.sinks import few_state_partitions, for_each_batch, store_batch
 from lakeworks.workspace import materialize
@@ -144,81 +142,3 @@ def start_hourly_conversion(
 
     with few_state_partitions(messages.sparkSession):
         return for_each_batch(hours, publish, checkpoint, every, output_mode="update")
-
-
-class AbandonedVisits:
-    """Booking page visits that no Book Now press follows ``within`` a given time.
-
-    Visits and presses are recorded as they arrive and judged later, when stragglers have had time
-    to come in. A verdict is final: each abandoned visit is written once and never taken back.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, within: timedelta = timedelta(minutes=10)
-    ) -> None:
-        signal = "customer_id bigint, visit_time timestamp, is_visit boolean, is_press boolean"
-        visit = "customer_id bigint, visit_time timestamp"
-        self._signals = PartitionedTable(spark, f"{folder}/signals", signal, "visit_time", "day")
-        self._verdicts = PartitionedTable(spark, f"{folder}/abandoned", visit, "visit_time", "day")
-        self._notes = Folder(spark, folder)
-        self._within = within
-
-    def read(self) -> DataFrame:
-        """Return the visits that were found abandoned so far."""
-        return self._verdicts.read()
-
-    def record(self, actions: DataFrame, patience: timedelta | None) -> None:
-        """Remember a batch of actions and judge the visits that have waited ``patience`` for more.
-
-        Time is measured by the clicks themselves. A visit that arrives after its turn is judged at
-        once. Without ``patience``, all visits wait for ``finish``.
-        """
-        signals = attributable(actions).where("is_visit OR is_press")
-        signals = signals.withColumnRenamed("time", "visit_time").select(*self._signals.columns)
-        if patience is None:
-            self._signals.append(signals.distinct())
-            return
-        signals = materialize(signals.distinct())
-        self._signals.append(signals)
-        # A phone whose clock runs ahead must not cut everybody's wait short.
-        plausible = F.when(F.col("visit_time") <= F.current_timestamp(), F.col("visit_time"))
-        bounds = [F.unix_seconds(bound) for bound in (F.min("visit_time"), F.max(plausible))]
-        earliest, latest = signals.agg(*bounds).first()
-        if latest is None:
-            return
-        due = latest - int((patience + self._within).total_seconds())
-        judged = [int(second) for second in self._notes.read_note("_judged_until") or []]
-        until = max([due, *judged])
-        self._judge(*(datetime.fromtimestamp(s, UTC) for s in (min([earliest, *judged]), until)))
-        self._notes.write_note("_judged_until", [str(until)])
-
-    def finish(self) -> None:
-        """Judge every recorded visit, because the input has ended."""
-        self._write_abandoned(self._signals.read(), F.col("is_visit"))
-
-    def _judge(self, since: datetime, until: datetime) -> None:
-        is_due = F.col("is_visit") & F.col("visit_time").between(since, until)
-        self._write_abandoned(self._signals.read_from(since.date()), is_due)
-
-    def _write_abandoned(self, signals: DataFrame, is_due: Column) -> None:
-        visits, presses = signals.where(is_due), signals.where("is_press")
-        matched = as_of(visits, presses, ["customer_id"], "visit_time", self._within)
-        abandoned = matched.where("event_time IS NULL").drop("event_time")
-        insert_new(self._verdicts, abandoned, self._verdicts.columns)
-
-
-def start_abandoned_visits(
-    messages: DataFrame,
-    folder: str,
-    checkpoint: str,
-    every: str,
-    patience: timedelta | None = None,
-    flow: BookingFlow = BOOKING_FLOW,
-) -> StreamingQuery:
-    """Feed the click stream to the ``AbandonedVisits`` in ``folder``."""
-    relevant = message_actions(mentioning(messages, flow.page_id, flow.button_id), flow)
-
-    def record(batch: DataFrame, _: int) -> None:
-        AbandonedVisits(batch.sparkSession, folder).record(batch, patience)
-
-    return for_each_batch(relevant, record, checkpoint, every)

@@ -63,7 +63,8 @@ def window_totals(
     """Return the ``totals`` per ``window_start``, ``window_end`` and group, by invoice time.
 
     Untimed invoices join no window. In a stream, a window closes once an invoice is seen that is
-    ``lateness`` past its end, and invoices for it that come later still are dropped.
+    ``lateness`` past its end, and invoices for it that come later still are dropped. Spark's
+    watermark starts at 1970, so earlier windows are closed from the beginning.
     """
     timed = summaries.where("timestamp IS NOT NULL").withWatermark("timestamp", lateness)
     windows = totals(timed, F.window("timestamp", length, slide or length), *groups)

@@ -226,3 +226,18 @@ PICKUP_HOTSPOTS = """
 SORTED_FARES = f"""
     SELECT currency_code, {TRIP_MONTH}, list(trip_fare ORDER BY trip_fare) AS fares
     FROM bookings WHERE trip_fare IS NOT NULL GROUP BY 1, 2"""
+
+# The rows that the fare model quotes.
+LATER_FARES = """
+    SELECT booking_id, pickup_timestamp, currency_code, trip_fare FROM bookings
+    WHERE trip_fare > 0 AND currency_code IS NOT NULL AND pickup_timestamp >= '2024-02-01'
+        AND abs(pickup_lat) <= 90 AND abs(drop_lat) <= 90
+        AND abs(pickup_lon) <= 180 AND abs(drop_lon) <= 180"""
+
+# The measures that customers are clustered by.
+CUSTOMER_HABITS = """
+    SELECT customer_id, count(*) AS rides,
+        (max(max(pickup_timestamp::DATE)) OVER () - max(pickup_timestamp::DATE))::INT
+            AS recency_days,
+        count(*) FILTER (tip_amount > 0) / count(*) AS tipped_share
+    FROM bookings WHERE customer_id IS NOT NULL AND pickup_timestamp IS NOT NULL GROUP BY 1"""

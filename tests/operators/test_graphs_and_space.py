@@ -4,12 +4,12 @@ import math
 import random
 from itertools import pairwise
 
-import numpy as np
 import pytest
 
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.neighbours import neighbours_within
 from lakeworks.operators.pagerank import pagerank
+from tests.support.brute_force import exact_pagerank
 from tests.support.builders import assert_rows, listed, table
 
 
@@ -22,18 +22,6 @@ def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark, many_tasks
     assert_rows(connected_components(table(spark, "a bigint, b bigint", edges * 2)), expected)
 
 
-def exact_pagerank(edges: list[tuple], damping: float) -> dict:
-    nodes = sorted({source for source, _, _ in edges})
-    walk = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        if target is not None:
-            walk[nodes.index(source), nodes.index(target)] += weight
-    walk[walk.sum(axis=1) == 0] = 1
-    walk /= walk.sum(axis=1, keepdims=True)
-    jump = np.full(len(nodes), (1 - damping) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * walk.T, jump)))
-
-
 @pytest.mark.parametrize("small_graph", [100, 0], ids=["in memory", "on the cluster"])
 def test_pagerank_with_a_loop_and_a_dead_end(spark, small_graph):
     edges = [("a", "😀", 3), ("a", "a", 1), ("a", None, 9), ("😀", "\uffee", 2), ("😀", "a", 2)]

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from lakeworks.plans.clicks import landing, streams
+from lakeworks.plans.clicks.abandonment import AbandonedVisits, start_abandoned_visits
 from lakeworks.plans.clicks.messages import (
     BOOKING_FLOW,
     flatten,
@@ -102,10 +103,10 @@ def test_a_late_press_corrects_its_hour(spark, tmp_path, deliver):
 
 def test_visits_wait_for_late_presses_and_are_reported_once(spark, tmp_path, deliver):
     folder = str(tmp_path / "visits")
-    visits = streams.AbandonedVisits(spark, folder)
+    visits = AbandonedVisits(spark, folder)
 
     def arrive(*payloads):
-        deliver(streams.start_abandoned_visits, [folder], *payloads, patience=timedelta(hours=1))
+        deliver(start_abandoned_visits, [folder], *payloads, patience=timedelta(hours=1))
 
     arrive(click("04 23:55", VISIT), click("04 23:55", VISIT, 2), click("04 23:55", VISIT, 2))
     assert_rows(visits.read(), [])

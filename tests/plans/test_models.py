@@ -21,9 +21,9 @@ from lakeworks.plans.rides import queries as rides
 from lakeworks.plans.rides import sql as rides_sql
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.sources.parquet import read_table
-from tests.operators.test_graphs_and_space import exact_pagerank
+from tests.support.brute_force import exact_pagerank
 from tests.support.builders import listed, table
-from tests.support.comparison import connect
+from tests.support.comparison import assert_matches_sql, connect
 
 
 def truth(statement: str, data_dir: str) -> pd.DataFrame:
@@ -35,6 +35,21 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
+@pytest.mark.parametrize(
+    ("query", "statement", "estimate", "greatest"),
+    [
+        (atm.atm_inactive_risk_model, atm_sql.LATER_READINGS, "risk", 1),
+        (rides.fare_model, rides_sql.LATER_FARES, "predicted_fare", 1e12),
+        (rides.customer_segments, rides_sql.CUSTOMER_HABITS, "segment", 4),
+    ],
+    ids=["risk", "fare", "segments"],
+)
+def test_every_awkward_row_gets_a_sound_estimate(spark, data, query, statement, estimate, greatest):
+    result = query(spark, data["awkward"])
+    assert_matches_sql(result.drop(estimate), statement, data["awkward"])
+    assert all(0 <= value <= greatest for (value,) in listed(result, estimate))
+
+
 @pytest.mark.parametrize(
     ("query", "statement", "tables", "allowed"),
     [
@@ -42,8 +57,10 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
         (atm.atm_cash_forecast, atm_sql.DAILY_CASH_DEMAND, "sf0.1", 1.0),
         (retail.sales_volume_forecast, retail_sql.DAILY_COUNTRY_VOLUME, "sf0.01", 1.15),
         (retail.sales_volume_forecast, retail_sql.DAILY_COUNTRY_VOLUME, "sf0.1", 0.8),
+        (atm.atm_cash_forecast, atm_sql.DAILY_CASH_DEMAND, "awkward", math.inf),
+        (retail.sales_volume_forecast, retail_sql.DAILY_COUNTRY_VOLUME, "awkward", math.inf),
     ],
-    ids=["cash, sparse", "cash", "sales, sparse", "sales"],
+    ids=["cash, sparse", "cash", "sales, sparse", "sales", "cash, awkward", "sales, awkward"],
 )
 def test_forecast_error_against_a_flat_average(spark, data, query, statement, tables, allowed):
     result = query(spark, data[tables]).toDF("series", "date", "actual", "forecast").toPandas()
@@ -75,7 +92,9 @@ def test_risk_ranks_inactive_readings_above_active_ones(spark, data, tables):
     assert area_under_roc(result.risk, result.is_inactive) >= 0.7
 
 
-@pytest.mark.parametrize(("tables", "required"), [("sf0.01", 0.58), ("sf0.1", 0.65)])
+@pytest.mark.parametrize(
+    ("tables", "required"), [("sf0.01", 0.58), ("sf0.1", 0.65), ("awkward", 0)]
+)
 def test_intent_ranks_those_who_press_above_the_others(spark, data, tables, required):
     result = clicks.booking_intent_model(spark, data[tables]).toPandas()
     actions = truth(clicks_sql.ATTRIBUTABLE_ACTIONS, data[tables])
@@ -84,7 +103,9 @@ def test_intent_ranks_those_who_press_above_the_others(spark, data, tables, requ
 
     assert sorted(result.customer_id) == sorted(known)
     assert set(result[result.pressed].customer_id) == known & set(pressers.customer_id)
-    assert area_under_roc(result.intent, result.pressed) >= required
+    assert result.intent.between(0, 1).all()
+    if required:
+        assert area_under_roc(result.intent, result.pressed) >= required
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
@@ -121,7 +142,7 @@ def test_segments_are_tight_and_settled(spark, data, tables):
     assert ((points - centres[result.segment]) ** 2).sum() / (points**2).sum() <= 0.45
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "awkward"])
 def test_recommendations_are_unseen_pages_and_keep_up_with_popularity(spark, data, tables):
     result = clicks.page_recommendations(spark, data[tables]).toPandas()
     views = truth(clicks_sql.ATTRIBUTABLE_ACTIONS, data[tables]).query("is_view == True")
@@ -139,7 +160,7 @@ def test_recommendations_are_unseen_pages_and_keep_up_with_popularity(spark, dat
         assert offer <= set(candidates) and len(offer) == min(5, len(candidates))
         hits += bool(offer & wanted)
         popular_hits += bool(set(candidates[:5]) & wanted)
-    assert hits / popular_hits >= 0.95
+    assert hits >= 0.95 * popular_hits
 
 
 def test_a_fare_that_is_only_odd_for_its_distance_gets_a_high_score(spark, data):
