@@ -31,9 +31,19 @@ def ingest(
     extracts.ingest_bookings(source, table, target, split_by)
 
 
-def count_daily(spark: SparkSession, extract: str, output: str, single_file: bool = False) -> None:
-    """Count the bookings of a CSV extract per pickup date, into a folder of CSV."""
-    extracts.export_daily_counts(spark, extract, output, single_file)
+def count_daily(
+    spark: SparkSession,
+    extract: str,
+    output: str,
+    ingested: bool = False,
+    single_file: bool = False,
+) -> None:
+    """Count the bookings of a CSV extract per pickup date, into a folder of CSV.
+
+    Use --ingested for the output of ingest, whose fields may hold line breaks.
+    """
+    bookings = extracts.read_extract_as_text(spark, extract, ingested)
+    extracts.export_daily_counts(bookings, output, single_file)
 
 
 def load_extract(

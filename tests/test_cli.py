@@ -1,5 +1,6 @@
 """The jobs chained through the command line, each reading what the one before wrote."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakeworks.cli import main
@@ -9,7 +10,7 @@ from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.plans.rides.sql import RIDE_TABLES_PUBLISH
 from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.jdbc import JdbcDatabase
-from lakeworks.sources.parquet import read_table
+from lakeworks.sources.parquet import read_table, table_path
 from lakeworks.workspace import unique_name
 from tests.support.builders import assert_rows, listed
 from tests.support.comparison import assert_matches_sql
@@ -43,7 +44,7 @@ def test_from_the_transaction_database_to_an_answer_from_the_star(spark, data, r
     assert_rows(answer.drop("total_amount"), listed(expected))
 
 
-def test_from_the_topic_and_the_bookings_database_to_published_tables(spark, data, run):
+def test_from_the_topic_and_the_bookings_database_to_published_tables(spark, data, run, tmp_path):
     tables, database = data["awkward"], CatalogDatabase.scratch(spark, "test").name
     source = relational_source(read_table(spark, tables, "bookings", BOOKING_SCHEMA))
     run(f"rides ingest {source} source @bookings")
@@ -54,7 +55,9 @@ def test_from_the_topic_and_the_bookings_database_to_published_tables(spark, dat
     for _ in range(2):
         activity = run(f"rides publish @clicks @bookings {database} --daily-table per_day")
         assert_matches_sql(activity, expected, tables)
-    assert spark.catalog.tableExists(f"{database}.per_day")
+    run("rides count_daily @bookings @daily --ingested")
+    exported = spark.read.csv(str(tmp_path / "daily"), "trip_date date, total_bookings bigint")
+    assert_rows(exported, listed(spark.table(f"{database}.per_day")))
 
 
 def test_restarting_the_retail_app_repeats_nothing(data, run, capsys):
@@ -68,3 +71,45 @@ def test_restarting_the_retail_app_repeats_nothing(data, run, capsys):
 def test_a_query_takes_its_parameters_as_options(data, run):
     forecast = run(f"query atm_cash_forecast {data['sf0.001']} --first-date 2023-06-01 --days 2")
     assert {str(day) for day, in listed(forecast, "forecast_date")} == {"2023-06-01", "2023-06-02"}
+
+
+# Commands run in turn, and a folder that must then hold rows.
+SHORT_CHAINS = [
+    (["atm infer_types @atm_extract", "atm validate @atm_extract @out @bad"], "out"),
+    (["atm add_extract @atm_extract @out --load-id first"], "out/fact_atm_trans"),
+    (["rides count_daily @booking_extract @out --single-file"], "out"),
+    (["rides create_store @booking_extract @out", "rides merge_changes {changes} @out"], "out"),
+    (["rides stream_earnings {changes} @out @state --every once"], "out/earnings"),
+    (["clicks deduplicate {clicks} @out @bad @state --every once"], "out"),
+    (["clicks sessions {clicks} @out @state --every once"], "out"),
+    (["clicks hourly_conversion {clicks} @out @state --every once"], "out"),
+    (
+        ["clicks watch_visits {clicks} @out @state --every once", "clicks finish_visits @out"],
+        "out/abandoned",
+    ),
+    (["retail kpi_feed {invoices} @out @state --every once --start earliest --by-country"], "out"),
+    (["retail country_totals {invoices} @out @state --every once"], "out/totals"),
+    (["retail report {invoices} 2024-04-01T12:00 @out --minutes 30"], "out/by_country"),
+    (["retail create_archive {archive} @out", "retail merge_archive {invoices} @out"], "out"),
+]
+
+
+@pytest.mark.parametrize(
+    ("lines", "output"), SHORT_CHAINS, ids=[lines[-1].split()[1] for lines, _ in SHORT_CHAINS]
+)
+def test_command_reaches_its_job(spark, data, run, tmp_path, lines, output):
+    tables = data["sf0.001"]
+    for extract in ("atm_extract", "booking_extract"):
+        text = pq.read_table(table_path(tables, extract))["line_text"].to_pylist()
+        (tmp_path / extract).write_text("\n".join(text), encoding="utf-8")
+    inputs = {
+        "changes": table_path(tables, "booking_updates"),
+        "clicks": table_path(tables, "click_messages"),
+        "invoices": table_path(tables, "invoice_messages"),
+        "archive": table_path(tables, "invoice_archive"),
+    }
+    for line in lines:
+        run(line.format(**inputs))
+    file_format = next((tmp_path / output).rglob("part-*")).suffix.lstrip(".")
+    written = spark.read.load(str(tmp_path / output), file_format, recursiveFileLookup=True)
+    assert not written.isEmpty()
