@@ -1,9 +1,9 @@
 """Joins that match null to null and do not pile a hot key onto one task."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def size_in_memory(rows: DataFrame) -> int:
 
 
 class Lookup:
-    """A table with one row per key, ready to be joined to any number of rows.
+    """A table with one row or a few per key, ready to be joined to any number of rows.
 
     The table is measured once. Within the session's broadcast threshold it is broadcast, and the
     rows never move. Beyond it both sides are shuffled, with the rows' hot keys salted. Measuring
@@ -57,19 +57,26 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
+        return self.prepare(rows, how)(self.table)
+
+    def prepare(self, rows: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
+        """Plan the ``join`` once, for a loop that passes in the table with ever new values."""
         if self.fits_broadcast:
-            return join_null_safe(rows, F.broadcast(self.table), self.on, how)
+            return lambda table: join_null_safe(rows, F.broadcast(table), self.on, how)
         hot_keys = F.broadcast(self._hot_keys(rows))
         ways = F.coalesce("_ways", F.lit(1))
-        # Salting by partition rather than at random sends a retried task's rows the same way.
-        salted = join_null_safe(rows, hot_keys, self.on, "left").withColumn(
-            "_salt", F.pmod(F.spark_partition_id(), ways)
-        )
-        copies = join_null_safe(self.table, hot_keys, self.on, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
-        on = [*self.on, "_salt"]
-        return join_null_safe(salted.drop("_ways"), copies.drop("_ways"), on, how).drop("_salt")
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = join_null_safe(side, hot_keys, self.on, "left")
+            return marked.withColumn("_salt", salt).drop("_ways")
+
+        def join(table: DataFrame) -> DataFrame:
+            # Salting by partition rather than at random sends a retried task's rows the same way.
+            spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
+            copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+            return join_null_safe(spread, copies, [*self.on, "_salt"], how).drop("_salt")
+
+        return join
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """Return the keys with more than one task's share of the rows, and how many shares.

@@ -1,16 +1,13 @@
 """PageRank on a weighted, directed graph."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import Lookup
 from lakeworks.workspace import iteration_store, materialize
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, small_graph: int = 50_000
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Return each ``node`` with its ``rank``, its long-run probability under a random walk.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight`` and is read several times. The
@@ -18,56 +15,36 @@ def pagerank(
     source. With probability ``damping`` the walk follows an edge in proportion to its weight.
     Otherwise, and from a node without edges, it jumps to any node.
 
-    Every rank is within a relative ``tolerance`` of the exact one. A graph of at most
-    ``small_graph`` edges is solved in memory, which spares the cluster dozens of tiny jobs.
+    Every rank is within a relative ``tolerance`` of the exact one. The edges are normalised and
+    their join is planned once; a pass is then a single write that also measures its progress.
     """
-    few_edges = edges.select("source", "target", "weight").take(small_graph + 1)
-    if not few_edges:
-        return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("rank"))
-    # Once no rank moves by more than this over the number of nodes, all are within the tolerance.
-    settled = tolerance * (1 - damping)
-    if len(few_edges) > small_graph:
-        return _iterate_on_cluster(edges, damping, settled)
-    ranks = _iterate_in_memory(few_edges, damping, settled)
-    nodes = edges.agg(F.array_sort(F.collect_set("source")).alias("node"))
-    return nodes.select(F.inline(F.arrays_zip("node", F.lit(ranks).alias("rank"))))
-
-
-def _iterate_on_cluster(edges: DataFrame, damping: float, settled: float) -> DataFrame:
+    edges = edges.withColumnRenamed("source", "node")
     leaving = F.sum(F.when(F.col("target").isNotNull(), F.col("weight")))
-    nodes = materialize(edges.groupBy("source").agg(leaving.alias("leaving")))
-    count = nodes.count()
-    links = edges.where(F.col("target").isNotNull())
+    nodes = materialize(edges.groupBy("node").agg(leaving.alias("leaving")))
+    count, linked = nodes.agg(F.count("*"), F.count("leaving")).first()
+    if not count:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+
+    by_node = Lookup(nodes, ["node"])
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    links = by_node.join(edges.where("target IS NOT NULL"), "inner")
+    follow_links = by_node.prepare(materialize(links.select("node", "target", chance)), "inner")
     store = iteration_store(edges.sparkSession, "pagerank")
-    state = nodes.withColumns({"rank": F.lit(1 / count), "change": F.lit(1.0)})
-    while True:
-        on_links = F.sum(F.when(F.col("leaving").isNotNull(), F.col("rank")).otherwise(0.0))
-        followed, change = state.agg(on_links * damping, F.max("change")).first()
-        if change <= settled / count:
-            return state.select(F.col("source").alias("node"), "rank")
-        inflow = (
-            Lookup(state, ["source"])
-            .join(links, "inner")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("rank") * F.col("weight") / F.col("leaving")).alias("inflow"))
-        )
-        rank = F.coalesce("inflow", F.lit(0.0)) * damping + (1 - followed) / count
-        updates = {"rank": rank, "change": F.abs(rank - F.col("rank"))}
-        stepped = state.join(inflow, "source", "left").withColumns(updates)
-        state = store(stepped.drop("inflow"))
-
 
-def _iterate_in_memory(edges: list, damping: float, settled: float) -> np.ndarray:
-    """Return the ranks in ascending order of the nodes."""
-    place = {node: index for index, node in enumerate(sorted({edge.source for edge in edges}))}
-    links = [edge for edge in edges if edge.target is not None]
-    sources = np.array([place[link.source] for link in links], dtype=int)
-    targets = np.array([place[link.target] for link in links], dtype=int)
-    weights = np.array([link.weight for link in links], dtype=float)
-    chances = damping * weights / np.bincount(sources, weights, len(place))[sources]
-    rank = np.full(len(place), 1 / len(place))
+    state, followed = nodes.withColumn("rank", F.lit(1 / count)), damping * linked / count
     while True:
-        inflow = np.bincount(targets, rank[sources] * chances, len(place))
-        previous, rank = rank, inflow + (1 - inflow.sum()) / len(place)
-        if np.abs(rank - previous).max() <= settled / len(place):
-            return rank
+        flows = follow_links(state).selectExpr("target AS node", "rank * chance AS inflow")
+        rank = F.zeroifnull(F.sum("inflow")) + (1 - followed) / count
+        stepped = state.unionByName(flows, allowMissingColumns=True).groupBy("node")
+        stepped = stepped.agg(
+            F.max("leaving").alias("leaving"),
+            rank.alias("rank"),
+            F.abs(rank - F.max("rank")).alias("change"),
+        )
+        progress = Observation()
+        on_links = F.expr("sum(if(leaving IS NULL, 0, rank)) AS on_links")
+        stepped = stepped.observe(progress, on_links, F.max("change").alias("change"))
+        state, followed = store(stepped.drop("change")), damping * progress.get["on_links"]
+        # Once no rank moves by more than this, all are within the tolerance.
+        if progress.get["change"] <= tolerance * (1 - damping) / count:
+            return state.select("node", "rank")

@@ -9,6 +9,7 @@ import pytest
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.neighbours import neighbours_within
 from lakeworks.operators.pagerank import pagerank
+from lakeworks.session import setting
 from tests.support.brute_force import exact_pagerank
 from tests.support.builders import assert_rows, listed, table
 
@@ -22,12 +23,13 @@ def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark, many_tasks
     assert_rows(connected_components(table(spark, "a bigint, b bigint", edges * 2)), expected)
 
 
-@pytest.mark.parametrize("small_graph", [100, 0], ids=["in memory", "on the cluster"])
-def test_pagerank_with_a_loop_and_a_dead_end(spark, small_graph):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_pagerank_with_a_loop_and_a_dead_end(spark, broadcast_limit):
     edges = [("a", "😀", 3), ("a", "a", 1), ("a", None, 9), ("😀", "\uffee", 2), ("😀", "a", 2)]
     edges += [("\uffee", None, 1), ("unreached", "a", 1)]
     graph = table(spark, "source string, target string, weight bigint", edges)
-    ranks = dict(listed(pagerank(graph, tolerance=1e-4, small_graph=small_graph)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        ranks = dict(listed(pagerank(graph, tolerance=1e-4)))
     assert ranks == pytest.approx(exact_pagerank(edges, 0.85), rel=1e-4)
 
 
