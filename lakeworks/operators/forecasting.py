@@ -5,7 +5,7 @@ and the surge at the start of a month are fitted to the total of all series, and
 forecast as its share of that common curve.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from lakeworks.workspace import materialize
 
-_MEMORY_DAYS = 728
 _HALF_LIFE_DAYS = 240
+# When no series at all has rows for longer than this, records are missing rather than trade.
+_LONGEST_LULL_DAYS = 28
 _MIN_DAYS_FOR_TREND = 56
 _MONTH_OPENING_DAYS = 3
 # Days further from the curve than this many typical errors, such as a holiday peak, count less.
 _OUTLIER_ERRORS = 2.0
-# A day that is this many times a series' usual one is taken for a wrong amount when learning.
+# A day that is this many times a series' usual one is as likely a wrong amount as a true one.
 _SPIKE_FACTOR = 10
 _FITTING_PASSES = 12
 
@@ -27,23 +28,23 @@ _FITTING_PASSES = 12
 def forecast_daily(rows: DataFrame, first_date: date, days: int) -> DataFrame:
     """Forecast the daily sums of ``value`` per ``series``, from rows that also have a ``date``.
 
-    The model learns from the two years of data that precede ``first_date``, the recent days
-    weighing most. Each series seen before that date gets ``days`` rows of ``series``, ``date``,
-    ``forecast`` and, for comparison, the ``actual`` sum, which is 0 on a date without rows.
+    The model learns from all days before ``first_date``, the recent ones weighing most. Each series
+    seen before that date gets ``days`` rows of ``series``, ``date``, ``forecast`` and, for
+    comparison, the ``actual`` sum, which is 0 on a date without rows.
     """
     sums = rows.groupBy("series", F.datediff("date", F.lit(first_date)).alias("day"))
     daily = sums.agg(F.sum("value").alias("actual")).where("actual IS NOT NULL")
-    daily = materialize(daily.withColumn("value", _without_spikes(F.col("actual").cast("double"))))
+    daily = materialize(daily.withColumn("value", _credible(F.col("actual").cast("double"))))
     past = daily.where("day < 0")
-    latest_totals = past.groupBy("day").sum("value").orderBy(F.desc("day")).take(_MEMORY_DAYS)
-    totals = dict(latest_totals) or {-1: 0.0}
+    totals = dict(past.groupBy("day").sum("value").collect()) or {-1: 0.0}
 
-    known = np.arange(max(min(totals), max(totals) - _MEMORY_DAYS + 1), max(totals) + 1)
+    last_day = max(totals)
+    known = np.unique(np.add.outer(list(totals), range(_LONGEST_LULL_DAYS + 1)).clip(max=last_day))
     observed = np.array([totals.get(day, 0.0) for day in known])
-    weights = 0.5 ** ((known[-1] - known) / _HALF_LIFE_DAYS)
+    weights = 0.5 ** ((last_day - known) / _HALF_LIFE_DAYS)
     curve = _common_curve(first_date, known, observed, weights, np.arange(days))
 
-    weight = F.coalesce(F.get(F.lit(weights), F.col("day") - int(known[0])), F.lit(0.0))
+    weight = F.pow(0.5, (last_day - F.col("day")) / _HALF_LIFE_DAYS)
     levels = past.groupBy("series").agg(F.sum(weight * F.col("value")).alias("level"))
     return (
         levels.select("series", "level", F.posexplode(F.lit(curve)).alias("day", "curve"))
@@ -57,11 +58,13 @@ def forecast_daily(rows: DataFrame, first_date: date, days: int) -> DataFrame:
     )
 
 
-def _without_spikes(value: Column) -> Column:
-    """Limit a day's value to a multiple of its series' median day in the past."""
+def _credible(value: Column) -> Column:
+    """Weigh a day's value against its series' median day; the further out, the less it counts."""
     past_size = F.when(F.col("day") < 0, F.abs(value))
-    limit = _SPIKE_FACTOR * F.percentile_approx(past_size, 0.5).over(Window.partitionBy("series"))
-    return F.greatest(F.least(value, limit), -limit)
+    usual = F.percentile_approx(past_size, 0.5).over(Window.partitionBy("series"))
+    excess = F.zeroifnull(F.try_divide(value, _SPIKE_FACTOR * usual))
+    weight = 1 / (1 + F.pow(excess, 4))
+    return weight * value + (1 - weight) * usual
 
 
 def _common_curve(
@@ -76,11 +79,9 @@ def _common_curve(
     if mean <= 0:
         return np.ones(len(ahead))
     days = np.concatenate([known, ahead])
-    dates = [origin + timedelta(days=int(day)) for day in days]
-    calendars = [
-        np.array([day.weekday() for day in dates]),
-        np.array([int(day.day <= _MONTH_OPENING_DAYS) for day in dates]),
-    ]
+    dates = np.datetime64(origin) + days
+    days_into_month = (dates - dates.astype("datetime64[M]")).astype(int)
+    calendars = [days % 7, (days_into_month < _MONTH_OPENING_DAYS).astype(int)]
     past = slice(len(known))
     relative = np.maximum(observed / mean, 0)
     factors = np.ones((len(calendars), len(days)))

@@ -14,8 +14,6 @@ from lakeworks.operators.joins import Lookup
 from lakeworks.plans.rides.bookings import distance_km, has_route
 from lakeworks.workspace import materialize
 
-# A longer distance comes from a wrong coordinate, such as a drop at (0, 0).
-_LONGEST_RIDE_KM = 300
 _BANDS_PER_DOUBLING = 3
 # An hour's surcharge is pulled towards none as if this many ordinary rides had joined it.
 _ORDINARY_RIDES = 3
@@ -40,22 +38,22 @@ _SIGNALS = {
 def quote_fares(bookings: DataFrame, first_date: date) -> DataFrame:
     """Learn tariffs from the rides before ``first_date`` and quote a fare for each later one.
 
-    A tariff is a currency's base fare plus its price per kilometre, times a surcharge for the hour.
-    A ride of impossible length is quoted as a typical one, and an unseen currency at the median of
-    the known tariffs.
+    A tariff is a currency's base fare plus its price per kilometre, times a factor for the band of
+    distance and a surcharge for the hour. The factor learns where the line does not hold, as for a
+    drop recorded at (0, 0). An unseen currency is quoted at the median of the known tariffs.
     """
     rides = bookings.where(
         has_route() & F.expr("trip_fare > 0 AND currency_code IS NOT NULL")
     ).withColumns({"km": distance_km(), "hour": F.hour("pickup_timestamp")})
+    rides = rides.withColumn("band", F.floor(F.log2(F.col("km") + 1) * _BANDS_PER_DOUBLING))
     is_past = F.col("pickup_timestamp") < first_date
-    is_possible = F.col("km") <= _LONGEST_RIDE_KM
-    tariffs = materialize(_tariffs(rides.where(is_past & is_possible)))
-    terms = ["base_fare", "per_km", "typical_km"]
+    tariffs = materialize(_tariffs(rides.where(is_past)))
+    terms = ["base_fare", "per_km"]
     fallback = tariffs.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in terms))
 
-    km = F.when(is_possible, F.col("km")).otherwise(F.col("typical_km"))
+    factor = F.coalesce(F.try_element_at("factors", "band"), F.lit(1.0))
     surcharge = F.coalesce(F.try_element_at("surcharges", "hour"), F.lit(1.0))
-    quote = F.greatest((F.col("base_fare") + F.col("per_km") * km) * surcharge, F.lit(0.0))
+    quote = (F.col("base_fare") + F.col("per_km") * F.col("km")) * factor * surcharge
     return (
         Lookup(tariffs, ["currency_code"])
         .join(rides.where(~is_past))
@@ -67,14 +65,13 @@ def quote_fares(bookings: DataFrame, first_date: date) -> DataFrame:
 
 def _tariffs(rides: DataFrame) -> DataFrame:
     """Fit each currency's line to the median fares of its hours and distance bands."""
-    band = F.floor(F.log2(F.col("km") + 1) * _BANDS_PER_DOUBLING)
-    cells = rides.groupBy("currency_code", "hour", band).agg(
+    cells = rides.groupBy("currency_code", "hour", "band").agg(
         F.count("*").alias("rides"),
         F.avg("km").alias("km"),
         F.percentile_approx("trip_fare", 0.5, _QUANTILE_ACCURACY).cast("double").alias("fare"),
     )
-    # Fares scatter in proportion to their size, so this weight fits relative errors.
-    weight = F.col("rides") / F.pow("fare", 2)
+    # Errors are relative. Dividing by both keeps a wrong fare or distance from tilting the line.
+    weight = F.col("rides") / (F.col("fare") * F.pow(F.col("km") + 1, 2))
     currency = Window.partitionBy("currency_code")
 
     def mean(value: Column) -> Column:
@@ -83,18 +80,22 @@ def _tariffs(rides: DataFrame) -> DataFrame:
     km, fare = F.col("km"), F.col("fare")
     spread = F.greatest(mean(km * km) - mean(km) * mean(km), F.lit(0.01))
     per_km = F.greatest((mean(km * fare) - mean(km) * mean(fare)) / spread, F.lit(0.0))
-    lines = cells.withColumns({"per_km": per_km, "base_fare": mean(fare) - per_km * mean(km)})
-
-    excess = F.expr("least(greatest(ln(try_divide(fare, base_fare + per_km * km)), -1), 1)")
-    surcharge = F.exp(F.sum(F.col("rides") * excess) / (F.sum("rides") + _ORDINARY_RIDES))
-    line = ["currency_code", "base_fare", "per_km"]
+    base_fare = F.greatest(mean(fare) - per_km * mean(km), F.lit(0.0))
+    lines = cells.withColumns({"per_km": per_km, "base_fare": base_fare})
+
+    ratio = F.expr("try_divide(fare, base_fare + per_km * km)")
+    band, hour = (Window.partitionBy("currency_code", name) for name in ("band", "hour"))
+    factor = F.percentile(ratio, 0.5, F.col("rides")).over(band)
+    excess = F.least(F.greatest(F.ln(ratio / F.col("factor")), F.lit(-1)), F.lit(1))
+    rides_in_hour = F.sum("rides").over(hour) + _ORDINARY_RIDES
+    surcharge = F.exp(F.sum(F.col("rides") * excess).over(hour) / rides_in_hour)
     return (
-        lines.groupBy(*line, "hour")
-        .agg(surcharge.alias("surcharge"), F.max(F.struct("rides", "km")).alias("busiest"))
-        .groupBy(*line)
+        lines.withColumn("factor", factor)
+        .withColumn("surcharge", surcharge)
+        .groupBy("currency_code", "base_fare", "per_km")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", "surcharge"))).alias("surcharges"),
-            F.max("busiest")["km"].alias("typical_km"),
+            F.map_from_entries(F.collect_set(F.struct("band", "factor"))).alias("factors"),
+            F.map_from_entries(F.collect_set(F.struct("hour", "surcharge"))).alias("surcharges"),
         )
     )
 

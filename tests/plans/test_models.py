@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from lakeworks.operators.forecasting import forecast_daily
 from lakeworks.plans.atm import queries as atm
 from lakeworks.plans.atm import sql as atm_sql
+from lakeworks.plans.atm.models import inactivity_risk
+from lakeworks.plans.atm.transactions import TRANSACTION_SCHEMA, is_inactive, transaction_time
 from lakeworks.plans.clicks import queries as clicks
 from lakeworks.plans.clicks import sql as clicks_sql
+from lakeworks.plans.clicks.messages import message_actions
+from lakeworks.plans.clicks.models import booking_intent
 from lakeworks.plans.retail import queries as retail
 from lakeworks.plans.retail import sql as retail_sql
 from lakeworks.plans.rides import models as ride_models
@@ -21,8 +25,9 @@ from lakeworks.plans.rides import queries as rides
 from lakeworks.plans.rides import sql as rides_sql
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.sources.parquet import read_table
+from lakeworks.streaming.topics import MESSAGE_SCHEMA
 from tests.support.brute_force import exact_pagerank
-from tests.support.builders import listed, table
+from tests.support.builders import at, listed, table
 from tests.support.comparison import assert_matches_sql, connect
 
 
@@ -85,6 +90,63 @@ def test_a_forecast_follows_trend_and_weekday_but_neither_a_spike_nor_the_future
     assert forecast == pytest.approx([usual[day] for day in range(7)], rel=0.06)
 
 
+def test_days_of_years_ago_still_count_but_a_wild_date_changes_nothing(spark):
+    start = date(2024, 1, 1)
+    spans = {"old": range(-1_540, -770), "new": range(-770, 0), "wild": [-700_000]}
+    records = [(name, start + timedelta(days=day), 100) for name in spans for day in spans[name]]
+    rows = table(spark, "series string, date date, value bigint", records)
+    old = 100 / (1 + 2 ** (770 / 240))
+    forecast = dict(listed(forecast_daily(rows, start, 1), "series", "forecast"))
+    assert forecast == pytest.approx({"old": old, "new": 100 - old, "wild": 0})
+
+
+def test_the_risk_does_not_depend_on_the_outcomes_it_is_judged_by(spark, data):
+    rows = read_table(spark, data["sf0.01"], "atm_transactions", TRANSACTION_SCHEMA)
+    is_later = transaction_time() >= date(2023, 10, 1)
+    outcomes = {
+        "atm_status": F.when(is_inactive(), "Active").when(~is_inactive(), "Inactive"),
+        "message_code": F.lit("999"),
+        "message_text": F.lit("changed"),
+    }
+    altered = rows.withColumns(
+        {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    )
+    before, after = (
+        sorted(risk for (risk,) in listed(inactivity_risk(each, date(2023, 10, 1)), "risk"))
+        for each in (rows, altered)
+    )
+    assert len(set(before)) > 1 and before == pytest.approx(after)
+
+
+def test_the_intent_does_not_depend_on_anything_after_the_cut_off(spark, data):
+    cut_off = date(2024, 3, 25)
+    actions = message_actions(read_table(spark, data["sf0.01"], "click_messages", MESSAGE_SCHEMA))
+    bookings = read_table(spark, data["sf0.01"], "bookings", BOOKING_SCHEMA)
+    flipped = actions.withColumn("is_press", F.col("is_press") != (F.col("time") >= cut_off))
+    before, after = (
+        dict(listed(booking_intent(*tables, cut_off), "customer_id", "intent"))
+        for tables in [
+            (actions, bookings),
+            (flipped, bookings.where(F.col("pickup_timestamp") < cut_off)),
+        ]
+    )
+    assert len(set(before.values())) > 1 and before == pytest.approx(after, rel=1e-4)
+
+
+def test_a_long_ride_is_quoted_by_its_length_but_a_wrong_coordinate_is_not(spark):
+    def booking(km, fare, day):
+        route = dict(pickup_lat=0, pickup_lon=0, drop_lat=0, drop_lon=km / 111.2)
+        priced = dict(trip_fare=Decimal(fare), currency_code="EUR", pickup_timestamp=at(day))
+        return dict(booking_id=str(km), **route, **priced)
+
+    fares = {5: 13, 10: 23, 40: 83, 400: 803, 6_000: 23}
+    past = [booking(km, fares[km], "2024-01-05") for km in [*[5, 10, 40, 400] * 20, 6_000]]
+    later = [booking(km, 1, "2024-02-05") for km in fares]
+    quotes = ride_models.quote_fares(table(spark, BOOKING_SCHEMA, past + later), date(2024, 2, 1))
+    expected = pytest.approx({str(km): fare for km, fare in fares.items()}, rel=0.01)
+    assert dict(listed(quotes, "booking_id", "predicted_fare")) == expected
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
 def test_risk_ranks_inactive_readings_above_active_ones(spark, data, tables):
     result = atm.atm_inactive_risk_model(spark, data[tables]).toPandas()
