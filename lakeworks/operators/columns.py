@@ -1,5 +1,7 @@
 """Adding costly columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse the same text several times. It does not look through a generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return ``use(value)`` as one expression, in which ``value`` is evaluated only once."""
+    return F.transform(F.array(value), use)[0]

@@ -1,6 +1,8 @@
 """Parsing JSON payloads once per row, strictly, and without ever failing the job."""
 
-from collections.abc import Sequence
+import re
+import secrets
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.parsing import parse_as
-from lakeworks.operators.columns import compute_once
+from lakeworks.operators.columns import bind, compute_once
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    # Here the comma is no thousands separator. By default, "12,50" would be read as 1250.
-    "locale": "de-CH",
     "columnNameOfCorruptRecord": "_damage",
 }
+# A key that no payload can know.
+_SEAL = f"k{secrets.token_hex(8)}"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def parse_objects(
@@ -25,23 +28,15 @@ def parse_objects(
 ) -> DataFrame:
     """Return the ``keep`` columns and ``payload``, the JSON object in ``text`` read as ``shape``.
 
-    ``shape`` is made of text and numbers. ``payload`` is null unless the whole text is one valid
-    JSON object. A field that does not fit its type is null and spoils no other. Such a field, like
-    a quoted integer, costs its row a second parse, so declare fields as text where that is common.
+    ``shape`` is a map of text, or a struct of text, numbers and lists of such structs. ``payload``
+    is null unless the whole text is one valid JSON object. Numbers may be quoted. A field that does
+    not fit its type is null and spoils no other.
     """
-    # Spark stops reading after the first value. The field that follows it in this envelope is only
-    # reached if nothing trails the object.
-    enveloped = F.concat(F.lit('{"payload":'), text, F.lit(',"_end":""}'))
-    envelope = T.StructType().add("payload", shape).add("_end", T.StringType())
-    with_damage = T.StructType([*envelope, T.StructField("_damage", T.StringType())])
-    parsed = compute_once(rows, "_parsed", F.from_json(enveloped, with_damage, _STRICT_JSON))
-
-    payload = F.when(F.expr("_damage IS NULL AND _end IS NOT NULL"), F.col("payload"))
-    if not _accepts_any_value(shape):
-        # from_json reports a mistyped field and broken JSON alike; the variant parser does not.
-        retried = F.try_parse_json("_damage").try_cast(_as_text(envelope))
-        payload = payload.when(retried["_end"].isNotNull(), _from_text(retried["payload"], shape))
-    return parsed.select(*keep, "_parsed.*").select(*keep, payload.alias("payload"))
+    for name in _decimal_fields(shape):
+        # Spark turns a bare number into text by way of a double, which would lose digits.
+        text = F.regexp_replace(text, rf'("{re.escape(name)}"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    payload = bind(_read_object(text, _as_text(shape)), lambda value: _from_text(value, shape))
+    return compute_once(rows, "payload", payload).select(*keep, "payload")
 
 
 def may_hold(text: Column, *words: str) -> Column:
@@ -53,10 +48,49 @@ def may_hold(text: Column, *words: str) -> Column:
     return reduce(or_, [text.contains(part) for part in (*words, "\\")])
 
 
-def _accepts_any_value(shape: T.StructType | T.MapType) -> bool:
-    if isinstance(shape, T.MapType):
-        return shape.valueType == T.StringType()
-    return all(field.dataType == T.StringType() for field in shape)
+def _read_whole(text: Column, shape: T.DataType) -> Column:
+    """Read text that is one JSON value of just this shape; anything else gives null.
+
+    Spark stops reading after the first value, so the text is put before a seal in an envelope.
+    Whatever trails the value breaks the envelope, adds an entry to it or cuts the seal off.
+    """
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    entries = T.MapType(T.StringType(), shape)
+    envelope = T.StructType().add(_SEAL, entries).add("_damage", T.StringType())
+
+    def content(parsed: Column) -> Column:
+        is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["", _SEAL])
+        return F.when(parsed["_damage"].isNull() & is_sealed, F.map_values(parsed[_SEAL])[0])
+
+    return bind(F.from_json(enveloped, envelope, _STRICT_JSON), content)
+
+
+def _read_object(text: Column, shape: T.StructType | T.MapType) -> Column:
+    """Read an object whose leaves are text. Only one with a misshapen list is parsed again."""
+    fields = shape.fields if isinstance(shape, T.StructType) else []
+    lists = {f.name: f.dataType.elementType for f in fields if isinstance(f.dataType, T.ArrayType)}
+    if not lists:
+        return _read_whole(text, shape)
+
+    def read_list(name: str) -> Column:
+        elements = _read_whole(text, T.StructType().add(name, T.ArrayType(T.StringType())))[name]
+        return F.transform(elements, lambda element: _read_object(element, lists[name]))
+
+    def with_lists(flat: Column) -> Column:
+        return reduce(lambda value, name: value.withField(name, read_list(name)), lists, flat)
+
+    all_text = T.StructType([T.StructField(field.name, T.StringType()) for field in fields])
+    return F.coalesce(_read_whole(text, shape), bind(_read_whole(text, all_text), with_lists))
+
+
+def _decimal_fields(shape: T.DataType) -> Iterator[str]:
+    if isinstance(shape, T.ArrayType):
+        yield from _decimal_fields(shape.elementType)
+    elif isinstance(shape, T.StructType):
+        for field in shape:
+            if isinstance(field.dataType, T.DecimalType):
+                yield field.name
+            yield from _decimal_fields(field.dataType)
 
 
 def _as_text(shape: T.DataType) -> T.DataType:
@@ -65,7 +99,7 @@ def _as_text(shape: T.DataType) -> T.DataType:
         return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in shape])
     if isinstance(shape, T.ArrayType):
         return T.ArrayType(_as_text(shape.elementType))
-    return T.StringType()
+    return T.StringType() if isinstance(shape, T.NumericType) else shape
 
 
 def _from_text(value: Column, shape: T.DataType) -> Column:
@@ -77,4 +111,4 @@ def _from_text(value: Column, shape: T.DataType) -> Column:
         return value
     if isinstance(shape, T.ArrayType):
         return F.transform(value, lambda element: _from_text(element, shape.elementType))
-    return parse_as(value, shape)
+    return parse_as(value, shape) if isinstance(shape, T.NumericType) else value
