@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.joins import Lookup
 from lakeworks.operators.numbering import number_rows
 from lakeworks.session import shuffle_partitions
-from lakeworks.workspace import materialize
+from lakeworks.workspace import iteration_store, materialize
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -21,44 +21,51 @@ def frequent_itemsets(lines: DataFrame, min_baskets: int, min_share: float) -> D
     """Return every set of ``items`` that at least so many, and such a share, of the baskets hold.
 
     ``baskets`` counts them and ``support`` is their share. Sets grow by one item per pass, and a
-    basket extends only the sets that proved frequent (Agrawal and Srikant, 1994). Rare items are
-    removed before a basket is assembled, so even an enormous one is no longer than the list of
-    frequent items. MLlib's FP-growth is no option: one long basket overflows its stack.
+    basket extends a set only by items that proved frequent beside the set's prefix (Agrawal and
+    Srikant, 1994). Rare items are removed before a basket is assembled, and every pass deals its
+    sets out anew, so an enormous basket is spread over the cluster. MLlib's FP-growth is no option:
+    one long basket overflows its stack.
     """
     lines = _distinct_lines(lines)
     total = lines.select("basket").distinct().count()
     is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
     counts = lines.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(counts.where(is_frequent))
-    baskets = materialize(
+    extensible = (
         Lookup(singles.select("item"), ["item"])
         .join(lines, "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where("size(rest) > 1")
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
+        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("copies"))
     )
     found = [singles.select(F.array("item").alias("items"), "baskets")]
-    growing = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
+    store = iteration_store(lines.sparkSession, "itemsets")
     while True:
-        growing = _extend(growing)
-        counts = growing.groupBy("items").agg(F.sum("copies").alias("baskets"))
-        frequent = materialize(counts.where(is_frequent))
+        level = store(_extend(extensible))
+        counts = level.withColumn("item", F.explode("rest")).groupBy("items", "item")
+        frequent = materialize(counts.agg(F.sum("copies").alias("baskets")).where(is_frequent))
         if frequent.isEmpty():
             support = F.try_divide("baskets", F.lit(total))
             return reduce(DataFrame.union, found).withColumn("support", support)
-        found.append(frequent)
-        growing = Lookup(frequent.select("items"), ["items"]).join(growing, "semi")
+        found.append(frequent.select(F.array_append("items", F.col("item")), "baskets"))
+        followers = frequent.groupBy("items").agg(F.collect_list("item").alias("followers"))
+        extensible = Lookup(followers, ["items"]).join(level, "inner")
+        extensible = extensible.withColumn("rest", F.array_intersect("rest", "followers"))
 
 
 def _extend(sets: DataFrame) -> DataFrame:
-    """Extend ``items`` by each item of its basket's ``rest``; what follows that is the new rest."""
-    return sets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
+    """Extend ``items`` by each item of its basket's ``rest``; what follows that is the new rest.
+
+    The number of tasks is fixed because the sets are small to store and costly to count.
+    """
+    extended = sets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
         "concat(items, array(item)) AS items",
         "slice(rest, place + 2, size(rest)) AS rest",
         "copies",
     )
+    merged = extended.where("size(rest) > 0").groupBy("items", "rest")
+    merged = merged.agg(F.sum("copies").alias("copies"))
+    return merged.repartition(shuffle_partitions(sets.sparkSession))
 
 
 def item_pairs(lines: DataFrame, min_baskets: int, items_per_block: int = 256) -> DataFrame:

@@ -46,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def as_table(rows: DataFrame, label: str = "table") -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later passes read only their columns."""
+    return write_parquet(rows, new_folder(rows.sparkSession, label))
+
+
 def iteration_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
     """Return a function that stands in for ``materialize`` on the state of a loop.
 

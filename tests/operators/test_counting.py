@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.operators.baskets import frequent_itemsets, item_pairs
 from lakeworks.operators.profiling import column_profile, infer_types
 from lakeworks.operators.sketches import heavy_hitters
+from lakeworks.workspace import as_table
 from tests.support.builders import assert_rows, listed, table
 
 
@@ -48,6 +51,24 @@ def test_frequent_itemsets_survive_a_basket_that_holds_every_frequent_item(spark
     assert sorted(itemset for itemset, _, _ in found) == [[item] for item in items]
 
 
+def test_the_work_on_one_huge_basket_is_spread_over_the_tasks(spark):
+    items, favourites, candidates = range(2_000), (3, 500, 1_000, 1_999), []
+
+    def watched_store(level):
+        level = as_table(level)
+        per_task = level.groupBy(F.spark_partition_id()).agg(F.sum(F.size("rest")))
+        candidates.append([count for _, count in listed(per_task)])
+        return level
+
+    lines = as_lines(spark, [items, favourites, *([item] for item in items)])
+    with patch("lakeworks.operators.baskets.iteration_store", return_value=watched_store):
+        found = frequent_itemsets(lines, min_baskets=2, min_share=0).where("size(items) > 1")
+    expected = [list(itemset) for size in (2, 3, 4) for itemset in combinations(favourites, size)]
+    assert sorted(itemset for itemset, _, _ in listed(found)) == sorted(expected)
+    pairs, *later = candidates
+    assert max(pairs) < 0.4 * sum(pairs) and sum(map(sum, later)) < 10
+
+
 def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 WHEN id % 300 = 2 THEN -3 END"
     rows = spark.range(0, 300_000, 1, 9).selectExpr(f"string(coalesce({value}, id)) AS value")
