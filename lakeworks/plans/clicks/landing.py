@@ -10,6 +10,8 @@ from lakeworks.plans.clicks.messages import CLICK_SCHEMA, flatten
 from lakeworks.sources.text_files import export_csv, read_exported_csv, read_json_lines
 from lakeworks.streaming.sinks import to_json_lines
 
+LANDED_SCHEMA = "key string, value string"
+
 log = logging.getLogger(__name__)
 
 
@@ -29,7 +31,7 @@ def start_landing(
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed messages as ``key`` and ``value``."""
-    return read_json_lines(spark, folder, "key string, value string")
+    return read_json_lines(spark, folder, LANDED_SCHEMA)
 
 
 def flatten_landed(
@@ -37,7 +39,6 @@ def flatten_landed(
 ) -> DataFrame:
     """Flatten the landed messages into a folder of headerless CSV, log how many, and return it."""
     clicks = flatten(read_landed(spark, landed).withColumnRenamed("value", "msg_value"))
-    export_csv(clicks, output, single_file)
-    stored = read_exported_csv(spark, output, CLICK_SCHEMA)
-    log.info("Flattened %d click records into %s", stored.count(), output)
-    return stored
+    written = export_csv(clicks, output, single_file)
+    log.info("Flattened %d click records into %s", written, output)
+    return read_exported_csv(spark, output, CLICK_SCHEMA)

@@ -1,14 +1,17 @@
 """Headerless CSV, JSON lines and raw text lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeworks.functions.parsing import parse_as
 from lakeworks.operators.numbering import number_rows
 from lakeworks.session import use_utc
 from lakeworks.workspace import unique_name
 
 LINE_SCHEMA = "line_id bigint, line_text string"
+# Exported fields may hold line breaks, so readers cannot split a file. This is one task's share.
+ROWS_PER_FILE = 500_000
 
 # A quote inside a quoted field is doubled, a backslash is ordinary text and nothing is trimmed.
 _CSV_DIALECT = {
@@ -24,15 +27,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read delivered CSV by position.
 
     Blank lines give no row. Empty, missing and untypable fields are null; surplus ones are ignored.
-    Each line is a record, so large files are split among tasks and a line that was cut off inside
-    quotes spoils no other.
+    Values are typed by ``parse_as``, since Spark would take ``12d`` or ``NaN`` for numbers. Each
+    line is a record, so large files are split among tasks and a line that was cut off inside quotes
+    spoils no other.
     """
     use_utc(spark)
-    return spark.read.schema(schema).options(**_CSV_DIALECT).csv(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    all_text = StructType([StructField(name, StringType()) for name in declared.names])
+    fields = spark.read.schema(all_text).options(**_CSV_DIALECT).csv(path)
+    typed = [column for column in declared if column.dataType != StringType()]
+    return fields.withColumns({c.name: parse_as(fields[c.name], c.dataType) for c in typed})
 
 
 def parse_csv(line: Column | str, schema: str) -> Column:
-    """Read a column of lines into a struct, just as ``read_csv`` reads a file of them."""
+    """Read a column of lines whose fields are known to be sound into a struct."""
     return F.from_csv(line, schema, _CSV_DIALECT)
 
 
@@ -45,16 +53,23 @@ def read_csv_as_text(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def export_csv(
-    rows: DataFrame, path: str, single_file: bool = False, quote_all: bool = False
-) -> None:
+    rows: DataFrame,
+    path: str,
+    single_file: bool = False,
+    quote_all: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> int:
     """Overwrite a folder with headerless CSV that ``read_exported_csv`` restores exactly.
 
     ``single_file`` is for small results whose consumer cannot read a folder of parts. ``quote_all``
     protects a leading text column: readers drop a byte order mark that opens a file, unless it
-    stands in quotes. It also writes null like empty text.
+    stands in quotes. It also writes null like empty text. Returns the number of rows written.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.options(**_EXPORT_DIALECT)
+    rows, written = rows.repartition(1) if single_file else rows, Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_EXPORT_DIALECT)
+    writer = writer.option("maxRecordsPerFile", 0 if single_file else rows_per_file)
     writer.csv(path, "overwrite", quoteAll=quote_all, timestampFormat=_EXPORT_TIME_FORMAT)
+    return written.get["rows"]
 
 
 def read_exported_csv(

@@ -65,6 +65,19 @@ def test_ingest_copies_in_parallel_and_replaces_its_earlier_copy(database, tmp_p
     assert_rows(copy, [(note or None, *others) for note, *others in RECORDS])
 
 
+def test_a_wild_date_leaves_the_ranges_balanced(spark, database):
+    times = "timestamp_seconds(CASE id WHEN 0 THEN 2.5e11 WHEN 1 THEN 0 ELSE 1.7e9 + id * id END)"
+    database.replace("wild", spark.range(800).selectExpr(f"{times} AS seen"))
+    sizes = database.read("wild", "seen").rdd.glom().map(len).collect()
+    assert sum(sizes) == 800 and sizes == pytest.approx([100] * 8, abs=25)
+
+
+def test_the_copy_from_one_connection_is_read_by_several_tasks(spark, database, tmp_path):
+    single = JdbcDatabase(spark, database.url, connections=1)
+    copy = ingest_table(single, "things", "serial", SCHEMA, str(tmp_path), rows_per_file=5)
+    assert copy.count() == len(RECORDS) and copy.rdd.getNumPartitions() >= 3
+
+
 def test_ingest_keeps_a_byte_order_mark_at_the_start_of_a_file(spark, database, tmp_path):
     schema, records = "note string, n int", [("\ufeffmark", 1)]
     database.replace("marked", table(spark, schema, records))
