@@ -1,7 +1,7 @@
 """Inserting and updating rows of a partitioned table. Every operation is safe to repeat."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,7 @@ class Upsert:
         table: The target.
         dates: The dates that changed rows leave or enter; None stands for rows without a time.
         partitions: The target's partitions that hold these dates.
-        rows: The new content of those partitions.
+        rows: The new content of those partitions, as staged.
     """
 
     table: PartitionedTable
@@ -80,16 +80,21 @@ class Upsert:
 
     def apply(self) -> None:
         """Rewrite the partitions concerned."""
-        self.table.replace(self.partitions, self.rows)
+        self.table.publish(self.partitions)
 
 
 def plan_upsert(
-    table: PartitionedTable, changes: DataFrame, key: Sequence[str], version: str
+    table: PartitionedTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    version: str,
+    locate: Callable[[DataFrame], set[str]] | None = None,
 ) -> Upsert:
     """Work out how to leave, for each key in ``changes``, only its row of greatest ``version``.
 
     Stored rows compete too, so a repeated or outdated change alters nothing. Rows of other keys
-    stay as they are, repeats included.
+    stay as they are, repeats included. ``locate`` names the partitions that can hold the keys of
+    some rows; without it, the whole table is searched.
     """
     table.recover()
     changes = materialize(last_per_key(changes.select(*table.columns), key, [version]))
@@ -98,10 +103,11 @@ def plan_upsert(
     def contenders(stored: DataFrame) -> DataFrame:
         return changed_keys.join(stored, "semi").unionByName(changes)
 
-    touched = contenders(table.read()).select(F.to_date(table.time)).distinct()
+    searched = table.read(locate(changes) if locate else None)
+    touched = contenders(searched).select(F.to_date(table.time)).distinct()
     dates = {row[0] for row in touched.collect()}
     partitions = table.partitions_on(dates)
     stored = table.read(partitions)
     winners = last_per_key(contenders(stored), key, [version])
-    rows = changed_keys.join(stored, "anti").unionByName(table.cluster(winners))
-    return Upsert(table, dates, partitions, rows)
+    rows = table.cluster(changed_keys.join(stored, "anti").unionByName(winners))
+    return Upsert(table, dates, partitions, table.stage(rows))

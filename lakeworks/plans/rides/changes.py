@@ -15,6 +15,7 @@ from lakeworks.operators.sequences import Sequences
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA, CHANGE_SCHEMA, trip_period
 from lakeworks.plans.rides.reports import total_bookings, total_tips
 from lakeworks.session import concurrently
+from lakeworks.sources.key_index import KeyIndex
 from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.streaming.sinks import for_each_batch
 from lakeworks.workspace import materialize
@@ -54,22 +55,24 @@ class DailyTotals:
 class BookingStore:
     """The current bookings and, with ``keep_totals``, their daily totals, below one folder.
 
-    A merge rewrites only the pickup periods that changed rides leave or enter. ``period`` is
-    ``month`` or, where a month of rides is too much to rewrite, ``day``. Every stored booking keeps
-    the id of its last change, so changes may be merged again or out of order.
+    A merge finds the changed rides through an index of their ids, and rewrites only the pickup
+    periods that they leave or enter. ``period`` is ``day`` or, for a small fleet, ``month``. Every
+    stored booking keeps the id of its last change, so changes may be merged again or out of order.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, period: str = "month", keep_totals: bool = False
+        self, spark: SparkSession, folder: str, period: str = "day", keep_totals: bool = False
     ) -> None:
         self._spark = spark
         self._folder = folder
         path, schema = f"{folder}/bookings", f"{BOOKING_SCHEMA}, change_id bigint"
         self._table = PartitionedTable(spark, path, schema, "pickup_timestamp", period)
+        self._index = KeyIndex(self._table, ["booking_id"], f"{folder}/booking_days")
         self.totals = DailyTotals(spark, f"{folder}/daily_totals") if keep_totals else None
 
     def load(self, bookings: DataFrame) -> None:
         """Start over from a full copy of the source."""
+        self._index.add(bookings)
         self._table.overwrite(bookings.withColumn("change_id", F.lit(None).cast("bigint")))
         if self.totals:
             self.totals.recount(self.read())
@@ -86,7 +89,10 @@ class BookingStore:
     def plan(self, changes: DataFrame) -> Upsert:
         """Work out the merge of the changes that have a booking id, without applying it."""
         identified = changes.where("booking_id IS NOT NULL")
-        return plan_upsert(self._table, identified, ["booking_id"], version="change_id")
+        locate = self._index.partitions_of
+        upsert = plan_upsert(self._table, identified, ["booking_id"], "change_id", locate)
+        self._index.add(identified)
+        return upsert
 
     def merge(self, changes: DataFrame) -> None:
         """Make each booking's latest change its only row, and set aside changes without an id."""
@@ -162,7 +168,7 @@ def changed_fields(changes: DataFrame) -> DataFrame:
     )
 
 
-def earnings_table(spark: SparkSession, folder: str, period: str = "month") -> PartitionedTable:
+def earnings_table(spark: SparkSession, folder: str, period: str = "day") -> PartitionedTable:
     """Open the table of earnings that ``start_earnings`` keeps below ``folder``."""
     schema = """driver_id bigint, trip_date date, currency_code string, rides bigint,
         total_fare decimal(22,2), total_tips decimal(22,2)"""
@@ -179,7 +185,7 @@ def daily_earnings(bookings: DataFrame) -> DataFrame:
 
 
 def start_earnings(
-    changes: DataFrame, folder: str, checkpoint: str, every: str, period: str = "month"
+    changes: DataFrame, folder: str, checkpoint: str, every: str, period: str = "day"
 ) -> StreamingQuery:
     """Keep the drivers' daily earnings current from a stream of changes.
 

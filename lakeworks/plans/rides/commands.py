@@ -73,13 +73,13 @@ def publish(
     return tables.daily_activity().orderBy("activity_date", ascending=False)
 
 
-def create_store(spark: SparkSession, bookings: str, store: str, period: Period = "month") -> None:
+def create_store(spark: SparkSession, bookings: str, store: str, period: Period = "day") -> None:
     """Start a store of current bookings and daily totals from an ingested copy of the source."""
     rows = read_ingested(spark, bookings, BOOKING_SCHEMA)
     changes.BookingStore(spark, store, period, keep_totals=True).load(rows)
 
 
-def merge_changes(spark: SparkSession, log: str, store: str, period: Period = "month") -> None:
+def merge_changes(spark: SparkSession, log: str, store: str, period: Period = "day") -> None:
     """Merge a Parquet change log into a store, and refresh the daily totals concerned."""
     rows = read_parquet(spark, log, CHANGE_SCHEMA)
     changes.BookingStore(spark, store, period, keep_totals=True).merge(rows)
@@ -91,7 +91,7 @@ def stream_earnings(
     output: str,
     checkpoint: str,
     every: str = "10 minutes",
-    period: Period = "month",
+    period: Period = "day",
 ) -> None:
     """Keep the drivers' daily earnings current from a folder that change files arrive in."""
     stream = stream_parquet(spark, log, CHANGE_SCHEMA)

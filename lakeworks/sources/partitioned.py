@@ -20,7 +20,7 @@ _LABEL_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 class UnfinishedWrite(RuntimeError):
-    """A table's writer is swapping partitions right now, or was stopped while it did."""
+    """Another writer is swapping a table's partitions right now, or was stopped while it did."""
 
 
 class PartitionedTable:
@@ -66,12 +66,19 @@ class PartitionedTable:
         return {day.isoformat()[: len(self._label_format)] if day else _UNDATED for day in dates}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Return the rows that are stored now, in all partitions or in the named ones."""
-        self._require_whole()
-        rows = self.spark.read.schema(f"{self._schema}, {_PARTITION} string").parquet(self.path)
+        """Return the rows that are stored now, in all partitions or in the named ones.
+
+        Partitions that a writer is swapping, or was stopped in, are taken from its staged rows.
+        """
+        pending = set(self._folder.read_note(_PENDING_PARTITIONS) or ())
+        wanted = self.partitions() | pending
         if partitions is not None:
-            rows = rows.where(F.col(_PARTITION).isin(sorted(partitions)))
-        return rows.drop(_PARTITION)
+            wanted &= set(partitions)
+        paths = [f"{self.path}/{_PARTITION}={label}" for label in sorted(wanted - pending)]
+        rows = self.spark.read.schema(self._schema).parquet(*paths)
+        if swapping := sorted(wanted & pending):
+            return rows.union(self._staged().where(self._label.isin(swapping)))
+        return rows
 
     def read_from(self, first_date: date | None) -> DataFrame:
         """Return the partitions that can hold rows of ``first_date`` or later; none for None."""
@@ -98,10 +105,19 @@ class PartitionedTable:
         leaves either the old content or all that is needed to complete the new. They are written as
         they lie, so ``cluster`` those that are scattered over many partitions.
         """
-        if not partitions:
-            return
-        self._require_whole()
+        if partitions:
+            self.stage(rows)
+            self.publish(partitions)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Do the first half of ``replace``, which changes nothing yet; return the staged rows."""
+        if self._folder.read_note(_PENDING_PARTITIONS):
+            raise UnfinishedWrite(f"Partitions of {self.path} are only partly replaced")
         rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
+        return self._staged()
+
+    def publish(self, partitions: Collection[str]) -> None:
+        """Do the second half of ``replace``: make the staged rows these partitions' content."""
         self._folder.write_note(_PENDING_PARTITIONS, sorted(partitions))
         self.recover()
 
@@ -118,15 +134,14 @@ class PartitionedTable:
         pending = self._folder.read_note(_PENDING_PARTITIONS)
         if not pending:
             return
-        staged = self.spark.read.schema(self._schema).parquet(f"{self.path}/{_STAGED_ROWS}")
+        staged = self._staged()
         self._write(staged, "overwrite", only_present_partitions=True)
         for emptied in set(pending) - self.partitions_of(staged):
             staged.limit(0).write.mode("overwrite").parquet(f"{self.path}/{_PARTITION}={emptied}")
         self._folder.write_note(_PENDING_PARTITIONS, [])
 
-    def _require_whole(self) -> None:
-        if self._folder.read_note(_PENDING_PARTITIONS):
-            raise UnfinishedWrite(f"Partitions of {self.path} are only partly replaced")
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{_STAGED_ROWS}")
 
     def _write(self, rows: DataFrame, mode: str, only_present_partitions: bool = False) -> None:
         writer = rows.withColumn(_PARTITION, self._label).write.partitionBy(_PARTITION).mode(mode)

@@ -44,6 +44,22 @@ def test_a_merge_that_was_stopped_between_totals_and_bookings_can_be_run_again(s
     assert_rows(store.set_aside().read().select("change_id"), [(3,)])
 
 
+def test_a_change_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    store = changes.BookingStore(spark, str(tmp_path))
+    store.load(table(spark, BOOKING_SCHEMA, [ride(f"b{n}", f"2024-03-0{n}") for n in range(1, 6)]))
+    others = {file: file.read_bytes() for file in tmp_path.glob("bookings/*-0[345]/part-*")}
+    for file in others:
+        file.write_bytes(b"deliberately unreadable")
+    store.merge(change_log(spark, (1, ride("b1", "2024-03-02", 5))))
+    store.merge(change_log(spark, (2, ride("b1", "2024-03-09", 6))))
+
+    assert len(others) == 3 and set(tmp_path.glob("bookings/*-0[345]/part-*")) == set(others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [("b1", 9), *((f"b{n}", n) for n in range(2, 6))]
+    assert_rows(store.read().selectExpr("booking_id", "day(pickup_timestamp)"), expected)
+
+
 def test_earnings_take_back_a_corrected_ride_and_ignore_an_outdated_change(spark, tmp_path):
     log, output, checkpoint = (str(tmp_path / name) for name in ("log", "output", "checkpoint"))
 

@@ -36,7 +36,7 @@ def test_an_outdated_change_loses_to_the_stored_row(spark, stored, no_broadcasts
     assert_rows(stored.read().where("id = 'b'"), [("b", 5, FEBRUARY)])
 
 
-def test_a_replacement_that_lost_a_partition_is_completed_by_the_next_run(spark, stored, tmp_path):
+def test_a_half_done_swap_can_be_read_and_is_completed_by_the_next_run(spark, stored, tmp_path):
     def stop_after_emptying_march(*_, **__):
         table(spark, SCHEMA, []).write.mode("overwrite").parquet(f"{tmp_path}/period=2024-03")
         raise InterruptedError
@@ -44,8 +44,10 @@ def test_a_replacement_that_lost_a_partition_is_completed_by_the_next_run(spark,
     changes = table(spark, SCHEMA, [("a", 2, MARCH)])
     with patch.object(stored, "_write", stop_after_emptying_march), pytest.raises(InterruptedError):
         plan_upsert(stored, changes, ["id"], "version").apply()
+    assert_rows(stored.read(), [("a", 2, MARCH), *STORED[2:]])
+    assert_rows(stored.read(["2024-01", "2024-02"]), STORED[2:4])
     with pytest.raises(UnfinishedWrite):
-        stored.read()
+        stored.stage(changes)
     plan_upsert(stored, changes, ["id"], "version").apply()
     assert_rows(stored.read(), [("a", 2, MARCH), *STORED[2:]])
 
