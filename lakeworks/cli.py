@@ -7,7 +7,7 @@ help text; parameters without a default are positional, and the others are optio
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import ModuleType
 from typing import Literal, get_args, get_origin
@@ -23,6 +23,10 @@ from lakeworks.plans.retail import queries as retail_queries
 from lakeworks.plans.rides import commands as ride_commands
 from lakeworks.plans.rides import queries as ride_queries
 from lakeworks.session import build_session
+from lakeworks.sources.console import print_rows
+
+# By name, each group's summary and the modules that hold its commands.
+Groups = Mapping[str, tuple[str, Sequence[ModuleType]]]
 
 _GROUPS = {
     "atm": ("Cash machine jobs.", [atm_commands]),
@@ -38,6 +42,7 @@ _ARGUMENT_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
@@ -67,18 +72,19 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
             parser.add_argument(flag, default=parameter.default, help=hint, **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(groups: Groups = _GROUPS) -> argparse.ArgumentParser:
     """Return the parser of all commands."""
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument_group("options of all commands").add_argument
     add("--master", help="the Spark master, unless spark-submit names one")
     add("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     add("--save", metavar="FOLDER", help="save a report as Parquet instead of showing it")
+    add("--rows", type=int, metavar="N", help="show only the first N rows of a report")
 
     parser = argparse.ArgumentParser(prog="lakeworks")
-    groups = parser.add_subparsers(required=True, metavar="GROUP")
-    for group, (summary, modules) in _GROUPS.items():
-        group_parser = groups.add_parser(group, help=summary)
+    group_parsers = parser.add_subparsers(required=True, metavar="GROUP")
+    for group, (summary, modules) in groups.items():
+        group_parser = group_parsers.add_parser(group, help=summary)
         commands = group_parser.add_subparsers(required=True, metavar="NAME")
         for module in modules:
             for name, function in public_functions(module).items():
@@ -91,10 +97,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, groups: Groups = _GROUPS
+) -> None:
     """Run one command, in ``spark`` or else in a session of its own."""
-    arguments = vars(build_parser().parse_args(argv))
-    function, master, conf, save = map(arguments.pop, ("function", "master", "conf", "save"))
+    arguments = vars(build_parser(groups).parse_args(argv))
+    shared = ("function", "master", "conf", "save", "rows")
+    function, master, conf, save, rows = map(arguments.pop, shared)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakeworks").setLevel(logging.INFO)
     # Published tables must outlive the process, which Spark's in-memory catalog does not.
@@ -105,4 +114,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if report is not None and save:
         report.write.parquet(save)
     elif report is not None:
-        report.show(50, truncate=False)
+        print_rows(report, rows)

@@ -7,7 +7,7 @@ writes only the dates that it touches, and is condensed before any shuffle.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,11 +26,14 @@ from lakeworks.plans.clicks.messages import (
 )
 from lakeworks.plans.clicks.pages import SESSION_GAP
 from lakeworks.session import concurrently
+from lakeworks.sources.folders import Folder
 from lakeworks.sources.partitioned import PartitionedTable
-from lakeworks.streaming.sinks import few_state_partitions, for_each_batch, store_batch
+from lakeworks.streaming.sinks import claim, few_state_partitions, for_each_batch, store_batch
 from lakeworks.workspace import materialize
 
 _SESSION_SUMS = ("click_count", "presses")
+# The most days that any stored session ends after the day it began.
+_LONGEST_SESSION_NOTE = "_longest_session"
 
 
 def click_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -61,6 +64,7 @@ def start_deduplication(
             spark, lambda: stored.append(fresh), lambda: store_batch(untimed, batch_id, quarantine)
         )
 
+    claim(messages.sparkSession, quarantine, checkpoint)
     return for_each_batch(messages, store, checkpoint, every)
 
 
@@ -78,21 +82,47 @@ def add_to_sessions(
     sessions.recover()
     counted = attributable(actions).selectExpr("*", "1 AS click_count", "int(is_press) AS presses")
     fragments = materialize(session_fragments(counted, ["customer_id"], "time", gap, _SESSION_SUMS))
-    reach = fragments.groupBy("customer_id").agg(
-        (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
-    )
-    reached = (
-        sessions.read_from(reach.agg(F.min(F.to_date("since"))).first()[0])
-        .join(reach, "customer_id")
-        .where("session_end >= since AND session_start <= until")
-    )
-    touched = sessions.partitions_of(reached.select(*fragments.columns).union(fragments))
+    notes = Folder(sessions.spark, sessions.path)
+    [longest] = map(int, notes.read_note(_LONGEST_SESSION_NOTE) or [_most_days(sessions.read())])
+    reached = _sessions_in_reach(sessions, fragments, gap, longest)
+    touched = sessions.partitions_of(reached.union(fragments))
     stored = sessions.read(touched)
-    if stored.where(F.col("batch_id") == batch_id).isEmpty():
+    if touched and stored.where(F.col("batch_id") == batch_id).isEmpty():
         pieces = stored.drop("batch_id").unionByName(fragments)
         merged = merge_sessions(pieces, ["customer_id"], gap, _SESSION_SUMS)
         merged = merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        sessions.replace(touched, sessions.cluster(merged))
+        staged = sessions.stage(sessions.cluster(merged))
+        notes.write_note(_LONGEST_SESSION_NOTE, [str(max(longest, _most_days(staged)))])
+        sessions.publish(touched)
+
+
+def _most_days(sessions: DataFrame) -> int:
+    return sessions.agg(F.max(F.datediff("session_end", "session_start"))).first()[0] or 0
+
+
+def _sessions_in_reach(
+    sessions: PartitionedTable, fragments: DataFrame, gap: timedelta, longest_days: int
+) -> DataFrame:
+    """Return the stored sessions that lie within ``gap`` of a fragment of their customer.
+
+    Each fragment looks only at its own days, so a click with a wrong clock touches nothing else.
+    """
+
+    def days(first: str, last: str) -> Column:
+        return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+    since, until = F.col("session_start") - gap, F.col("session_end") + gap
+    reach = fragments.select("customer_id", since.alias("since"), until.alias("until"))
+    reach = reach.withColumn("day", days("since", "until"))
+    last_days = reach.select("day").distinct().withColumn("last", F.date_add("day", longest_days))
+    partitions = sessions.partitions_of(last_days.select(days("day", "last").alias("session_end")))
+    return (
+        sessions.read(partitions)
+        .withColumn("day", days("session_start", "session_end"))
+        .join(reach, ["customer_id", "day"])
+        .where("session_end >= since AND session_start <= until")
+        .select(*fragments.columns)
+    )
 
 
 def start_sessions(
@@ -107,6 +137,7 @@ def start_sessions(
     def merge(batch: DataFrame, batch_id: int) -> None:
         add_to_sessions(session_table(batch.sparkSession, table), batch, batch_id)
 
+    claim(messages.sparkSession, table, checkpoint)
     return for_each_batch(message_actions(messages, flow), merge, checkpoint, every)
 
 
@@ -138,7 +169,8 @@ def start_hourly_conversion(
     def publish(changed: DataFrame, _: int) -> None:
         stored = hourly_conversion_table(changed.sparkSession, table)
         # An hour's count only grows, so it tells the newer of two rows.
-        plan_upsert(stored, changed, ["hour_start", "os"], version="click_count").apply()
+        key, version = ["hour_start", "os"], "click_count"
+        plan_upsert(stored, changed, key, version, locate=stored.partitions_of).apply()
 
     with few_state_partitions(messages.sparkSession):
         return for_each_batch(hours, publish, checkpoint, every, output_mode="update")

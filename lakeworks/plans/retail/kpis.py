@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.money import format_amount, format_quotient, mean_of
+from lakeworks.functions.times import micros
 from lakeworks.session import concurrently
 from lakeworks.sources.text_files import write_json_lines
 from lakeworks.workspace import materialize
@@ -27,6 +28,8 @@ _TOTALS = {
     "returned": "sum(is_return)",
     "received": "count(*)",
 }
+# Spark's watermark starts at 1970, so times are moved forward by about this for the windowing.
+_HEAD_START = timedelta(days=2000 * 365)
 
 
 def totals(summaries: DataFrame, *groups: Column | str) -> DataFrame:
@@ -63,13 +66,20 @@ def window_totals(
     """Return the ``totals`` per ``window_start``, ``window_end`` and group, by invoice time.
 
     Untimed invoices join no window. In a stream, a window closes once an invoice is seen that is
-    ``lateness`` past its end, and invoices for it that come later still are dropped. Spark's
-    watermark starts at 1970, so earlier windows are closed from the beginning.
+    ``lateness`` past its end, and invoices for it that come later still are dropped.
     """
-    timed = summaries.where("timestamp IS NOT NULL").withWatermark("timestamp", lateness)
-    windows = totals(timed, F.window("timestamp", length, slide or length), *groups)
-    bounds = ["window.start AS window_start", "window.end AS window_end"]
-    return windows.selectExpr(*bounds, *groups, *_TOTALS)
+    slide = slide or length
+    step = f"unix_micros(TIMESTAMP '1970-01-01 00:00:00Z' + INTERVAL '{slide}')"
+    whole_slides = F.expr(f"{micros(_HEAD_START)} DIV {step} * {step}")
+
+    def moved(time: str, direction: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + direction * whole_slides)
+
+    timed = summaries.where("timestamp IS NOT NULL").withColumn("timestamp", moved("timestamp", 1))
+    timed = timed.withWatermark("timestamp", lateness)
+    windows = totals(timed, F.window("timestamp", length, slide), *groups)
+    bounds = [moved(f"window.{end}", -1).alias(f"window_{end}") for end in ("start", "end")]
+    return windows.select(*bounds, *groups, *_TOTALS)
 
 
 def write_interval_report(

@@ -11,7 +11,6 @@ from lakeworks.functions.parsing import digest
 from lakeworks.operators.merge import unseen
 from lakeworks.plans.retail.invoices import SUMMARY_SCHEMA, summarize_messages
 from lakeworks.plans.retail.kpis import COUNTRY_KPIS, TIME_KPIS, as_kpis, window_totals
-from lakeworks.sources.folders import Folder
 from lakeworks.sources.parquet import read_parquet
 from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.sources.text_files import read_json_lines
@@ -22,12 +21,15 @@ from lakeworks.workspace import materialize
 
 
 def start_summary(
-    messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    every: str = "1 minute",
+    printed_rows: int | None = None,
 ) -> StreamingQuery:
     """Print each batch of invoice summaries, and store them with the id of their message."""
     summaries = summarize_messages(messages, keep=MESSAGE_ID)
-    Folder(messages.sparkSession, folder).create()
-    return sinks.to_console_and_table(summaries, folder, checkpoint, every)
+    return sinks.to_console_and_table(summaries, folder, checkpoint, every, printed_rows)
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +48,7 @@ class KpiFeed:
         slide: The time between two windows' starts, if they overlap.
         lateness: How long a window waits for late invoices.
         as_text: Whether amounts and rates are formatted text instead of unrounded numbers.
+        nested: Whether the files hold a window's bounds as ``start`` and ``end`` of one object.
     """
 
     by_country: bool = False
@@ -53,6 +56,7 @@ class KpiFeed:
     slide: str | None = None
     lateness: str = "1 minute"
     as_text: bool = True
+    nested: bool = False
 
     def compute(self, summaries: DataFrame) -> DataFrame:
         """Return the feed's rows for a stream of invoice summaries, or for a table of them."""
@@ -66,14 +70,21 @@ class KpiFeed:
         self, messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
     ) -> StreamingQuery:
         """Start the feed on a stream of messages; open windows survive in the checkpoint."""
-        rows = self.compute(summarize_messages(messages))
+        rows = self._as_stored(summarize_messages(messages))
         with sinks.few_state_partitions(messages.sparkSession):
             return sinks.to_json_lines(rows, folder, checkpoint, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the windows that have closed so far."""
-        schema = self.compute(spark.createDataFrame([], SUMMARY_SCHEMA)).schema
-        return read_json_lines(spark, folder, schema)
+        schema = self._as_stored(spark.createDataFrame([], SUMMARY_SCHEMA)).schema
+        rows = read_json_lines(spark, folder, schema)
+        bounds = ["window.start AS window_start", "window.end AS window_end"]
+        return rows.selectExpr(*bounds, "* EXCEPT (window)") if self.nested else rows
+
+    def _as_stored(self, summaries: DataFrame) -> DataFrame:
+        rows = self.compute(summaries)
+        window = F.expr("struct(window_start AS start, window_end AS end) AS window")
+        return rows.select(window, "*").drop("window_start", "window_end") if self.nested else rows
 
 
 MINUTE_KPIS = KpiFeed()
@@ -84,7 +95,11 @@ SLIDING_COUNTRY_KPIS = KpiFeed(
 
 
 def run_kpi_app(
-    messages: DataFrame, output: str, checkpoints: str, every: str = "1 minute"
+    messages: DataFrame,
+    output: str,
+    checkpoints: str,
+    every: str = "1 minute",
+    printed_rows: int | None = None,
 ) -> None:
     """Feed the invoice summary, the minute KPIs and the country KPIs from one stream of messages.
 
@@ -92,7 +107,7 @@ def run_kpi_app(
     stopped and the failure is raised.
     """
     starters = {
-        "summary": start_summary,
+        "summary": partial(start_summary, printed_rows=printed_rows),
         "kpis_by_time": MINUTE_KPIS.start,
         "kpis_by_country": MINUTE_COUNTRY_KPIS.start,
     }
@@ -167,4 +182,5 @@ def start_country_totals(
     def add(batch: DataFrame, batch_id: int) -> None:
         CountryTotals(batch.sparkSession, folder).add(batch, batch_id)
 
+    sinks.claim(messages.sparkSession, folder, checkpoint)
     return sinks.for_each_batch(messages, add, checkpoint, every)

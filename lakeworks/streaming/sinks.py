@@ -12,11 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeworks.session import setting
+from lakeworks.sources.console import print_rows
+from lakeworks.sources.folders import Folder
 from lakeworks.sources.parquet import write_parquet
+from lakeworks.workspace import unique_name
 
 ONCE = "once"
 
 _FEW_STATE_PARTITIONS = 4
+_IDENTITY_NOTE = "_stream"
+_OWNER_NOTE = "_written_by"
+
+
+class ForeignCheckpoint(RuntimeError):
+    """An output was written from another checkpoint, whose batch ids mean something else."""
+
+
+def claim(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie an output that goes by batch ids to one checkpoint, and refuse any other.
+
+    A new checkpoint counts from 0 again, so its batches would be taken for replays and be lost.
+    """
+    stream, folder = Folder(spark, checkpoint), Folder(spark, output)
+    identity, owner = stream.read_note(_IDENTITY_NOTE), folder.read_note(_OWNER_NOTE)
+    if owner and owner != identity:
+        raise ForeignCheckpoint(f"{output} was not written from the checkpoint at {checkpoint}")
+    if not identity:
+        stream.write_note(_IDENTITY_NOTE, identity := [unique_name("stream")])
+    if not owner:
+        folder.write_note(_OWNER_NOTE, identity)
 
 
 def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
@@ -36,6 +60,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQu
 
 def to_json_lines(rows: DataFrame, folder: str, checkpoint: str, every: str) -> StreamingQuery:
     """Append a stream to a folder of JSON lines, each row exactly once across restarts."""
+    claim(rows.sparkSession, folder, checkpoint)
     writer = rows.writeStream.format("json").options(path=folder, ignoreNullFields="false")
     return _start(writer.outputMode("append"), checkpoint, every)
 
@@ -57,16 +82,17 @@ def store_batch(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
 
 
 def to_console_and_table(
-    rows: DataFrame, folder: str, checkpoint: str, every: str, printed_rows: int = 20
+    rows: DataFrame, folder: str, checkpoint: str, every: str, printed_rows: int | None = None
 ) -> StreamingQuery:
-    """Store every batch in a Parquet table and print its first rows with no cell cut short.
+    """Store every batch in a Parquet table and print it, whole or its first ``printed_rows``.
 
-    Spark's console sink gathers the whole batch on one machine just to print a few rows.
+    Spark's console sink would gather the whole batch on one machine.
     """
 
     def store_and_print(batch: DataFrame, batch_id: int) -> None:
         stored = store_batch(batch, batch_id, folder)
         print(f"Batch: {batch_id}")
-        stored.show(printed_rows, truncate=False)
+        print_rows(stored, printed_rows)
 
+    claim(rows.sparkSession, folder, checkpoint)
     return for_each_batch(rows, store_and_print, checkpoint, every)

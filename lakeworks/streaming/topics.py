@@ -1,7 +1,9 @@
 """Message topics. Whatever holds the messages, they are read with the same five columns."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeworks.session import use_utc
 from lakeworks.sources.folders import Folder
 from lakeworks.sources.options import read_options
-from lakeworks.sources.parquet import read_parquet, stream_parquet
+from lakeworks.sources.parquet import read_parquet, stream_parquet, write_parquet
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition int, msg_time timestamp, msg_key binary, msg_value binary"
@@ -18,7 +20,9 @@ MESSAGE_SCHEMA = (
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
 _KAFKA_SCHEME = "kafka://"
-_BACKLOG_NOTE = "_backlog"
+_START_NOTE = "_start"
+# Spark's file source ignores a file that is this much older than the newest it has seen.
+_MAX_FILE_AGE = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -57,16 +61,27 @@ class KafkaTopic:
 
     def from_earliest(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its first message."""
-        return self._stream(spark, "earliest")
+        return self._stream(spark, self.source_options("earliest"))
 
     def from_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Stream what arrives after the first start, a position that Spark itself checkpoints."""
-        return self._stream(spark, "latest")
+        """Stream what arrives after the first start with this checkpoint."""
+        return self._stream(spark, self.latest_options(spark, checkpoint))
 
-    def _stream(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
+    def latest_options(self, spark: SparkSession, checkpoint: str) -> dict[str, str]:
+        """Return source options that begin at the moment of the first start with this checkpoint.
+
+        The moment is noted there. Queries that each looked up ``latest`` for themselves would
+        begin at different messages, although they share a stream.
+        """
+        notes = Folder(spark, checkpoint)
+        if not (start := notes.read_note(_START_NOTE)):
+            notes.write_note(_START_NOTE, start := [str(time.time_ns() // 1_000_000)])
+        moment = {"startingTimestamp": start[0], "startingOffsetsByTimestampStrategy": "latest"}
+        return self.source_options("latest") | moment
+
+    def _stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
         use_utc(spark)
-        reader = spark.readStream.format("kafka").options(**self.source_options(starting_offsets))
-        return self.as_messages(reader.load())
+        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 @dataclass(frozen=True)
@@ -80,13 +95,11 @@ class FolderTopic:
         """Return the messages that the topic holds now.
 
         Payloads compress so well that a file too small to be split can still take long to parse.
-        A topic that would leave most cores idle is therefore spread over them.
+        As with Kafka, the option ``minPartitions`` spreads them over that many tasks.
         """
         messages = read_parquet(spark, self.path, MESSAGE_SCHEMA)
-        cores = spark.sparkContext.defaultParallelism
-        if messages.rdd.getNumPartitions() * 4 <= cores:
-            return messages.repartition(cores, *MESSAGE_ID)
-        return messages
+        tasks = self.options.get("minPartitions")
+        return messages.repartition(int(tasks), *MESSAGE_ID) if tasks else messages
 
     def from_earliest(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its first message."""
@@ -95,16 +108,20 @@ class FolderTopic:
     def from_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream what arrives after the first start with this checkpoint.
 
-        The position in a folder is the set of its files. Those present at the first start are noted
-        in the checkpoint and never opened; whatever comes later is read, also after a stop.
+        The position in a folder is the set of its files. Those present at the first start are
+        listed in a table beside the checkpoint and joined away; whatever comes later is read, also
+        after a stop. Files that were already too old for Spark to accept are not even opened.
         """
-        notes = Folder(spark, checkpoint)
-        backlog = notes.read_note(_BACKLOG_NOTE)
-        if backlog is None:
-            files = spark.read.format("binaryFile").load(self.path).select("_metadata.file_path")
-            backlog = [row.file_path for row in files.collect()]
-            notes.write_note(_BACKLOG_NOTE, backlog)
-        return self.from_earliest(spark).where(~F.col("_metadata.file_path").isin(backlog))
+        notes, backlog = Folder(spark, checkpoint), f"{checkpoint}/backlog"
+        file = F.col("_metadata.file_path").alias("file")
+        changed = F.unix_seconds("_metadata.file_modification_time")
+        if not (start := notes.read_note(_START_NOTE)):
+            files = spark.read.format("binaryFile").load(self.path)
+            listed = write_parquet(files.select(file, changed.alias("changed")), backlog)
+            notes.write_note(_START_NOTE, start := [str(listed.groupBy().max().first()[0] or 0)])
+        oldest = int(start[0]) - _MAX_FILE_AGE.total_seconds()
+        recent = self.from_earliest(spark).where(changed >= oldest).select("*", file)
+        return recent.join(read_parquet(spark, backlog, "file string"), "file", "anti").drop("file")
 
 
 Topic = KafkaTopic | FolderTopic

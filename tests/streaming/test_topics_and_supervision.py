@@ -1,5 +1,7 @@
 """Subscribing to topics, and running queries as a group."""
 
+import time
+
 import pytest
 
 from lakeworks.streaming.sinks import ONCE, for_each_batch
@@ -21,6 +23,21 @@ def test_a_kafka_address_becomes_the_options_of_the_kafka_source():
         open_topic("kafka://a.example:9092")
 
 
+def test_all_queries_of_a_checkpoint_start_at_one_kafka_position(spark, tmp_path):
+    topic = open_topic("kafka://a.example:9092/sales")
+    first = topic.latest_options(spark, str(tmp_path))
+    assert int(first["startingTimestamp"]) == pytest.approx(time.time() * 1000, abs=60_000)
+    time.sleep(0.01)
+    assert topic.latest_options(spark, str(tmp_path)) == first
+
+
+@pytest.mark.parametrize(("options", "tasks"), [({}, 1), ({"minPartitions": "3"}, 3)])
+def test_a_recorded_topic_is_spread_only_on_request(spark, tmp_path, options, tasks):
+    producer = Producer(spark, tmp_path)
+    producer.send(b"one", b"two")
+    assert FolderTopic(str(producer.folder), options).read(spark).rdd.getNumPartitions() == tasks
+
+
 def test_kafka_records_get_the_message_columns(spark):
     schema = """key binary, value binary, topic string, partition int, offset bigint,
         timestamp timestamp"""
@@ -40,6 +57,8 @@ def test_latest_skips_the_backlog_but_nothing_that_arrives_during_a_stop(spark,
 
     def start(every):
         stream = subscribe(spark, str(producer.folder), "latest", checkpoint)
+        plan = stream._jdf.queryExecution().analyzed().toString()
+        assert not any(file.name in plan for file in producer.folder.iterdir())
         return for_each_batch(stream, remember, checkpoint, every)
 
     for payload in backlog:
