@@ -4,25 +4,23 @@
 and only one count per partition is needed to line the partitions up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import Lookup
-from lakeworks.workspace import materialize
+from lakeworks.workspace import as_table, materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _pin_positions(rows: DataFrame) -> DataFrame:
+def _pin_positions(rows: DataFrame, store: Callable = materialize) -> DataFrame:
     """Record each row's ``_partition`` and its ``_position`` in it, from 0, for good."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(
-        rows.withColumns({"_partition": F.spark_partition_id(), "_position": position})
-    )
+    return store(rows.withColumns({"_partition": F.spark_partition_id(), "_position": position}))
 
 
 def _line_up(pinned: DataFrame, weight: Column) -> tuple[Column, int]:
@@ -54,7 +52,7 @@ def number_by_group(
     are. Each partition sorts its own rows into one run per group, and only the runs' lengths are
     sorted across the cluster. Returns the numbered rows and how many they are.
     """
-    pinned = _pin_positions(rows.sortWithinPartitions(group)).withColumnsRenamed(
+    pinned = _pin_positions(rows.sortWithinPartitions(group), as_table).withColumnsRenamed(
         {"_partition": "_home", "_position": "_place"}
     )
     run = [group, "_home"]

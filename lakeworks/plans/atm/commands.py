@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.plans.atm import extracts, star, warehouse
+from lakeworks.plans.atm import extracts, relational, star, warehouse
 from lakeworks.plans.atm.incremental import StarStore
 from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.jdbc import JdbcDatabase
@@ -63,6 +63,13 @@ def load_warehouse(
     return warehouse.load_warehouse(exported, database)
 
 
+def load_relational(
+    spark: SparkSession, exported: str, url: str, options_file: str | None = None
+) -> None:
+    """Load an exported star into JDBC tables with enforced keys, wholly or not at all."""
+    relational.load_relational_star(exported, JdbcDatabase(spark, url, read_options(options_file)))
+
+
 def add_extract(
     spark: SparkSession,
     extract: str,

@@ -72,7 +72,8 @@ def atm_star_analysis(
     condition: str = "service = 'Withdrawal'",
 ) -> DataFrame:
     """Count and total the chosen facts of the star by attributes of its dimensions."""
-    return star.analyse(star.build_star(_transactions(spark, data_dir)), attributes, condition)
+    built = star.build_unnumbered_star(_transactions(spark, data_dir))
+    return star.analyse(built, attributes, condition)
 
 
 def atm_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
