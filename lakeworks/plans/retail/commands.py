@@ -8,9 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.plans.retail import kpis, streams
+from lakeworks.plans.retail import kpi_tables, kpis, streams
+from lakeworks.plans.retail.alerts import SalesAlerts
 from lakeworks.plans.retail.archive import InvoiceArchive
 from lakeworks.plans.retail.invoices import INVOICE_SCHEMA, summarize_messages
+from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.options import read_options
 from lakeworks.sources.parquet import read_parquet
 from lakeworks.streaming.topics import Start, open_topic, subscribe
@@ -23,11 +25,12 @@ def kpi_app(
     checkpoints: str,
     every: str = "1 minute",
     start: Start = "latest",
+    printed_rows: int | None = None,
     options_file: str | None = None,
 ) -> None:
     """Print the invoice summary, and append minute KPIs and country KPIs to JSON folders."""
     messages = subscribe(spark, topic, start, checkpoints, options_file)
-    streams.run_kpi_app(messages, output, checkpoints, every)
+    streams.run_kpi_app(messages, output, checkpoints, every, printed_rows)
 
 
 def reconcile(spark: SparkSession, output: str) -> DataFrame:
@@ -47,14 +50,40 @@ def kpi_feed(
     slide: str | None = None,
     lateness: str = "1 minute",
     as_text: bool = False,
+    nested: bool = False,
     options_file: str | None = None,
 ) -> None:
     """Append the KPIs of tumbling or sliding windows of any length to a JSON folder."""
     messages = subscribe(spark, topic, start, checkpoint, options_file)
-    feed = streams.KpiFeed(by_country, length, slide, lateness, as_text)
+    feed = streams.KpiFeed(by_country, length, slide, lateness, as_text, nested)
     feed.start(messages, folder, checkpoint, every).awaitTermination()
 
 
+def load_kpis(spark: SparkSession, by_time: str, by_country: str, database: str) -> DataFrame:
+    """Load two folders of kpi_feed --nested --as-text into tables, and give hourly shares."""
+    target = CatalogDatabase.open(spark, database)
+    kpi_tables.load_kpi_files(target, by_time, by_country)
+    return kpi_tables.hourly_country_shares(target)
+
+
+def alerts(
+    spark: SparkSession,
+    topic: str,
+    folder: str,
+    checkpoint: str,
+    every: str = "1 minute",
+    start: Start = "latest",
+    baseline_minutes: int = SalesAlerts.baseline_minutes,
+    min_baseline: float = SalesAlerts.min_baseline,
+    factor: float = SalesAlerts.factor,
+    options_file: str | None = None,
+) -> None:
+    """Store an alert for each minute whose orders surge or collapse against those before it."""
+    messages = subscribe(spark, topic, start, checkpoint, options_file)
+    rule = SalesAlerts(baseline_minutes, min_baseline, factor)
+    rule.start(messages, folder, checkpoint, every).awaitTermination()
+
+
 def country_totals(
     spark: SparkSession,
     topic: str,

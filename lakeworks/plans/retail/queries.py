@@ -5,13 +5,16 @@ in the shared folder.
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators.profiling import key_conflicts
-from lakeworks.plans.retail import archive, delivery, invoices, kpis, products, streams
+from lakeworks.plans.retail import archive, delivery, invoices, kpi_tables, kpis, products, streams
+from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.parquet import read_table, table_path, write_parquet
 from lakeworks.streaming.sinks import ONCE
+from lakeworks.streaming.supervision import run_together
 from lakeworks.streaming.topics import MESSAGE_ID, FolderTopic
 from lakeworks.workspace import new_folder
 
@@ -61,6 +64,21 @@ def kpis_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.withColumnRenamed("OPM", "invoices")
 
 
+def kpi_files_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both KPI feeds with nested windows, load them, and give the countries' shares."""
+    folder, messages = new_folder(spark, "kpi_files"), _topic(data_dir).from_earliest(spark)
+    feeds = {"by_time": kpi_tables.TIME_FEED, "by_country": kpi_tables.COUNTRY_FEED}
+    run_together(
+        {
+            name: partial(feed.start, messages, f"{folder}/{name}", f"{folder}/state/{name}", ONCE)
+            for name, feed in feeds.items()
+        }
+    )
+    database = CatalogDatabase.scratch(spark, "kpis")
+    kpi_tables.load_kpi_files(database, f"{folder}/by_time", f"{folder}/by_country")
+    return kpi_tables.hourly_country_shares(database)
+
+
 def kpis_ten_minute_report(
     spark: SparkSession,
     data_dir: str,

@@ -78,6 +78,19 @@ KPIS_BY_MINUTE_COUNTRY = f"""
         {VOLUME_TEXT} AS total_sale_volume, {RETURN_RATE_TEXT} AS rate_of_return
     FROM invoices WHERE window_end <= watermark GROUP BY 1, 2, 3"""
 
+KPI_FILES_ANALYSIS = f"""
+    WITH stored AS (
+        SELECT *, date_trunc('hour', window_start) AS hour_start,
+            replace(total_sale_volume, ',', '')::DECIMAL(38,2) AS volume
+        FROM (SELECT *, true AS overall FROM ({KPIS_BY_MINUTE})
+            UNION ALL BY NAME SELECT *, false AS overall FROM ({KPIS_BY_MINUTE_COUNTRY})))
+    SELECT hour_start, country, count(*) AS minutes, sum(OPM)::BIGINT AS invoices,
+        sum(volume) AS total_sale_volume,
+        sum(volume)::DOUBLE / nullif((SELECT sum(o.volume) FROM stored o
+            WHERE o.overall AND o.hour_start = s.hour_start), 0)::DOUBLE AS volume_share,
+        first(window_start ORDER BY OPM DESC, window_start) AS peak_minute
+    FROM stored s WHERE NOT overall GROUP BY hour_start, country"""
+
 RETAIL_KPI_APP = f"""
     WITH {INVOICES},
     closed AS (

@@ -1,15 +1,19 @@
 """Measuring invoices, and the retail streams across restarts and replays."""
 
+import json
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 
-from lakeworks.plans.retail import streams
+from lakeworks.operators.audit import AuditError
+from lakeworks.plans.retail import kpi_tables, streams
+from lakeworks.plans.retail.alerts import SalesAlerts
 from lakeworks.plans.retail.archive import InvoiceArchive
 from lakeworks.plans.retail.invoices import INVOICE_SCHEMA, summarize_messages
+from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.partitioned import PartitionedTable
-from lakeworks.streaming.sinks import ONCE
+from lakeworks.streaming.sinks import ONCE, ForeignCheckpoint
 from tests.support.builders import Producer, assert_rows, at, messages, table
 
 
@@ -47,6 +51,71 @@ def test_an_unreadable_field_spoils_no_other(spark):
     assert_rows(summaries.select("invoice_no", "total_cost", "total_items"), expected)
 
 
+def test_repeated_keys_foreign_digits_and_misshapen_items_spoil_only_themselves(spark):
+    # The corrupted payloads are made up for the test.
+    cases = [
+        (b'{"invoice_no": 1, "x": 1, "x": 2, "items": [{"quantity": "n/a"}]}', ("1", None, None)),
+        (b'{"invoice_no": 2, "x": 1, "x": 2, "items": {"quantity": 1}}', ("2", None, None)),
+        (invoice(items=[("3", "1’2")], number=3), ("3", None, 3)),
+        (invoice(items=[(2, "1.5"), (1, 2e2)], number=4), ("4", 203, 3)),
+        ({"invoice_no": 5, "items": [{"quantity": 1, "unit_price": 1}, 7]}, ("5", None, None)),
+        ({"invoice_no": '"unit_price": 6', "items": "[]"}, ('"unit_price": 6', None, None)),
+        (b'{"invoice_no": 7, "items": [{"unit_price": 07}]}', (None, None, None)),
+        (b'{"invoice_no": 8, "items": 0},"x":{}', (None, None, None)),
+    ]
+    summaries = summarize_messages(messages(spark, *(payload for payload, _ in cases)))
+    assert_rows(summaries.select("invoice_no", "total_cost", "total_items"), [r for _, r in cases])
+
+
+@pytest.mark.parametrize(("printed_rows", "expected"), [(None, 25), (3, 3)])
+def test_a_batch_is_printed_whole_unless_asked(spark, tmp_path, capsys, printed_rows, expected):
+    producer, country = Producer(spark, tmp_path), "Far " * 30
+    producer.send(*[{"country": country}] * 25)
+    folders = (str(tmp_path / name) for name in ("summary", "checkpoint"))
+    streams.start_summary(producer.stream(), *folders, ONCE, printed_rows).awaitTermination()
+    assert capsys.readouterr().out.count(country) == expected
+
+
+@pytest.mark.parametrize(("length", "start"), [("1 minute", "23:59"), ("7 minutes", "23:53")])
+def test_an_invoice_of_1969_gets_its_window(spark, tmp_path, length, start):
+    producer, feed = Producer(spark, tmp_path), streams.KpiFeed(length=length, nested=True)
+    producer.send(invoice() | {"timestamp": "1969-12-31 23:59:30"}, invoice())
+    feed.start(producer.stream(), f"{tmp_path}/kpis", f"{tmp_path}/state", ONCE).awaitTermination()
+    [line] = "".join(file.read_text() for file in tmp_path.glob("kpis/part-*")).splitlines()
+    window = {"start": f"1969-12-31T{start}:00.000Z", "end": "1970-01-01T00:00:00.000Z"}
+    assert json.loads(line)["window"] == window
+
+
+@pytest.mark.parametrize(
+    "start", [streams.start_country_totals, streams.start_summary, streams.MINUTE_KPIS.start]
+)
+def test_an_output_refuses_a_foreign_checkpoint(spark, tmp_path, start):
+    stream, folder = Producer(spark, tmp_path).stream(), str(tmp_path / "output")
+    start(stream, folder, f"{tmp_path}/first", ONCE).awaitTermination()
+    with pytest.raises(ForeignCheckpoint):
+        start(stream, folder, f"{tmp_path}/second", ONCE)
+
+
+def test_alerts_judge_silent_minutes_and_ignore_dropped_invoices(spark, tmp_path):
+    producer, folder = Producer(spark, tmp_path), str(tmp_path / "alerts")
+    alerts = SalesAlerts(baseline_minutes=2)
+    for times in (["00:00", "01:00", *["02:00"] * 2, *["03:30"] * 3], ["01:30", "03:00", "20:00"]):
+        producer.send(*map(invoice, times))
+        alerts.start(producer.stream(), folder, f"{tmp_path}/checkpoint", ONCE).awaitTermination()
+    expected = [(3, "surge", 4, 1.5), (4, "drop", 0, 3), (5, "drop", 0, 2)]
+    expected = [(at(f"2024-04-01 10:0{minute}"), *rest) for minute, *rest in expected]
+    assert_rows(alerts.read(spark, folder), expected)
+
+
+def test_kpi_files_that_disagree_are_not_accepted(spark, tmp_path):
+    for name, orders in (("by_time", 3), ("by_country", 2)):
+        line = {"window": {"start": "2024-04-01T10:00:00.000Z"}, "OPM": orders}
+        (tmp_path / name).write_text(json.dumps(line))
+    database = CatalogDatabase.scratch(spark, "test")
+    with pytest.raises(AuditError):
+        kpi_tables.load_kpi_files(database, f"{tmp_path}/by_time", f"{tmp_path}/by_country")
+
+
 def test_windows_close_once_and_drop_only_what_comes_after_that(spark, tmp_path):
     producer, folder = Producer(spark, tmp_path), str(tmp_path / "kpis")
     deliveries = [
