@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import period_start
-from lakeworks.plans.clicks.messages import attributable
+from lakeworks.plans.clicks.messages import attributable, flatten
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
-def users_on(actions: DataFrame, system: str) -> DataFrame:
+def users_on(messages: DataFrame, system: str) -> DataFrame:
     """Count the different customers who used the given operating system, whatever its case."""
-    on_system = actions.where(F.col("os") == F.lower(F.lit(system)))
+    clicks = flatten(messages, ["customer_id", "OS_version"])
+    on_system = clicks.where(F.lower("OS_version") == F.lower(F.lit(system)))
     return on_system.agg(F.count_distinct("customer_id").alias("users"))
 
 

@@ -8,9 +8,10 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from lakeworks.plans.clicks import landing, streams
+from lakeworks.plans.clicks import compaction, landing, streams
 from lakeworks.plans.clicks.abandonment import AbandonedVisits, start_abandoned_visits
 from lakeworks.plans.clicks.messages import BookingFlow
+from lakeworks.plans.clicks.timely_abandonment import start_timely_abandonment
 from lakeworks.streaming.topics import subscribe
 
 
@@ -32,6 +33,11 @@ def flatten(spark: SparkSession, landed: str, output: str, single_file: bool = F
     landing.flatten_landed(spark, landed, output, single_file)
 
 
+def compact(spark: SparkSession, landed: str, archive: str, file_size: str = "256m") -> None:
+    """Add the newly landed messages to a raw archive with few files per click date."""
+    compaction.compact_landed(spark, landed, archive, file_size)
+
+
 def deduplicate(
     spark: SparkSession,
     topic: str,
@@ -103,3 +109,21 @@ def watch_visits(
 def finish_visits(spark: SparkSession, folder: str) -> None:
     """Decide all visits that watch_visits has left open, because no more clicks will come."""
     AbandonedVisits(spark, folder).finish()
+
+
+def report_abandoned(
+    spark: SparkSession,
+    topic: str,
+    folder: str,
+    checkpoint: str,
+    every: str = "1 minute",
+    wait_minutes: int = 5,
+    page_id: str = BookingFlow.page_id,
+    button_id: str = BookingFlow.button_id,
+    options_file: str | None = None,
+) -> None:
+    """Report each abandoned visit as soon as late presses have had --wait-minutes to arrive."""
+    messages = subscribe(spark, topic, "earliest", checkpoint, options_file)
+    wait, flow = timedelta(minutes=wait_minutes), BookingFlow(page_id, button_id)
+    query = start_timely_abandonment(messages, folder, checkpoint, every, wait, flow=flow)
+    query.awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.times import whole_seconds_between
 from lakeworks.operators.joins import Lookup
 from lakeworks.operators.timelines import as_of
-from lakeworks.plans.clicks.messages import attributable
+from lakeworks.plans.clicks.messages import attributable, flatten, says_yes
 from lakeworks.workspace import materialize
 
 
@@ -27,6 +27,28 @@ def conversion(actions: DataFrame, *groups: str) -> DataFrame:
     return actions.groupBy(*groups).agg(*conversion_measures())
 
 
+def click_through(
+    messages: DataFrame, page_id: str | None = None, button_id: str | None = None
+) -> DataFrame:
+    """Set the presses of each button on each page against the page's visits; ids narrow the list.
+
+    ``all_presses`` counts the button's presses on any page or none.
+    """
+    clicks = flatten(messages, ["page_id", "button_id", "is_button_click", "is_page_view"])
+    pressed = F.when(says_yes("is_button_click"), F.col("button_id")).alias("button_id")
+    counts = [F.count_if(says_yes("is_page_view")).alias("views"), F.count("*").alias("presses")]
+    pairs = materialize(clicks.groupBy("page_id", pressed).agg(*counts))
+    visits = pairs.groupBy("page_id").agg(F.sum("views").alias("visits"))
+    presses = pairs.groupBy("button_id").agg(F.sum("presses").alias("all_presses"))
+    chosen = pairs.dropna()
+    for column, wanted in (("page_id", page_id), ("button_id", button_id)):
+        if wanted is not None:
+            chosen = chosen.where(F.col(column) == wanted)
+    joined = Lookup(presses, ["button_id"]).join(Lookup(visits, ["page_id"]).join(chosen))
+    rate = F.try_divide("presses", "visits").alias("click_through_rate")
+    return joined.select("page_id", "button_id", "visits", "presses", "all_presses", rate)
+
+
 def daily_funnel(actions: DataFrame, bookings: DataFrame) -> DataFrame:
     """Count the customers per day who were active, then visited, then pressed, then rode.
 

@@ -70,20 +70,27 @@ def mentioning(messages: DataFrame, *ids: str) -> DataFrame:
     return messages.where(may_hold(F.col("msg_value").cast("string"), *ids))
 
 
+def says_yes(flag: str) -> Column:
+    """Tell whether a click's flag is yes, in any case; never null."""
+    return F.lower(flag).eqNullSafe("yes")
+
+
 def click_time() -> Column:
     """Return a click's time in UTC, or null if its ``timestamp`` text is not a valid one."""
     return parse_timestamp(F.col("timestamp"), WHOLE_SECONDS)
 
 
-def actions(clicks: DataFrame, flow: BookingFlow = BOOKING_FLOW) -> DataFrame:
-    """Say for each click who did what, and when.
+def actions(
+    clicks: DataFrame, flow: BookingFlow = BOOKING_FLOW, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Say for each click who did what, and when, after the ``keep`` columns.
 
     Returns ``customer_id``, ``time``, ``os`` in lower case, ``page_id`` and three flags that are
     never null: ``is_view`` of any page, ``is_visit`` to the booking page, ``is_press`` of Book Now.
     """
-    is_view = F.lower("is_page_view").eqNullSafe("yes")
-    is_click = F.lower("is_button_click").eqNullSafe("yes")
+    is_view, is_click = says_yes("is_page_view"), says_yes("is_button_click")
     return clicks.select(
+        *keep,
         "customer_id",
         click_time().alias("time"),
         F.lower("OS_version").alias("os"),
@@ -94,9 +101,11 @@ def actions(clicks: DataFrame, flow: BookingFlow = BOOKING_FLOW) -> DataFrame:
     )
 
 
-def message_actions(messages: DataFrame, flow: BookingFlow = BOOKING_FLOW) -> DataFrame:
+def message_actions(
+    messages: DataFrame, flow: BookingFlow = BOOKING_FLOW, keep: Sequence[str] = ()
+) -> DataFrame:
     """Go from raw messages straight to their ``actions``."""
-    return actions(flatten(messages, BEHAVIOUR_COLUMNS), flow)
+    return actions(flatten(messages, BEHAVIOUR_COLUMNS, keep), flow, keep)
 
 
 def attributable(actions: DataFrame) -> DataFrame:

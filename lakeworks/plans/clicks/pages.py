@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.functions.times import whole_seconds_between
 from lakeworks.operators.pagerank import pagerank
-from lakeworks.operators.timelines import with_successor
-from lakeworks.plans.clicks.messages import attributable
+from lakeworks.operators.quantiles import distribution, median
+from lakeworks.operators.timelines import as_of, with_successor
+from lakeworks.plans.clicks.messages import attributable, click_time, flatten, says_yes
 from lakeworks.workspace import materialize
 
 # A longer pause between two actions ends a visit to the app.
@@ -45,3 +47,34 @@ def importance(actions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     moves = _moves(actions, gap)
     ranks = pagerank(moves.toDF("source", "target", "weight")).toDF("page_id", "importance")
     return _views_per_page(moves).withColumnRenamed("from_page", "page_id").join(ranks, "page_id")
+
+
+def engagement(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Give each page its views, viewers, scrolled views and the median seconds spent on it.
+
+    A view lasts until the customer's next one. If none comes within ``gap``, it lasts that long
+    but has no dwell time. It is scrolled if the customer scrolls down its page while it lasts.
+    """
+    moment = ["customer_id", "page_id", "time"]
+    fields = ["customer_id", "page_id", "timestamp", "is_page_view", "is_scroll_down"]
+    flags = [says_yes("is_page_view").alias("is_view"), says_yes("is_scroll_down").alias("scrolls")]
+    clicks = flatten(messages, fields).withColumn("time", click_time()).select(*moment, *flags)
+    clicks = materialize(clicks.dropna().where("is_view OR scrolls"))
+
+    views = clicks.where("is_view").select(*moment, F.struct("page_id", "time").alias("view"))
+    scrolled = as_of(views, clicks.where("scrolls"), moment[:2], "time", gap)
+    views = with_successor(views.distinct(), ["customer_id"], "time", "view", gap)
+    end = F.coalesce("successor.time", F.col("time") + gap)
+    views = views.join(scrolled, moment).select(
+        *moment,
+        (F.col("event_time") < end).alias("is_scrolled"),
+        whole_seconds_between("time", "successor.time").alias("dwell"),
+    )
+    views = materialize(views)
+    dwells = distribution(views, ["page_id"], "dwell").groupBy("page_id")
+    counts = views.groupBy("page_id").agg(
+        F.count("*").alias("views"),
+        F.count_distinct("customer_id").alias("viewers"),
+        F.count_if("is_scrolled").alias("scrolled_views"),
+    )
+    return counts.join(dwells.agg(median().alias("median_dwell_seconds")), "page_id")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.plans.clicks import audience, conversion, landing, messages, models, pages, streams
-from lakeworks.plans.clicks.messages import BOOKING_FLOW
+from lakeworks.plans.clicks.messages import BOOKING_FLOW, BookingFlow
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.sources.parquet import read_table, table_path, write_parquet
 from lakeworks.streaming.health import partition_health
@@ -21,9 +21,12 @@ def _topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "click_messages"))
 
 
-def _actions(spark: SparkSession, data_dir: str, *only_about: str) -> DataFrame:
+def _actions(
+    spark: SparkSession, data_dir: str, *only_about: str, flow: BookingFlow = BOOKING_FLOW
+) -> DataFrame:
     rows = _topic(data_dir).read(spark)
-    return messages.message_actions(messages.mentioning(rows, *only_about) if only_about else rows)
+    relevant = messages.mentioning(rows, *only_about) if only_about else rows
+    return messages.message_actions(relevant, flow)
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,31 +50,57 @@ def click_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_health(_topic(data_dir).read(spark))
 
 
-def conversion_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_per_customer(
+    spark: SparkSession,
+    data_dir: str,
+    page_id: str = BookingFlow.page_id,
+    button_id: str = BookingFlow.button_id,
+) -> DataFrame:
     """Give each customer's booking page visits, Book Now presses and conversion ratio."""
-    return conversion.conversion(_actions(spark, data_dir), "customer_id")
+    actions = _actions(spark, data_dir, flow=BookingFlow(page_id, button_id))
+    return conversion.conversion(actions, "customer_id")
 
 
-def conversion_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_overall(
+    spark: SparkSession,
+    data_dir: str,
+    page_id: str = BookingFlow.page_id,
+    button_id: str = BookingFlow.button_id,
+) -> DataFrame:
     """Give the app's conversion ratio: all Book Now presses over all booking page visits."""
-    relevant = _actions(spark, data_dir, BOOKING_FLOW.page_id, BOOKING_FLOW.button_id)
+    relevant = _actions(spark, data_dir, page_id, button_id, flow=BookingFlow(page_id, button_id))
     return conversion.conversion(relevant)
 
 
-def booking_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def button_click_through(
+    spark: SparkSession, data_dir: str, page_id: str | None = None, button_id: str | None = None
+) -> DataFrame:
+    """Give the click-through rate of every button on every page, or of the chosen ones."""
+    return conversion.click_through(_topic(data_dir).read(spark), page_id, button_id)
+
+
+def booking_funnel_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    page_id: str = BookingFlow.page_id,
+    button_id: str = BookingFlow.button_id,
+) -> DataFrame:
     """Follow each day's customers from the app through booking page and Book Now to a ride."""
-    return conversion.daily_funnel(_actions(spark, data_dir), _bookings(spark, data_dir))
+    actions = _actions(spark, data_dir, flow=BookingFlow(page_id, button_id))
+    return conversion.daily_funnel(actions, _bookings(spark, data_dir))
 
 
-def ride_press_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_press_attribution(
+    spark: SparkSession, data_dir: str, button_id: str = BookingFlow.button_id
+) -> DataFrame:
     """Link each ride to the Book Now press that led to it, with the wait until pickup."""
-    presses = _actions(spark, data_dir, BOOKING_FLOW.button_id)
+    presses = _actions(spark, data_dir, button_id, flow=BookingFlow(button_id=button_id))
     return conversion.attribute_rides(_bookings(spark, data_dir), presses)
 
 
 def ios_users(spark: SparkSession, data_dir: str, system: str = "iOS") -> DataFrame:
     """Count the different customers who use the app on one operating system."""
-    return audience.users_on(_actions(spark, data_dir), system)
+    return audience.users_on(_topic(data_dir).read(spark), system)
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +124,11 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.importance(_actions(spark, data_dir))
 
 
+def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long customers stay on each page and how often they scroll down it."""
+    return pages.engagement(_topic(data_dir).read(spark))
+
+
 def conversion_by_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clicks into a table of visits, presses and conversion per hour and system."""
     folder = new_folder(spark, "hourly_conversion")

@@ -8,7 +8,7 @@ PAYLOAD = """CASE WHEN try(json_type(decode(msg_value, 'replace'))) = 'OBJECT'
 
 CLICKS = rf"""payloads AS MATERIALIZED (SELECT *, {PAYLOAD} AS payload FROM click_messages),
 clicks AS (
-    SELECT msg_value,
+    SELECT msg_value, msg_key, msg_time,
         try_cast(regexp_extract(payload ->> 'customer_id', '^[+-]?\d+$') AS BIGINT) AS customer_id,
         payload ->> 'app_version' AS app_version,
         payload ->> 'OS_version' AS OS_version,
@@ -28,7 +28,8 @@ CLICK_TIME = r"""try_strptime(
 
 ACTIONS = f"""{CLICKS},
 actions AS MATERIALIZED (
-    SELECT customer_id, {CLICK_TIME} AS moment, lower(OS_version) AS os, page_id,
+    SELECT customer_id, {CLICK_TIME} AS moment, lower(OS_version) AS os, page_id, msg_time,
+        lower(is_scroll_down) = 'yes' AS scrolls,
         lower(is_page_view) = 'yes' AS is_view,
         is_view AND page_id = '{BOOKING_FLOW.page_id}' AS is_visit,
         lower(is_button_click) = 'yes' AND button_id = '{BOOKING_FLOW.button_id}' AS is_press
@@ -38,7 +39,7 @@ attributable AS (FROM actions WHERE customer_id IS NOT NULL AND moment IS NOT NU
 CONVERSION = """count(*) FILTER (is_visit) AS visits, count(*) FILTER (is_press) AS presses,
     presses / nullif(visits, 0) AS conversion_ratio"""
 
-CLICKSTREAM_FLATTEN = f"WITH {CLICKS} SELECT * EXCLUDE (msg_value) FROM clicks"
+CLICKSTREAM_FLATTEN = f"WITH {CLICKS} SELECT * EXCLUDE (msg_value, msg_key, msg_time) FROM clicks"
 
 CLICK_PAYLOAD_KEY_AUDIT = f"""
     WITH {CLICKS},
@@ -132,6 +133,32 @@ PAGE_TRANSITIONS = f"""
         count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
     FROM moves GROUP BY from_page, to_page"""
 
+PAGE_ENGAGEMENT = f"""
+    WITH {ACTIONS},
+    page_views AS (
+        SELECT *, lead(moment) OVER (PARTITION BY customer_id ORDER BY moment, page_id) AS next,
+            least(next, moment + INTERVAL 30 MINUTES) AS ends
+        FROM (SELECT DISTINCT customer_id, moment, page_id
+            FROM attributable WHERE is_view AND page_id IS NOT NULL))
+    SELECT page_id, count(*) AS views, count(DISTINCT customer_id) AS viewers,
+        count(*) FILTER (EXISTS (
+            FROM attributable a
+            WHERE scrolls AND a.customer_id = v.customer_id AND a.page_id = v.page_id
+                AND a.moment >= v.moment AND a.moment < v.ends)) AS scrolled_views,
+        median(epoch(next - moment)) FILTER (next = ends) AS median_dwell_seconds
+    FROM page_views v GROUP BY page_id"""
+
+BUTTON_CLICK_THROUGH = f"""
+    WITH {CLICKS},
+    pressed AS (FROM clicks WHERE lower(is_button_click) = 'yes' AND button_id IS NOT NULL)
+    SELECT *, presses / nullif(visits, 0) AS click_through_rate FROM (
+        SELECT page_id, button_id,
+            (SELECT count(*) FROM clicks c
+                WHERE c.page_id = p.page_id AND lower(c.is_page_view) = 'yes') AS visits,
+            count(*) AS presses,
+            (SELECT count(*) FROM pressed q WHERE q.button_id = p.button_id) AS all_presses
+        FROM pressed p WHERE page_id IS NOT NULL GROUP BY page_id, button_id)"""
+
 # The true counts that the sketches estimate.
 EXACT_ACTIVE_USERS = f"""
     WITH {ACTIONS}

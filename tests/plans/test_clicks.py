@@ -1,11 +1,13 @@
 """Parsing clicks, and the click streams across restarts and replays."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from lakeworks.plans.clicks import landing, streams
+from lakeworks.plans.clicks import compaction, landing, streams, timely_abandonment
 from lakeworks.plans.clicks.abandonment import AbandonedVisits, start_abandoned_visits
 from lakeworks.plans.clicks.messages import (
     BOOKING_FLOW,
@@ -13,6 +15,7 @@ from lakeworks.plans.clicks.messages import (
     message_actions,
     payload_key_audit,
 )
+from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.streaming.sinks import ONCE
 from tests.support.builders import Producer, assert_rows, at, messages
 
@@ -33,8 +36,8 @@ def deliver(spark, tmp_path):
     """Send payloads, then start a job from its checkpoint and let it drain the topic."""
     producer = Producer(spark, tmp_path)
 
-    def run(start, outputs, *payloads, **options):
-        producer.send(*payloads)
+    def run(start, outputs, *payloads, arrival="2024-04-01", **options):
+        producer.send(*payloads, arrival=arrival)
         checkpoint = str(tmp_path / "checkpoint")
         start(producer.stream(), *outputs, checkpoint, ONCE, **options).awaitTermination()
 
@@ -45,6 +48,9 @@ def test_only_a_whole_json_object_gives_a_click(spark):
     # The corrupted payloads are made up for the test.
     broken = [b'{"customer_id": 1', b'{"customer_id": 1, "a": yes}', b"{'customer_id': 1}"]
     broken += [b'{"customer_id": 1}}', b'{"customer_id": 1} {}', b'[{"customer_id": 1}]', b"", None]
+    broken += [b'{"customer_id":1},"x":2', b'{"customer_id":2},"_end":""} junk']
+    broken += [b'{"customer_id":4},"payload":{"customer_id":99}', b'{"customer_id":5},"":{}']
+    broken += [b'{"customer_id":6}}} junk', b'{"customer_id":7}},"x":{"y":{}']
     old_app = {"customer_id": "7", "os_version": "iOS", "timestamp\n": "2024-03-04 00:25:46\n"}
     clicks = flatten(messages(spark, old_app, *broken), ["customer_id", "OS_version", "timestamp"])
     assert_rows(clicks, [(7, None, "2024-03-04 00:25:46"), *[(None, None, None)] * len(broken)])
@@ -93,6 +99,57 @@ def test_a_late_click_joins_two_sessions_and_a_replay_changes_nothing(spark, tmp
     assert_rows(sessions.read().drop("batch_id"), expected)
 
 
+def test_a_click_with_a_wrong_clock_rewrites_no_other_day(spark, tmp_path):
+    def add(batch_id, *clicks):
+        streams.add_to_sessions(sessions, message_actions(messages(spark, *clicks)), batch_id)
+
+    sessions = streams.session_table(spark, str(tmp_path))
+    overnight = [click("07 23:00"), click("07 23:30"), click("08 00:00")]
+    add(0, click("04 10:00"), click("05 10:00"), click("06 10:00"), *overnight)
+    unrelated = set(tmp_path.glob("period=2024-03-0[456]/*"))
+    add(1, click("07 22:40"), click("07 22:40") | {"timestamp": "2001-01-01 00:00:00"})
+    assert set(tmp_path.glob("period=2024-03-0[456]/*")) == unrelated
+    assert_rows(sessions.read().select("click_count"), [(1,), (1,), (1,), (1,), (4,)])
+
+
+def test_compaction_touches_only_new_dates_and_survives_a_stop(spark, tmp_path, deliver):
+    landed, archive = str(tmp_path / "landed"), tmp_path / "archive"
+    deliver(landing.start_landing, [landed], click("04 10:00"), click("05 10:00"), None)
+    compaction.compact_landed(spark, landed, str(archive))
+    untouched = set(archive.glob("period=2024-03-05/*"))
+
+    def stop_afterwards(table, partitions, publish=PartitionedTable.publish):
+        publish(table, partitions)
+        raise InterruptedError
+
+    deliver(landing.start_landing, [landed], click("04 10:00"))
+    with patch.object(PartitionedTable, "publish", stop_afterwards):
+        with pytest.raises(StreamingQueryException):
+            compaction.compact_landed(spark, landed, str(archive))
+    for _ in range(2):
+        compaction.compact_landed(spark, landed, str(archive))
+    dates = compaction.raw_archive(spark, str(archive)).read().select("click_date")
+    assert_rows(dates, [(date(2024, 3, 4),), (date(2024, 3, 4),), (date(2024, 3, 5),), (None,)])
+    assert set(archive.glob("period=2024-03-05/*")) == untouched
+    assert len(list(archive.glob("period=2024-03-04/part-*"))) == 1
+
+
+def test_only_what_arrives_by_the_deadline_counts_for_a_visit(spark, tmp_path, deliver):
+    folder = str(tmp_path / "visits")
+
+    def arrive(time, *payloads):
+        start = timely_abandonment.start_timely_abandonment
+        deliver(start, [folder], *payloads, arrival=f"2024-03-04 {time}")
+
+    arrive("11:00", *(click("04 10:55", VISIT, customer) for customer in (1, 2, 3, 3)))
+    arrive("11:10", click("04 11:05", PRESS, 1), click("04 11:06", PRESS, 2))
+    arrive("11:10:01", click("04 11:00", PRESS, 3), click("04 10:55", VISIT, 4))
+    arrive("12:00", b"any message moves the clock")
+    expected = [(customer, march("04 10:55"), march("04 11:10"), 3) for customer in (2, 3)]
+    assert_rows(timely_abandonment.read_timely_abandonment(spark, folder), expected)
+    assert spark.read.parquet(f"{tmp_path}/checkpoint/signals/1").isEmpty()
+
+
 def test_a_late_press_corrects_its_hour(spark, tmp_path, deliver):
     path = str(tmp_path / "hours")
     deliver(streams.start_hourly_conversion, [path], click("04 10:05", VISIT), click("20 08:00"))

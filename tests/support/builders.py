@@ -44,9 +44,9 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert not missing and not surplus, f"missing: {dict(missing)}, surplus: {dict(surplus)}"
 
 
-def _messages(payloads: tuple, first_offset: int = 0) -> pa.Table:
+def _messages(payloads: tuple, first_offset: int = 0, arrival: str = "2024-04-01") -> pa.Table:
     values = [json.dumps(p).encode() if isinstance(p, dict) else p for p in payloads]
-    records = [(first_offset + n, 0, at("2024-04-01"), None, v) for n, v in enumerate(values)]
+    records = [(first_offset + n, 0, at(arrival), None, v) for n, v in enumerate(values)]
     return _arrow(MESSAGE_SCHEMA, records)
 
 
@@ -64,10 +64,10 @@ class Producer:
         self.folder = parent / "topic"
         self.folder.mkdir()
 
-    def send(self, *payloads: dict | bytes | None) -> None:
+    def send(self, *payloads: dict | bytes | None, arrival: str = "2024-04-01") -> None:
         name = f"{uuid.uuid4().hex}.parquet"
         # Written under a hidden name first, so that a running stream never sees half a file.
-        pq.write_table(_messages(payloads, self._sent), self.folder / f".{name}")
+        pq.write_table(_messages(payloads, self._sent, arrival), self.folder / f".{name}")
         (self.folder / f".{name}").rename(self.folder / name)
         self._sent += len(payloads)
 

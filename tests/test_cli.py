@@ -12,7 +12,7 @@ from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.jdbc import JdbcDatabase
 from lakeworks.sources.parquet import read_table, table_path
 from lakeworks.workspace import unique_name
-from tests.support.builders import assert_rows, listed
+from tests.support.builders import assert_rows, listed, messages
 from tests.support.comparison import assert_matches_sql
 
 
@@ -73,6 +73,26 @@ def test_a_query_takes_its_parameters_as_options(data, run):
     assert {str(day) for day, in listed(forecast, "forecast_date")} == {"2023-06-01", "2023-06-02"}
 
 
+def test_conversion_goes_by_the_ids_that_are_given(spark, run, tmp_path):
+    visit = {"page_id": "cart", "is_page_view": "Yes"}
+    press = {"page_id": "cart", "button_id": "pay", "is_button_click": "Yes"}
+    clicks = messages(spark, visit, visit, press, press | {"button_id": "back"})
+    clicks.write.parquet(table_path(tmp_path, "click_messages"))
+    ids = "--page-id cart --button-id pay"
+    assert_rows(run(f"query conversion_overall @ {ids}"), [(2, 1, 0.5)])
+    assert_rows(run(f"query conversion_per_customer @ {ids}"), [(None, 2, 1, 0.5)])
+    assert_rows(run(f"query button_click_through @ {ids}"), [("cart", "pay", 2, 1, 1, 0.5)])
+
+
+def test_a_report_is_shown_whole_unless_rows_are_limited(spark, data, run, capsys):
+    command = f"query tips_per_day {data['sf0.001']}"
+    days = run(command).count()
+    for option, rows in (("", days), ("--rows 5", 5)):
+        main(f"{command} {option}".split(), spark)
+        assert len(capsys.readouterr().out.splitlines()) == 1 + rows
+    assert days > 100
+
+
 # Commands run in turn, and a folder that must then hold rows.
 SHORT_CHAINS = [
     (["atm infer_types @atm_extract", "atm validate @atm_extract @out @bad"], "out"),
@@ -87,6 +107,9 @@ SHORT_CHAINS = [
         ["clicks watch_visits {clicks} @out @state --every once", "clicks finish_visits @out"],
         "out/abandoned",
     ),
+    (["clicks report_abandoned {clicks} @out @state --every once --wait-minutes 2"], "out"),
+    (["clicks land {clicks} @landed @state --every once", "clicks compact @landed @out"], "out"),
+    (["retail alerts {invoices} @out @state --every once --start earliest --factor 1.5"], "out"),
     (["retail kpi_feed {invoices} @out @state --every once --start earliest --by-country"], "out"),
     (["retail country_totals {invoices} @out @state --every once"], "out/totals"),
     (["retail report {invoices} 2024-04-01T12:00 @out --minutes 30"], "out/by_country"),
