@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.integers import floor_divide
 from lakeworks.functions.times import MICROS_PER_SECOND
+from lakeworks.operators.sequences import Sequences
 from lakeworks.session import shuffle_partitions
 from lakeworks.workspace import materialize
 
@@ -66,3 +67,31 @@ def _slot_width(length: Column) -> Column:
     seconds = length / (_SLOTS_PER_INTERVAL * MICROS_PER_SECOND)
     steps = F.greatest(F.ceil(F.log(float(_WIDTH_STEP), seconds)), F.lit(0))
     return F.pow(F.lit(_WIDTH_STEP), steps).cast("bigint") * MICROS_PER_SECOND
+
+
+def daily_concurrency(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Give each ``date`` the number of ``intervals`` open on it, their ``peak`` and ``peak_time``.
+
+    Intervals exclude their end, and empty ones are left out. One running sum over all starts and
+    ends, computed in slices, gives the number that is open from each instant to the next.
+    """
+    instants = (
+        rows.where(F.col(end) > F.col(start))
+        .selectExpr(f"stack(2, `{start}`, 1, `{end}`, -1) AS (time, step)")
+        .groupBy("time")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("begun"))
+    )
+    timeline = Sequences([], "time")
+    levels = timeline.running_sum(timeline.split(instants), "open", F.col("step"))
+    levels = timeline.lead(materialize(levels), "until", F.col("time")).where("open > 0")
+    dates = F.expr("explode(sequence(date(time), date(until - INTERVAL 1 MICROSECOND)))")
+    since = F.greatest("time", F.col("date").cast("timestamp"))
+    return (
+        levels.withColumn("date", dates)
+        .groupBy("date")
+        .agg(
+            F.expr("sum(if(time <= timestamp(date), open, begun))").alias("intervals"),
+            F.max("open").alias("peak"),
+            F.min_by(since, F.struct(-F.col("open"), since)).alias("peak_time"),
+        )
+    )

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.operators.intervals import daily_concurrency
 from lakeworks.operators.profiling import column_profile, key_conflicts
 from lakeworks.plans.clicks.messages import flatten
 from lakeworks.plans.rides import changes, customers, drivers, models, places, reports
@@ -65,6 +66,12 @@ def booking_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.changed_fields(_updates(spark, data_dir))
 
 
+def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each day's greatest number of rides under way at once, and when it is reached."""
+    days = daily_concurrency(_bookings(spark, data_dir), "pickup_timestamp", "drop_timestamp")
+    return days.toDF("trip_date", "rides", "peak_rides", "peak_time")
+
+
 def bookings_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bookings per calendar week, from Monday."""
     return reports.bookings_per(_bookings(spark, data_dir), "week")

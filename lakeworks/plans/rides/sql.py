@@ -241,3 +241,18 @@ CUSTOMER_HABITS = """
             AS recency_days,
         count(*) FILTER (tip_amount > 0) / count(*) AS tipped_share
     FROM bookings WHERE customer_id IS NOT NULL AND pickup_timestamp IS NOT NULL GROUP BY 1"""
+
+PEAK_CONCURRENT_RIDES = """
+    WITH ride_days AS (
+        SELECT pickup_timestamp, drop_timestamp,
+            unnest(range(date_trunc('day', pickup_timestamp), drop_timestamp, INTERVAL 1 DAY))
+                AS day
+        FROM bookings WHERE drop_timestamp > pickup_timestamp),
+    steps AS (
+        SELECT day, greatest(pickup_timestamp, day) AS moment, 1 AS step FROM ride_days
+        UNION ALL SELECT day, drop_timestamp, -1 FROM ride_days),
+    levels AS (SELECT *, sum(step) OVER (PARTITION BY day ORDER BY moment) AS under_way FROM steps)
+    SELECT day::DATE AS trip_date, count(*) FILTER (step = 1) AS rides,
+        max(under_way)::BIGINT AS peak_rides,
+        first(moment ORDER BY under_way DESC, moment) AS peak_time
+    FROM levels GROUP BY day"""

@@ -23,6 +23,8 @@ TABLES = (
     "click_messages",
     "invoice_messages",
     "invoice_archive",
+    "documents",
+    "pages",
 )
 ONE_LINE_TEXTS = [
     *("", " ", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "null", "0042", "#1"),

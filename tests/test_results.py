@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from lakeworks.plans.retail import queries as retail
 from lakeworks.plans.retail import sql as retail_sql
 from lakeworks.plans.rides import queries as rides
 from lakeworks.plans.rides import sql as rides_sql
+from lakeworks.workspace import as_table, materialize
 from tests.support.comparison import assert_matches_sql
 
 _PACKAGES = [(atm, atm_sql), (rides, rides_sql), (clicks, clicks_sql), (retail, retail_sql)]
@@ -26,12 +28,39 @@ QUERIES = {
 EXACT = [name for name, (_, statement) in QUERIES.items() if statement]
 
 
+def require_sound_plan(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+def with_plan_check(action):
+    def checked(rows, *arguments, **options):
+        require_sound_plan(rows)
+        return action(rows, *arguments, **options)
+
+    return checked
+
+
 def check(spark, name, data_dir):
     query, statement = QUERIES[name]
     result = query(spark, data_dir)
     assert_matches_sql(result, statement, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    require_sound_plan(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inner_plans(spark):
+    """Check the plan of everything that a query stores on its way, too."""
+    frame = type(spark.range(0))
+    checkpoint, write = map(with_plan_check, (frame.checkpoint, frame.write.fget))
+    with patch.multiple(frame, checkpoint=checkpoint, write=property(write)):
+        yield
+
+
+def test_a_stored_cross_join_would_be_noticed(spark):
+    for store in (materialize, as_table):
+        with pytest.raises(AssertionError):
+            store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 @pytest.fixture(scope="module")
