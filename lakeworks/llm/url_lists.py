@@ -70,7 +70,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     # No rule can tell apart URLs that agree in this many labels and segments.
     place_and_day = {
-        "host": F.substring_index(_host(F.col("url")), ".", labels),
+        "host": F.substring_index(_host(F.col("url")), ".", -labels),
         "path": F.array_join(F.slice(_path_segments(F.col("url")), 1, segments), "/"),
         "day": F.col("fetched_at").try_cast("timestamp").cast("date"),
     }
