@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, also where they were lightly edited.
 
 The filter is that of Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
-ε-Matches over a Given Length" (2006). An edit destroys at most q of a window's q-grams. So a window
+e-Matches over a Given Length" (2006). An edit destroys at most q of a window's q-grams. So a window
 of w characters that occurs with at most k edits shares at least w + 1 - (k + 1)q of them with the
 document, on k + 1 adjacent diagonals. Shared q-grams are counted in bands of diagonals that overlap
 by k, and only the regions that reach the bound are aligned, within their band. No match is lost.

@@ -10,6 +10,7 @@ import math
 import re
 import string
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -97,12 +98,24 @@ def _ipv4(value: str, exchange: Exchange) -> str:
     return _refill(value, "[0-9]+", exchange(list(map(int, octets)), alphabets))
 
 
-def _date(order: str, value: str, exchange: Exchange) -> str:
-    """Exchange the day itself, so that it stays linked across ways of writing it."""
-    fields = order.split()
-    day = date(**dict(zip(fields, map(int, re.findall("[0-9]+", value)))))
-    [ordinal] = exchange([day.toordinal()], [_DAYS])
-    return _refill(value, "[0-9]+", (getattr(date.fromordinal(ordinal), f) for f in fields))
+def _date_fields(value: str) -> list[str]:
+    """A date with slashes has its month first, unless that is impossible."""
+    first = re.match("[0-9]+", value)[0]
+    if len(first) == 4:
+        return ["year", "month", "day"]
+    month_first = "/" in value and int(first) <= 12
+    return ["month", "day", "year"] if month_first else ["day", "month", "year"]
+
+
+def _date(value: str, exchange: Exchange) -> str:
+    """Exchange the day itself, until it is one that can be written in just the same way."""
+    fields = _date_fields(value)
+    ordinal = date(**dict(zip(fields, map(int, re.findall("[0-9]+", value))))).toordinal()
+    while True:
+        [ordinal] = exchange([ordinal], [_DAYS])
+        written = _refill(value, "[0-9]+", (getattr(date.fromordinal(ordinal), f) for f in fields))
+        if len(written) == len(value) and _date_fields(written) == fields:
+            return written
 
 
 def _email(value: str, exchange: Exchange) -> str:
@@ -121,12 +134,10 @@ _FORMATS = (
     ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?", _iban),
     ("card", r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     ("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    ("date", r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}", partial(_date, "year month day")),
-    ("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", partial(_date, "day month year")),
-    ("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", partial(_date, "month day year")),
+    ("date", r"[0-9]{4}(?:[-/][0-9]{1,2}){2}|(?:[0-9]{1,2}[-./]){2}[0-9]{4}", _date),
     ("ipv4", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
     ("phone", r"(?:\+1[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}", _phone),
-    ("phone", r"\+[1-9](?:[ -]?[()]?[ -]?[0-9]){7,14}", _phone),
+    ("phone", r"\+[1-9](?:[ -]?[()]?[ -]?[0-9]){7,14}(?!/[0-9])", _phone),
 )
 # A value is no part of a longer word or number, but a date may be followed by a time.
 _CANDIDATE = re.compile(
@@ -138,33 +149,44 @@ _CANDIDATE = re.compile(
 
 def rewrite(text: str, key: bytes, steps: int = 1) -> tuple[str, list[tuple[str, int, int]]]:
     """Return a text with pseudonyms, and their kinds and places; ``steps=-1`` restores it."""
-    spans = []
-
-    def replace(match: re.Match) -> str:
-        kind, _, rewriting = _FORMATS[match.lastindex - 1]
-        try:
-            pseudonym = rewriting(match[0], partial(_exchange, key, kind, steps))
-        except ValueError:
-            return match[0]
-        spans.append((kind, *match.span()))
-        return pseudonym
-
-    return _CANDIDATE.sub(replace, text), spans
+    parts, spans, copied, searched = [], [], 0, 0
+    while candidate := _CANDIDATE.search(text, searched):
+        start = candidate.start()
+        if found := _valid_value(candidate, key, steps):
+            kind, pseudonym = found
+            parts += [text[copied:start], pseudonym]
+            copied = start + len(pseudonym)
+            spans.append((kind, start, copied))
+        searched = max(start + 1, copied)
+    return "".join([*parts, text[copied:]]), spans
+
+
+def _valid_value(candidate: re.Match, key: bytes, steps: int) -> tuple[str, str] | None:
+    """Return a candidate's kind and pseudonym, dropping groups from its end until it is valid."""
+    while candidate:
+        kind, _, rewriting = _FORMATS[candidate.lastindex - 1]
+        with suppress(ValueError):
+            return kind, rewriting(candidate[0], partial(_exchange, key, kind, steps))
+        candidate = _CANDIDATE.match(candidate[0].rpartition(" ")[0])
+    return None
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` and add ``pii_spans``: ``kind``, ``start`` and ``end`` in code points.
 
     The kinds are card numbers and IBANs with right check digits, issuable social security numbers,
-    IPv4 addresses, phone numbers, e-mail addresses, and real dates of 1900 to 2099 written as
-    2024-12-31, 31.12.2024 or 12/31/2024. Anything else stays as it is, and a null text stays null
+    IPv4 addresses, phone numbers, e-mail addresses, and real dates of 1900 to 2099 in digits, like
+    2024-12-31, 1.12.2024 or 12/31/2024. Anything else stays as it is, and a null text stays null
     with no spans. Rows are rewritten one by one, so ids may be null or repeated.
     """
     return _rewrite_rows(docs, key, 1)
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``; only the texts and the key are needed."""
+    """Undo ``pseudonymize``; only the texts and the key are needed.
+
+    This fails only for a pseudonym that by chance forms a valid value with the digits next to it.
+    """
     return _rewrite_rows(docs, key, -1)
 
 
