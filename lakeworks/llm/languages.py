@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.corpus import stored, text_or_empty
 from lakeworks.llm.texts import chunks, fold, gram_hashes, owners, per_text, sums
-from lakeworks.session import setting
 
 UNDETERMINED = "und"
 _GRAM_LENGTHS = (2, 3, 5)
@@ -67,16 +66,14 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 5_000) -> Lan
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", text_or_empty().alias("text"), F.xxhash64("text").alias("lot"))
-    lots = _last_lots(usable, texts_per_language)
-    languages, codewords = sorted(lots), make_codewords(len(lots))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("lot")).take(_MAX_LANGUAGES + 1)
+    if len(sizes) > _MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
+    languages, codewords = sorted(name for name, _ in sizes), make_codewords(len(sizes))
     if len(languages) < 2:
         return LanguageModel(languages, codewords, codewords, np.zeros((0, _BUCKETS), np.float32))
 
-    quotas = [(name, number, lots[name]) for number, name in enumerate(languages)]
-    quotas = labelled.sparkSession.createDataFrame(quotas, "lang string, number int, last bigint")
-    sample = usable.join(F.broadcast(quotas), "lang").where("lot <= last")
-    sample = stored(sample.select("number", "text").distinct(), "language_sample")
-
+    sample = stored(_sample(usable, sorted(sizes), texts_per_language), "language_sample")
     shares = _gram_shares(sample, len(languages))
     sides = [(side / side.sum(axis=0)).T @ shares for side in (codewords > 0, codewords < 0)]
     positive, negative = (np.log(side + _SMOOTHING / _BUCKETS) for side in sides)
@@ -120,19 +117,22 @@ def decode(margins: np.ndarray, codewords: np.ndarray, loss_weights: np.ndarray)
     return nearness / nearness.sum(axis=1, keepdims=True)
 
 
-def _last_lots(usable: DataFrame, quota: int) -> dict[str, int]:
-    """Return for each language the largest of its ``quota`` least distinct lots.
+def _sample(usable: DataFrame, sizes: list[tuple[str, int]], quota: int) -> DataFrame:
+    """Return each language's ``number`` with its ``quota`` distinct texts of least lot.
 
-    Spark applies the limit in every task before it brings a language's rows together.
+    Lots are uniform, so a language's size tells how few of them can be among the least. All other
+    texts are passed over where they lie.
     """
-    place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY lot)")
-    lots = usable.select("lang", "lot").distinct().withColumn("place", place)
-    last_lots = lots.where(F.col("place") <= quota).groupBy("lang").agg(F.max("lot"))
-    with setting(usable.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", quota):
-        found = dict(last_lots.take(_MAX_LANGUAGES + 1))
-    if len(found) > _MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
-    return found
+    shares = [(name, n, 1.5 * (quota + 20) / size) for n, (name, size) in enumerate(sizes)]
+    shares = usable.sparkSession.createDataFrame(shares, "lang string, number int, share double")
+    return (
+        usable.join(F.broadcast(shares), "lang")
+        .where(F.col("lot") / 2.0**64 + 0.5 <= F.col("share"))
+        .distinct()
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY number ORDER BY lot)"))
+        .where(F.col("place") <= quota)
+        .select("number", "text")
+    )
 
 
 def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
