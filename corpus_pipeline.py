@@ -7,12 +7,13 @@ null, and an empty table gives an empty one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.llm.corpus import read_benchmark, read_documents, read_labels, stored
+from lakeworks.llm.corpus import read_benchmark, read_documents, read_labels
 from lakeworks.llm.decontamination import drop_contaminated
 from lakeworks.llm.exact_duplicates import drop_exact_duplicates
 from lakeworks.llm.quality import resample
 from lakeworks.llm.queries import packing_manifest
 from lakeworks.llm.simhash import drop_near_duplicates
+from lakeworks.workspace import as_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = as_table(stage(spark, docs, sf_dir), name)
     return docs

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from lakeworks.llm.corpus import keep_once, stored, text_hash, text_or_empty
+from lakeworks.llm.corpus import keep_once, text_hash, text_or_empty
 from lakeworks.llm.texts import chunks, per_text
 from lakeworks.operators.joins import Lookup
 from lakeworks.session import shuffle_partitions
 from lakeworks.sources.folders import Folder
-from lakeworks.workspace import new_folder, unique_name
+from lakeworks.workspace import as_table, new_folder, unique_name
 
 _KEY_BITS = 63
 # This bounds the directory to a million slots. Buckets then grow instead; owners stream them.
@@ -129,7 +129,7 @@ class TextIndex:
         ``text_hash``. Every row counts, even a repeated one, and equal texts under one id share
         their result. A null id is kept only if its text has no other.
         """
-        rows = stored(_describe(docs, self._hash_bits), "text_keys")
+        rows = as_table(_describe(docs, self._hash_bits), "text_keys")
         old = self.directory()
         touched = _loads(rows, old.depth) > 0
         earlier = self._read(old.locations(touched))

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.corpus import stored, text_or_empty
+from lakeworks.llm.corpus import text_or_empty
 from lakeworks.llm.texts import chunks, fold, gram_hashes, owners, per_text, sums
+from lakeworks.workspace import as_table
 
 UNDETERMINED = "und"
 _GRAM_LENGTHS = (2, 3, 5)
@@ -73,7 +74,7 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 5_000) -> Lan
     if len(languages) < 2:
         return LanguageModel(languages, codewords, codewords, np.zeros((0, _BUCKETS), np.float32))
 
-    sample = stored(_sample(usable, sorted(sizes), texts_per_language), "language_sample")
+    sample = as_table(_sample(usable, sorted(sizes), texts_per_language), "language_sample")
     shares = _gram_shares(sample, len(languages))
     sides = [(side / side.sum(axis=0)).T @ shares for side in (codewords > 0, codewords < 0)]
     positive, negative = (np.log(side + _SMOOTHING / _BUCKETS) for side in sides)

@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.corpus import stored, text_or_empty
+from lakeworks.llm.corpus import text_or_empty
 from lakeworks.llm.pretokens import CHUNK_BYTES, ID_TYPE, CachingEncoder, split
 from lakeworks.llm.texts import chunks, flat_bytes, ranges
 from lakeworks.operators.numbering import number_rows
+from lakeworks.workspace import as_table
 
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -76,9 +77,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to the result of ``cut_pieces``.
 
     Only ``doc_id``, ``start`` and ``length`` are needed. Pieces of equal length are taken in the
-    order of a hash of their identity, so the result does not depend on the partitioning.
+    order of a hash of their identity, so the result does not depend on the partitioning. No piece
+    is cut again, so padding remains where the corpus has nothing short enough to fill a gap.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = as_table(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     placements = np.array(list(_placements(histogram, capacity)), np.int64)
     plan = pa.table(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.corpus import stored, text_or_empty
+from lakeworks.llm.corpus import text_or_empty
 from lakeworks.llm.texts import byte_classes, chunks, classify, flat_bytes, per_text, sums
 from lakeworks.operators.numbering import number_rows
+from lakeworks.workspace import as_table
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -76,7 +77,7 @@ def resample(
     """
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     judged = judged.agg((F.min("quality") > 0).alias("good"))
-    judged = stored(judged.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
+    judged = as_table(judged.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
 
     def with_labels(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(judged), "doc_id", "left")
@@ -85,7 +86,7 @@ def resample(
     log_weight, noise = _log_weight(log_ratios), _gumbel_noise(seed)
     weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
     weighed = weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
-    weighed = stored(weighed, "weights")
+    weighed = as_table(weighed, "weights")
     if size is None:
         size = weighed.where(F.col("log_weight") > _parting_weight(with_labels(weighed))).count()
 

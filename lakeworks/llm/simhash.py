@@ -2,11 +2,12 @@
 
 If two fingerprints differ in at most ``d`` bits and are cut into ``d // 2 + 1`` segments, then one
 segment differs in at most one bit. Blanking out that bit makes the segments equal. So every
-fingerprint is indexed under 64 signatures, one per wildcard position; fingerprints with an equal
-signature are brought together and verified by their true distance.
+fingerprint is indexed under 64 signatures, one per wildcard position. The index is joined with
+itself on equal signatures, and each pair is verified by its true distance.
 
-Copies are collapsed before they are indexed, crowded signatures are tiled over many tasks, and a
-task emits only enough links to connect what it verified, never all pairs.
+Copies are collapsed before they are indexed, and crowded signatures are tiled over many tasks. The
+join is a sort-merge whose merge step also verifies, so that a task emits only enough links to
+connect what it found, never all pairs.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lakeworks.llm.corpus import keep_once, stored, text_hash
+from lakeworks.llm.corpus import keep_once, text_hash
 from lakeworks.llm.texts import per_text
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.joins import Lookup
+from lakeworks.workspace import as_table
 
 _BITS = 64
 _SEED = 42
@@ -62,19 +64,19 @@ def near_duplicate_groups(
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     signed = per_text(fingerprints, "bigint").alias("fingerprint")
-    rows = stored(docs.select("doc_id", text_hash(), signed), "fingerprints")
+    rows = as_table(docs.select("doc_id", text_hash(), signed), "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    distinct = as_table(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
 
     links = near_links(distinct.select("fingerprint"), max_distance)
     members = connected_components(links).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(members, "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
-    grouped = stored(grouped, "groups")
-    leaders = stored(grouped.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    grouped = as_table(grouped, "groups")
+    leaders = as_table(grouped.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     led = Lookup(leaders, ["component"]).join(grouped).select("fingerprint", "leader")
     return (
-        Lookup(stored(led, "members"), ["fingerprint"])
+        Lookup(as_table(led, "members"), ["fingerprint"])
         .join(rows)
         .select(
             "doc_id",
@@ -102,7 +104,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, slice_rows: int = 1 <
     segments = _segments(max_distance)
     signature = F.explode(F.concat(*(_variants(F.col("fingerprint"), bits) for bits in segments)))
     indexed = fingerprints.select("fingerprint", signature.alias("signature"))
-    crowded = stored(_crowded_signatures(fingerprints, segments, slice_rows), "crowded")
+    crowded = as_table(_crowded_signatures(fingerprints, segments, slice_rows), "crowded")
 
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other")

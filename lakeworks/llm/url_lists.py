@@ -9,9 +9,10 @@ are broadcast only if they are measured to be small; otherwise hot hosts are sal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.corpus import annotate, stored
+from lakeworks.llm.corpus import annotate
 from lakeworks.operators.joins import Lookup
 from lakeworks.session import use_utc
+from lakeworks.workspace import as_table
 
 # In rising order of precedence among entries that are otherwise tied.
 _ACTIONS = ["remove", "allow", "block"]
@@ -63,7 +64,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     without a host or a time matches nothing and is not blocked. Repeated rows stay repeated.
     """
     use_utc(captures.sparkSession)
-    intervals = stored(validity_intervals(entries), "intervals")
+    intervals = as_table(validity_intervals(entries), "intervals")
     parts = F.split("rule", "/")
     longest = intervals.agg(F.max(F.size(F.split(parts[0], r"\."))), F.max(F.size(parts) - 1))
     labels, segments = (most or 0 for most in longest.first())
@@ -75,7 +76,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "day": F.col("fetched_at").try_cast("timestamp").cast("date"),
     }
     probes = captures.select(*(value.alias(name) for name, value in place_and_day.items()))
-    candidates = stored(_candidate_rules(probes.dropna().distinct()), "candidate_rules")
+    candidates = as_table(_candidate_rules(probes.dropna().distinct()), "candidate_rules")
     active = Lookup(intervals, ["rule"]).join(candidates, "inner")
     active = active.where("valid_from <= day AND (valid_to IS NULL OR day < valid_to)")
 
@@ -90,7 +91,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "active_entries",
         *(f"decisive.{name}" for name in shown),
     )
-    judged = annotate(captures, place_and_day, stored(verdicts, "verdicts"))
+    judged = annotate(captures, place_and_day, as_table(verdicts, "verdicts"))
     return judged.fillna({"blocked": False, "active_entries": 0})
 
 
