@@ -87,23 +87,26 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 5_000) -> Lan
 def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and ``ambiguous``, from the text alone.
 
-    A row is ambiguous if its score leads the next language's by less than ``least_lead``; a tie
-    goes to the first name. A null text, one without a letter, and any text under a model without
-    languages is ``und`` with score 0, and ambiguous. Rows are judged one by one, repeated or not.
+    A row is ambiguous if its score leads the next language's by less than ``least_lead``, as for
+    a very short text. It is too if the next codeword trails by less than that share of what the
+    average one does, as for a mix of two languages. A tie goes to the first name.
+
+    A null text, one without a letter, and any text under a model without languages is ``und`` with
+    score 0, and ambiguous. Rows are judged one by one, repeated or not.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.gram_weights)
     codewords, loss_weights = model.codewords, model.loss_weights
     names = pa.array([UNDETERMINED, *model.languages])
 
     def predict(texts: pa.Array) -> pa.Array:
-        scores = np.zeros((len(texts), max(len(names), 2)))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        choice, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        ambiguous = np.ones(len(texts), bool)
         if len(codewords):
-            decoded = decode(_margins(texts, shared.value), codewords, loss_weights)
-            scores[has_letter, 1:] = decoded[has_letter]
-        second, best = np.sort(scores)[:, -2:].T
-        fields = [names.take(scores.argmax(axis=1)), best, best - second < least_lead]
-        return pa.StructArray.from_arrays(fields, _PREDICTION)
+            rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
+            distances = decode(_margins(texts, shared.value)[rows], codewords, loss_weights)
+            choice[rows] = distances.argmin(axis=1) + 1
+            score[rows], ambiguous[rows] = _confidence(distances, least_lead)
+        return pa.StructArray.from_arrays([names.take(choice), score, ambiguous], _PREDICTION)
 
     prediction = per_text(predict, ", ".join(map(" ".join, _PREDICTION.items())))
     predicted = docs.withColumn("lang_pred", prediction)
@@ -111,11 +114,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float
 
 
 def decode(margins: np.ndarray, codewords: np.ndarray, loss_weights: np.ndarray) -> np.ndarray:
-    """Turn each row of bit margins into scores that add up to 1 and fall with the weighted loss."""
-    distances = np.logaddexp(0, -margins) @ (loss_weights * (codewords > 0)).T
-    distances += np.logaddexp(0, margins) @ (loss_weights * (codewords < 0)).T
-    nearness = np.exp(distances.min(axis=1, keepdims=True) - distances)
-    return nearness / nearness.sum(axis=1, keepdims=True)
+    """Return the weighted loss of each row of bit margins against each codeword."""
+    against_set_bits = np.logaddexp(0, -margins) @ (loss_weights * (codewords > 0)).T
+    return against_set_bits + np.logaddexp(0, margins) @ (loss_weights * (codewords < 0)).T
+
+
+def _confidence(distances: np.ndarray, least_lead: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return the score of the nearest codeword, and whether the next one is too close to it."""
+    behind = np.sort(distances) - distances.min(axis=1, keepdims=True)
+    score = 1 / np.exp(-behind).sum(axis=1)
+    runner_up = behind[:, 1:].min(axis=1, initial=np.inf)
+    is_unsure = score * (1 - np.exp(-runner_up)) < least_lead
+    return score, is_unsure | (runner_up < least_lead * behind.mean(axis=1))
 
 
 def _sample(usable: DataFrame, sizes: list[tuple[str, int]], quota: int) -> DataFrame:

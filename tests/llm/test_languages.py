@@ -37,13 +37,13 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
     code = make_codewords(4)
     even = np.full(code.shape, 1 / 7)
     one_wrong = code[2] * (1 - 2 * np.eye(7))
-    assert (decode(one_wrong, code, even).argmax(axis=1) == 2).all()
+    assert (decode(one_wrong, code, even).argmin(axis=1) == 2).all()
 
     between = np.where(np.cumsum(code[1] != code[2]) <= 2, code[1], code[2])
     forgiving = even.copy()
     forgiving[2] = (between == code[2]) / (between == code[2]).sum()
     [tied], [weighted] = (decode(between[None], code, weights) for weights in (even, forgiving))
-    assert tied[1] == pytest.approx(tied[2]) and weighted[2] > weighted[1]
+    assert tied[1] == pytest.approx(tied[2]) and weighted[2] < weighted[1]
 
 
 @pytest.mark.parametrize("languages", ["ab", "abcdefghijkl"])
@@ -54,6 +54,13 @@ def test_unseen_texts_are_identified(spark, languages):
     assert result.score.between(0, 1).all() and result.ambiguous.mean() < 0.05
 
 
+def test_a_long_text_in_two_languages_is_ambiguous(spark):
+    model = train_languages(labelled(spark, "abcd", range(40)))
+    one, other = speech("a", 99, 300), speech("b", 99, 300)
+    result = identify_languages(documents(spark, [(1, one), (2, f"{one} {other}")]), model)
+    assert_rows(result.select("doc_id", "ambiguous"), [(1, False), (2, True)])
+
+
 def test_odd_rows_and_text_that_could_be_either_language(spark):
     useless = [(None, "unlabelled"), ("c", None), ("d", "123")]
     model = train_languages(with_clashing_columns(labelled(spark, "ab", range(30), useless)))
