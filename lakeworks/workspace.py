@@ -1,6 +1,8 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
+import atexit
 import itertools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -16,17 +18,23 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines can reach, and make sure that checkpoints use it.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session that runs on one machine
-    falls back to a temporary folder.
+    falls back to a temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakeworks-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="lakeworks-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def unique_name(label: str) -> str:
     """Return ``label`` with a suffix that no other run uses; valid as folder or SQL name."""
     return f"{label}_{uuid.uuid4().hex[:16]}"
