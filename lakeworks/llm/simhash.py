@@ -11,7 +11,7 @@ connect what it found, never all pairs.
 """
 
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import islice, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 18
+_FIRST_PARTNERS = 8
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -175,28 +176,33 @@ def _spanning_links(buckets: np.ndarray, values: np.ndarray, max_distance: int)
     """Link each value to the least one that near pairs within buckets connect it to.
 
     A near pair also agrees on one of ``max_distance + 1`` interleaved sets of bits. Comparing only
-    such pairs saves most of the work in the full buckets of a large corpus.
+    such pairs saves most of the work in the full buckets of a large corpus. A crowd of near copies
+    is mostly united by its first few comparisons, and members of one group need no more.
     """
     shared = (buckets == np.roll(buckets, 1)) | (buckets == np.roll(buckets, -1))
     buckets, values = buckets[shared], values[shared]
     nodes, node_of = np.unique(values, return_inverse=True)
     root = np.arange(len(nodes))
-    for first_bit in range(max_distance + 1):
-        keys = buckets ^ (values & _mask(range(first_bit, _BITS, max_distance + 1)))
-        order = np.argsort(keys)
-        keys, value, node = keys[order], values[order], node_of[order]
-        run_ends = np.searchsorted(keys, keys, side="right")
-        rows, gap = np.arange(len(keys)), 1
-        while len(rows := rows[rows + gap < run_ends[rows]]):
-            near = rows[_distances(value[rows], value[rows + gap]) <= max_distance]
-            root = _unite(root, np.stack([node[near], node[near + gap]]))
-            gap += 1
+    masks = [_mask(range(first, _BITS, max_distance + 1)) for first in range(max_distance + 1)]
+    for partners, mask in product([_FIRST_PARTNERS, None], masks):
+        keys = buckets ^ (values & mask)
+        for rows in islice(_pairs_across_groups(keys, root[node_of]), partners):
+            distances = np.bitwise_count((values[rows[0]] ^ values[rows[1]]).view(np.uint64))
+            root = _unite(root, node_of[rows[:, distances <= max_distance]])
     linked = root != np.arange(len(nodes))
     return [nodes[linked], nodes[root[linked]]]
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((left ^ right).view(np.uint64))
+def _pairs_across_groups(keys: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield all pairs of rows with equal keys and different groups, one per row at a time."""
+    order = np.lexsort([groups, keys])
+    keys, groups = keys[order], groups[order]
+    blocks = np.cumsum((keys != np.roll(keys, 1)) | (groups != np.roll(groups, 1)))
+    key_ends = np.searchsorted(keys, keys, side="right")
+    pairs = np.stack([np.arange(len(keys)), np.searchsorted(blocks, blocks, side="right")])
+    while (pairs := pairs.compress(pairs[1] < key_ends[pairs[0]], axis=1)).size:
+        yield order[pairs]
+        pairs[1] += 1
 
 
 def _unite(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
