@@ -1,6 +1,5 @@
 """Parsing JSON payloads once per row, strictly, and without ever failing the job."""
 
-import re
 import secrets
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -20,6 +19,7 @@ _STRICT_JSON = {
 }
 # A key that no payload can know.
 _SEAL = f"k{secrets.token_hex(8)}"
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -34,7 +34,7 @@ def parse_objects(
     """
     for name in _decimal_fields(shape):
         # Spark turns a bare number into text by way of a double, which would lose digits.
-        text = F.regexp_replace(text, rf'("{re.escape(name)}"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+        text = F.regexp_replace(text, rf'"{name}"{_COLON}({_JSON_NUMBER})', f'"{name}":"$1"')
     payload = bind(_read_object(text, _as_text(shape)), lambda value: _from_text(value, shape))
     return compute_once(rows, "payload", payload).select(*keep, "payload")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import period_start
+from lakeworks.operators.json_objects import may_hold
 from lakeworks.plans.clicks.messages import attributable, flatten
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
@@ -12,7 +13,8 @@ _SKETCH_BITS = 14
 
 def users_on(messages: DataFrame, system: str) -> DataFrame:
     """Count the different customers who used the given operating system, whatever its case."""
-    clicks = flatten(messages, ["customer_id", "OS_version"])
+    relevant = messages.where(may_hold(F.lower(F.col("msg_value").cast("string")), system.lower()))
+    clicks = flatten(relevant, ["customer_id", "OS_version"])
     on_system = clicks.where(F.lower("OS_version") == F.lower(F.lit(system)))
     return on_system.agg(F.count_distinct("customer_id").alias("users"))
 
