@@ -134,6 +134,27 @@ def anomaly_scores(bookings: DataFrame) -> DataFrame:
     )
 
 
+def review_yield(scores: DataFrame, fraud_cases: DataFrame) -> DataFrame:
+    """Show what reviewing all rides from each whole ``min_score`` up would have found.
+
+    ``hit_rate`` is the share of those rides whose booking id has a confirmed case, and ``recall``
+    their share of all such rides. Rides without a case are not known to be honest.
+    """
+    confirmed = fraud_cases.select("booking_id").dropna().distinct().withColumn("case", F.lit(True))
+    marked = Lookup(materialize(confirmed), ["booking_id"]).join(scores)
+    bands = marked.groupBy(F.floor("anomaly_score").alias("min_score"))
+    bands = bands.agg(F.count("*").alias("rides"), F.count("case").alias("frauds"))
+    downwards = Window.orderBy(F.desc("min_score"))
+    rides, frauds = (F.sum(name).over(downwards) for name in ("rides", "frauds"))
+    return bands.select(
+        "min_score",
+        rides.alias("rides"),
+        frauds.alias("frauds"),
+        (frauds / rides).alias("hit_rate"),
+        F.try_divide(frauds, F.sum("frauds").over(Window.partitionBy())).alias("recall"),
+    )
+
+
 def _deviation(signal: str, least_spread: float) -> Column:
     low, middle, high = (F.col(f"usual_{signal}")[index] for index in range(3))
     spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(least_spread))

@@ -192,3 +192,9 @@ def fare_model(
 def ride_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every ride by how unusual it is, to pick cases for a fraud check."""
     return models.anomaly_scores(_bookings(spark, data_dir))
+
+
+def anomaly_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the anomaly scores against confirmed fraud, to choose from which score to review."""
+    cases = read_table(spark, data_dir, "fraud_cases", "booking_id string")
+    return models.review_yield(ride_anomaly_scores(spark, data_dir), cases)

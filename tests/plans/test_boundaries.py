@@ -10,7 +10,7 @@ from lakeworks.plans.atm.transactions import TRANSACTION_SCHEMA
 from lakeworks.plans.clicks import audience, conversion, pages
 from lakeworks.plans.clicks.messages import message_actions
 from lakeworks.plans.retail.delivery import lateness_losses
-from lakeworks.plans.rides import changes, customers, drivers, places, reports
+from lakeworks.plans.rides import changes, customers, drivers, models, places, reports
 from lakeworks.plans.rides.bookings import BOOKING_SCHEMA
 from lakeworks.streaming.health import partition_health
 from lakeworks.streaming.topics import MESSAGE_SCHEMA
@@ -103,6 +103,14 @@ def test_rides_that_only_touch_are_not_under_way_at_once(spark):
     assert_rows(days, [(date(2024, 3, d), n, peak, march(time)) for d, n, peak, time in expected])
 
 
+def test_several_cases_on_one_ride_are_one_fraud(spark):
+    rows = [("a", 9.0), (None, 9.9), ("b", 2.0), ("c", 1.9)]
+    scores = table(spark, "booking_id string, anomaly_score double", rows)
+    cases = table(spark, "booking_id string", [("a",), ("a",), ("B",), ("c",), (None,)])
+    expected = [(9, 2, 1, 0.5, 0.5), (2, 3, 1, 1 / 3, 0.5), (1, 4, 2, 0.5, 1)]
+    assert_rows(models.review_yield(scores, cases), expected)
+
+
 def test_copies_of_a_key_are_told_from_its_reuse(spark):
     rows = [("copy", None)] * 2 + [("reused", None), ("reused", 1), ("once", 1)] + [(None, 1)] * 2
     conflicts = key_conflicts(table(spark, "id string, value int", rows), "id")

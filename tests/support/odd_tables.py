@@ -23,6 +23,7 @@ TABLES = (
     "click_messages",
     "invoice_messages",
     "invoice_archive",
+    "fraud_cases",
     "documents",
     "pages",
 )
