@@ -22,15 +22,20 @@ class KeyIndex:
 
     def __init__(self, table: PartitionedTable, key: Sequence[str], path: str) -> None:
         self._table, self._key, self._path = table, key, path
-        Folder(table.spark, path).create()
+        self._folder = Folder(table.spark, path)
+        self._folder.create()
 
     def add(self, rows: DataFrame) -> None:
         """Enter rows that are about to be stored."""
-        entries = self._entries(rows).distinct().sortWithinPartitions("bucket")
-        entries.write.mode("append").parquet(self._path)
+        self._entries(rows).distinct().orderBy("bucket").write.mode("append").parquet(self._path)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Return the partitions in which the keys of ``rows`` may be stored."""
+        """Return the partitions in which the keys of ``rows`` may be stored.
+
+        An index that is still empty is first filled from the table.
+        """
+        if not self._folder.names() and self._table.partitions():
+            self.add(self._table.read())
         wanted = self._entries(rows)
         buckets = ", ".join(str(row.bucket) for row in wanted.select("bucket").distinct().collect())
         index = read_parquet(self._table.spark, self._path, "bucket int, hash bigint, day date")

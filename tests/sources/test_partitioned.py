@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from lakeworks.operators.merge import insert_new, plan_upsert
+from lakeworks.sources.key_index import KeyIndex
 from lakeworks.sources.partitioned import PartitionedTable, UnfinishedWrite
 from tests.support.builders import assert_rows, table
 
@@ -52,6 +53,13 @@ def test_a_half_done_swap_can_be_read_and_is_completed_by_the_next_run(spark, st
     assert_rows(stored.read(), [("a", 2, MARCH), *STORED[2:]])
 
 
+def test_an_index_of_an_existing_table_finds_every_partition_of_a_key(spark, stored, tmp_path):
+    index = KeyIndex(stored, ["id"], f"{tmp_path}/_index")
+    changes = table(spark, SCHEMA, [("a", 2, MARCH), ("new", 1, FEBRUARY)])
+    assert index.partitions_of(changes) == {"2024-01", "undated"}
+    assert index.partitions_of(changes.limit(0)) == set()
+
+
 def test_insert_new_adds_each_key_once(spark, stored):
     rows = table(spark, SCHEMA, [("b", 9, MARCH), ("c", 1, MARCH)])
     for _ in range(2):
