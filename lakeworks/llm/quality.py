@@ -30,7 +30,7 @@ _SMOOTHING = 8.0
 # Log ratios are whole multiples of this, so that their sums do not depend on the batching.
 _RESOLUTION = 2.0**-20
 # Weights are only comparable at equal length: a longer text weighs as its average passage does.
-_PASSAGE_WORDS = 128
+_PASSAGE_WORDS = 32
 # Losing a good document is as costly as letting this many bad ones through.
 _COST_OF_LOSS = 5
 

@@ -27,6 +27,14 @@ def test_held_out_good_documents_stay_and_bad_ones_go(spark, data):
     assert kept[1] >= 0.998 and kept[0] <= 0.05
 
 
+def test_a_language_that_the_labels_neglect_is_not_taken_for_junk(spark):
+    foreign = [(300 + n, prose(n, 300, ("zu", "ei", "ach"))) for n in range(12)]
+    short_junk = (400, "ka | " * 6)
+    docs = documents(spark, [*GOOD, *JUNK, *foreign, short_junk])
+    sample = resample(docs, labels(spark, [*LABELS, (300, 1), (301, 1), (302, 1), (400, 0)]))
+    assert_rows(sample.documents.where("doc_id != 400"), [*GOOD, *foreign])
+
+
 def test_odd_rows_are_judged_and_the_kept_ones_come_back_unchanged(spark):
     docs = with_clashing_columns(documents(spark, [*GOOD, *JUNK, *ODD_ROWS]))
     odd_labels = [(None, 1), (101, None), (200, 1), (999, 1), (100, 1)]
