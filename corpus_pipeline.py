@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeworks.llm.corpus import read_benchmark, read_documents, read_labels
 from lakeworks.llm.decontamination import drop_contaminated
 from lakeworks.llm.exact_duplicates import drop_exact_duplicates
+from lakeworks.llm.packing import packing_manifest
 from lakeworks.llm.quality import resample
-from lakeworks.llm.queries import packing_manifest
 from lakeworks.llm.simhash import drop_near_duplicates
 from lakeworks.workspace import as_table
 

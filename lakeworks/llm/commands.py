@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.llm import packing
 from lakeworks.llm.exact_duplicates import TextIndex
-from lakeworks.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from lakeworks.llm.secret_scans import SecretLedger
 from lakeworks.llm.url_lists import judge_captures
 
@@ -14,13 +13,12 @@ def pack(
     documents: str,
     tokenizer: str,
     output: str,
-    capacity: int = SEQUENCE_TOKENS,
-    end_id: int = END_OF_DOCUMENT,
+    capacity: int = packing.SEQUENCE_TOKENS,
+    end_id: int = packing.END_OF_DOCUMENT,
     pad_id: int = 0,
 ) -> None:
     """Write the documents as padded training sequences of token ids."""
-    pieces = packing.cut_pieces(spark.read.parquet(documents), tokenizer, end_id, capacity)
-    packed = packing.pack_pieces(pieces, capacity)
+    packed = packing.pack_documents(spark.read.parquet(documents), tokenizer, end_id, capacity)
     packing.assemble_sequences(packed, capacity, pad_id).write.parquet(output)
 
 

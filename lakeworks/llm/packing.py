@@ -9,21 +9,25 @@ depend on that of the corpus; the pieces find their places in it by a join.
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.corpus import text_or_empty
-from lakeworks.llm.pretokens import CHUNK_BYTES, ID_TYPE, CachingEncoder, split
+from lakeworks.llm.pretokens import CHUNK_BYTES, ID_TYPE, CachingEncoder, split, tokenizer_file
 from lakeworks.llm.texts import chunks, flat_bytes, ranges
 from lakeworks.operators.numbering import number_rows
 from lakeworks.workspace import as_table
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
@@ -38,8 +42,46 @@ class Placement(NamedTuple):
     first_offset: int
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut it only where it exceeds ``capacity`` ids.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    max_padding: float = 0.01,
+    condense: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Return the ``cut_pieces`` of all rows with ``sequence_id`` and ``offset``, gapless from 0.
+
+    Only documents beyond ``capacity`` are cut, unless their lengths fit together so badly that
+    more than ``max_padding`` of the sequences are surplus. Then the longest piece is halved as
+    often as it takes. A manifest can ``condense`` each piece's ``ids`` before it is stored.
+
+    Pieces of equal length are taken in the order of a hash of their identity, so the result does
+    not depend on the partitioning.
+    """
+
+    def stored_pieces(longest: int) -> tuple[DataFrame, dict[int, int]]:
+        pieces = cut_pieces(docs, tokenizer_path, end_id, longest)
+        pieces = as_table(pieces.withColumn("ids", condense(F.col("ids"))), "pieces")
+        return pieces, dict(pieces.groupBy("length").count().collect())
+
+    pieces, histogram = stored_pieces(longest := capacity)
+    while _surplus_share(_cut_lengths(histogram, longest), capacity) > max_padding:
+        longest //= 2
+    if longest < capacity:
+        pieces, histogram = stored_pieces(longest)
+    return _place(pieces, histogram, capacity)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the production settings, and list each piece with a checksum instead of its ids."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    packed = pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, condense=F.crc32)
+    return packed.withColumnRenamed("ids", "ids_crc32")
+
+
+def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int) -> DataFrame:
+    """Encode each text, append ``end_id``, and cut it only where it exceeds ``longest`` ids.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` (little-endian 32-bit numbers) and
     ``doc_tokens`` for each piece. A null or empty text is its end id alone. Every row is encoded,
@@ -54,10 +96,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
         ids = np.insert(data.view(ID_TYPE), id_bounds[1:], end_id)
         totals = np.diff(id_bounds) + 1
 
-        counts = -(-totals // capacity)
+        counts = -(-totals // longest)
         doc = np.repeat(np.arange(len(batch)), counts)
-        starts = ranges(np.zeros_like(counts), counts) * capacity
-        lengths = np.minimum(totals[doc] - starts, capacity)
+        starts = ranges(np.zeros_like(counts), counts) * longest
+        lengths = np.minimum(totals[doc] - starts, longest)
         pieces = [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])]
         return pa.record_batch(
             [batch["doc_id"].take(doc), starts, lengths, pieces, totals[doc]],
@@ -73,33 +115,6 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to the result of ``cut_pieces``.
-
-    Only ``doc_id``, ``start`` and ``length`` are needed. Pieces of equal length are taken in the
-    order of a hash of their identity, so the result does not depend on the partitioning. No piece
-    is cut again, so padding remains where the corpus has nothing short enough to fill a gap.
-    """
-    pieces = as_table(pieces.drop("sequence_id", "offset"), "pieces")
-    histogram = dict(pieces.groupBy("length").count().collect())
-    placements = np.array(list(_placements(histogram, capacity)), np.int64)
-    plan = pa.table(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)
-
-    identified = pieces.select(
-        F.struct("*").alias("piece"), "length", F.xxhash64("doc_id", "start").alias("lot")
-    )
-    ranked = number_rows(identified, ["length", "lot"], "rank", start=0)
-    return (
-        ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
-    )
-
-
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``n_tokens``, ``doc_ids``, ``offsets`` and ``ids``.
 
@@ -171,6 +186,41 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
         yield filling, repeats
 
 
+def _cut_lengths(histogram: Mapping[int, int], longest: int) -> Counter:
+    cut = Counter()
+    for length, count in histogram.items():
+        whole, rest = divmod(length - 1, longest)
+        cut[longest] += whole * count
+        cut[rest + 1] += count
+    return +cut
+
+
+def _surplus_share(histogram: Mapping[int, int], capacity: int) -> float:
+    """Return the share of the planned sequences that the tokens alone would not need."""
+    needed = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    planned = sum(repeats for _, repeats in plan_sequences(histogram, capacity))
+    return (planned - needed) / max(planned, 1)
+
+
+def _place(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    placements = np.array(list(_placements(histogram, capacity)), np.int64)
+    plan = pa.table(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)
+
+    identified = pieces.select(
+        F.struct("*").alias("piece"), "length", F.xxhash64("doc_id", "start").alias("lot")
+    )
+    ranked = number_rows(identified, ["length", "lot"], "rank", start=0)
+    return (
+        ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "piece.*",
+            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+            "first_offset + (rank - first_rank) % copies * length AS offset",
+        )
+    )
+
+
 def _placements(histogram: Mapping[int, int], capacity: int) -> Iterator[Placement]:
     """Lay the plan out over the ranks that the pieces have when they are sorted by length."""
     lengths = sorted(histogram)

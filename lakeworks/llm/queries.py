@@ -9,7 +9,7 @@ from lakeworks.llm.corpus import read_benchmark, read_documents, read_labels
 from lakeworks.llm.decontamination import with_leaks
 from lakeworks.llm.exact_duplicates import exact_duplicate_groups
 from lakeworks.llm.languages import identify_languages, train_languages
-from lakeworks.llm.packing import cut_pieces, pack_pieces
+from lakeworks.llm.packing import packing_manifest
 from lakeworks.llm.pretokens import tokenizer_file
 from lakeworks.llm.pseudonyms import pseudonymize
 from lakeworks.llm.quality import resample
@@ -18,9 +18,6 @@ from lakeworks.llm.simhash import near_duplicate_groups
 from lakeworks.llm.token_counts import count_tokens, frequent_pretokens
 from lakeworks.workspace import new_folder
 
-SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT = 2
-PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 # Spark hides the value of a setting with "secret" in its name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.lakeworks.pseudonyms.secret"
@@ -29,14 +26,6 @@ _TRIAL_KEY = "public key for trial runs"
 log = logging.getLogger(__name__)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and list each piece's place with a checksum instead of its ids."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    pieces = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
-
-
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from lakeworks.cli import main
 from lakeworks.llm.__main__ import GROUPS
+from lakeworks.llm.packing import PACKING_TOKENIZER
 from lakeworks.llm.pretokens import tokenizer_file
-from lakeworks.llm.queries import PACKING_TOKENIZER
 from tests.support.builders import assert_rows, at, table
 
 # The password is made up for the test.

@@ -16,7 +16,7 @@ from lakeworks.llm.pretokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.builders import assert_rows, listed
 
-PATH = tokenizer_file(queries.PACKING_TOKENIZER)
+PATH = tokenizer_file(packing.PACKING_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(PATH)
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4)
 
@@ -34,7 +34,7 @@ def pieces_of(rows, capacity):
 
 
 def pack(docs, capacity):
-    return packing.pack_pieces(packing.cut_pieces(docs, PATH, 2, capacity), capacity)
+    return packing.pack_documents(docs, PATH, 2, capacity)
 
 
 @settings(deadline=None, database=None)
@@ -87,6 +87,13 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, texts,
     assert_rows(sequences.select("ids"), [(np.array(ids, "<u4").tobytes(),)])
 
 
+def test_documents_that_cannot_share_a_sequence_are_cut_until_they_can(spark):
+    rows = [(n, "the " * 35) for n in range(32)]
+    packed = pack(documents(spark, rows), 64)
+    assert_rows(packed.select("doc_id", "start", "ids", "doc_tokens"), pieces_of(rows, 32))
+    assert_rows(packed.groupBy("sequence_id").sum("length"), [(n, 64) for n in range(18)])
+
+
 def test_the_partitioning_does_not_move_a_piece(spark, many_tasks):
     rows = [(n, prose(n % 7, n % 7)) for n in range(60)]
     assert_rows(pack(documents(spark, rows, 1), 32), listed(pack(documents(spark, rows, 5), 32)))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from lakeworks.llm import queries
 from lakeworks.llm.corpus import read_documents
+from lakeworks.llm.packing import PACKING_TOKENIZER
 from lakeworks.llm.pretokens import CachingEncoder, split, tokenizer_file
 from lakeworks.llm.token_counts import count_tokens, frequent_pretokens
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
@@ -17,7 +18,7 @@ from tests.support.builders import assert_rows, listed
 
 PATH = tokenizer_file(queries.COUNTING_TOKENIZER)
 BYTE_LEVEL = Tokenizer.from_file(PATH)
-WORD_LEVEL = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+WORD_LEVEL = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
 FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85  　aJs1.,=-'<|éΣİ中😀̸́̌"]
 FRAGMENTS += ["'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 
