@@ -40,11 +40,12 @@ def text_hash() -> Column:
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Return one row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``chosen`` lists.
 
-    Repeated rows collapse before the shuffle, and the join reuses that shuffle.
+    Repeated rows collapse before the shuffle, and the join reuses that shuffle. With a struct as
+    key it would not, since Spark casts one side wherever their fields differ in allowing null.
     """
     key = unique_name("document")
-    distinct = docs.withColumn(key, F.struct("doc_id", text_hash())).dropDuplicates([key])
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias(key))
+    distinct = docs.withColumn(key, F.concat_ws(":", "doc_id", text_hash())).dropDuplicates([key])
+    wanted = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
     return distinct.join(wanted, key, "semi").drop(key)
 
 

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from lakeworks.llm import queries, sql
+from lakeworks.llm.corpus import keep_once, read_documents, text_hash
 from lakeworks.llm.exact_duplicates import Directory, TextIndex, drop_exact_duplicates
 from lakeworks.sources.folders import Folder
+from lakeworks.workspace import as_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support.builders import assert_rows
 from tests.support.comparison import assert_matches_sql
@@ -85,6 +87,12 @@ def test_exactly_one_row_of_each_text_stays(spark):
     assert_rows(kept.select("doc_id"), [(7,), *((n,) for n, _ in set(ODD_ROWS) if n != 1)])
 
 
+def test_keeping_the_chosen_rows_shuffles_each_side_once(spark, data, no_broadcasts):
+    docs = read_documents(spark, data["sf0.001"])
+    kept = keep_once(docs, as_table(docs.select("doc_id", text_hash())))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_the_query_matches_its_statement(spark, data):
     result = queries.exact_duplicates(spark, data["sf0.01"])
     assert_matches_sql(result, sql.EXACT_DUPLICATES, data["sf0.01"])
