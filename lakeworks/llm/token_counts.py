@@ -5,9 +5,7 @@ frequent pre-tokens. The second is each worker's cache in front of the tokenizer
 become rows, so counting shuffles nothing.
 """
 
-import math
-import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +21,9 @@ from lakeworks.llm.texts import chunks, flat_bytes, per_text, sums
 # A key is the pre-token itself, padded, with its size in the last byte. So a hit is never false.
 _KEY_BYTES = 16
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_SUMMARY = "pretokens array<string>, counts array<double>"
 _SUMMARIES_PER_MERGE = 16
 
-Summary = tuple[pa.Array, np.ndarray]
 HashTable = tuple[np.ndarray, np.ndarray]
 
 
@@ -35,29 +33,21 @@ def frequent_pretokens(docs: DataFrame, limit: int = 1 << 17) -> pa.Array:
     Each task boils all its texts down to one summary of that size, and the summaries are merged in
     a tree. The choice affects only speed, so it can be reused for any similar corpus.
     """
-    nothing = (pa.array([], pa.large_string()), np.zeros(0))
-
-    def merge(left: Summary, right: Summary) -> Summary:
-        both = pa.concat_arrays([left[0], right[0]]).dictionary_encode()
-        counts = np.bincount(both.indices.to_numpy(), np.concatenate([left[1], right[1]]))
-        short = np.flatnonzero(pc.binary_length(both.dictionary).to_numpy() < _KEY_BYTES)
-        if len(short) > limit:
-            short = short[np.argpartition(-counts[short], limit)[:limit]]
-        return both.dictionary.take(short), counts[short]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = nothing
-        for batch in batches:
-            for chunk in chunks(batch[0], CHUNK_BYTES):
-                pretokens, _ = split(batch[0][chunk])
-                counts = np.bincount(pretokens.indices.to_numpy())
-                summary = merge(summary, (pretokens.dictionary, counts))
-        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
+        texts = (batch[0][chunk] for batch in batches for chunk in chunks(batch[0], CHUNK_BYTES))
+        pretokens = (split(some)[0] for some in texts)
+        yield _most_frequent(((p.dictionary, np.bincount(p.indices)) for p in pretokens), limit)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _most_frequent(((batch[0].flatten(), batch[1].flatten()) for batch in batches), limit)
 
-    packed = docs.select(text_or_empty().alias("text")).mapInArrow(summarize, "summary binary")
-    summaries = packed.rdd.map(lambda row: pickle.loads(row.summary))
-    depth = max(2, math.ceil(math.log(summaries.getNumPartitions() + 1, _SUMMARIES_PER_MERGE)))
-    return summaries.treeAggregate(nothing, merge, merge, depth)[0]
+    summaries = docs.select(text_or_empty().alias("text")).mapInArrow(summarize, _SUMMARY)
+    tasks = docs.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // _SUMMARIES_PER_MERGE)
+        summaries = summaries.repartition(tasks).mapInArrow(merge, _SUMMARY)
+    return summaries.select("pretokens").toArrow()[0].combine_chunks().flatten()
 
 
 def count_tokens(
@@ -91,6 +81,20 @@ def count_tokens(
     )
 
 
+def _most_frequent(counted: Iterable[tuple[pa.Array, np.ndarray]], limit: int) -> pa.RecordBatch:
+    """Add up pre-tokens with their counts, keeping the ``limit`` greatest after each portion."""
+    best, totals = pa.array([], pa.string()), np.zeros(0)
+    for pretokens, counts in counted:
+        both = pa.concat_arrays([best, pretokens.cast(pa.string())]).dictionary_encode()
+        totals = np.bincount(both.indices, np.concatenate([totals, counts]))
+        short = np.flatnonzero(pc.binary_length(both.dictionary).to_numpy() < _KEY_BYTES)
+        if len(short) > limit:
+            short = short[np.argpartition(-totals[short], limit)[:limit]]
+        best, totals = both.dictionary.take(short), totals[short].astype(float)
+    lists = [pa.ListArray.from_arrays([0, len(best)], values) for values in (best, totals)]
+    return pa.record_batch(lists, ["pretokens", "counts"])
+
+
 def _keys(pretokens: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(pretokens)
     sizes = np.minimum(np.diff(bounds), _KEY_BYTES)
