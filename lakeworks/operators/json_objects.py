@@ -32,10 +32,10 @@ def parse_objects(
     is null unless the whole text is one valid JSON object. Numbers may be quoted. A field that does
     not fit its type is null and spoils no other.
     """
-    for name in _decimal_fields(shape):
-        # Spark turns a bare number into text by way of a double, which would lose digits.
-        text = F.regexp_replace(text, rf'"{name}"{_COLON}({_JSON_NUMBER})', f'"{name}":"$1"')
-    payload = bind(_read_object(text, _as_text(shape)), lambda value: _from_text(value, shape))
+    if shape == _as_text(shape):
+        payload = _read_object(text, shape)
+    else:
+        payload = F.coalesce(_read_plain_numbers(text, shape), _read_any_numbers(text, shape))
     return compute_once(rows, "payload", payload).select(*keep, "payload")
 
 
@@ -83,6 +83,26 @@ def _read_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     return F.coalesce(_read_whole(text, shape), bind(_read_whole(text, all_text), with_lists))
 
 
+def _read_plain_numbers(text: Column, shape: T.StructType) -> Column:
+    """Read the usual object, whose numbers are bare and fit their types; any other gives null.
+
+    Spark drops the commas of a quoted decimal and spells out an exponent however large it is. So
+    it is shown neither, nor text in which an escape could hide the name of a decimal field.
+    """
+    unusual = [
+        text.rlike(rf'"{name}"{_COLON}(?:"|[-.\d]++[eE])') for name in _decimal_fields(shape)
+    ]
+    return F.when(~reduce(or_, unusual, text.contains("\\u00")), _read_whole(text, shape))
+
+
+def _read_any_numbers(text: Column, shape: T.StructType) -> Column:
+    """Read an object's numbers as text, and convert them one by one."""
+    for name in _decimal_fields(shape):
+        # Spark turns a bare number into text by way of a double, which would lose digits.
+        text = F.regexp_replace(text, rf'"{name}"{_COLON}({_JSON_NUMBER})', f'"{name}":"$1"')
+    return bind(_read_object(text, _as_text(shape)), lambda value: _from_text(value, shape))
+
+
 def _decimal_fields(shape: T.DataType) -> Iterator[str]:
     if isinstance(shape, T.ArrayType):
         yield from _decimal_fields(shape.elementType)

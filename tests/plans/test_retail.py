@@ -10,7 +10,7 @@ from lakeworks.operators.audit import AuditError
 from lakeworks.plans.retail import kpi_tables, streams
 from lakeworks.plans.retail.alerts import SalesAlerts
 from lakeworks.plans.retail.archive import InvoiceArchive
-from lakeworks.plans.retail.invoices import INVOICE_SCHEMA, summarize_messages
+from lakeworks.plans.retail.invoices import INVOICE_SCHEMA, parse_invoices, summarize_messages
 from lakeworks.sources.catalog import CatalogDatabase
 from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.streaming.sinks import ONCE, ForeignCheckpoint
@@ -67,6 +67,36 @@ def test_repeated_keys_foreign_digits_and_misshapen_items_spoil_only_themselves(
     assert_rows(summaries.select("invoice_no", "total_cost", "total_items"), [r for _, r in cases])
 
 
+def test_a_number_reads_alike_bare_quoted_and_under_an_escaped_name(spark):
+    # The spellings are made up for the test; each has its reading as a price and as a quantity.
+    readings = {
+        "3": (3, 3),
+        "-0": (0, 0),
+        "2.0": (2, None),
+        "0.00005": (Decimal("0.0001"), None),
+        "-1.23455": (Decimal("-1.2346"), None),
+        "25E-1": (Decimal("2.5"), None),
+        "2147483648": (2_147_483_648, None),
+        "99999999999999.99995": (None, None),
+        "1e99999999": (None, None),
+        "true": (None, None),
+    }
+    readings |= {f'"{spelling}"': reading for spelling, reading in readings.items()}
+    readings |= {'"1,250"': (None, None), '""': (None, None), "[1]": (None, None)}
+    fields = {}
+    for spelling, (price, quantity) in readings.items():
+        fields[f'"unit_price" :\n{spelling}'] = (price, None)
+        fields[f'"unit\\u005fprice": {spelling}'] = (price, None)
+        fields[f'"quantity": {spelling}'] = (None, quantity)
+    payloads = [
+        f'{{"invoice_no": {number}, "items": [{{{field}}}]}}'.encode()
+        for number, field in enumerate(fields)
+    ]
+    items = parse_invoices(messages(spark, *payloads)).selectExpr("invoice_no", "inline(items)")
+    expected = [(str(number), *reading) for number, reading in enumerate(fields.values())]
+    assert_rows(items.select("invoice_no", "unit_price", "quantity"), expected)
+
+
 @pytest.mark.parametrize(("printed_rows", "expected"), [(None, 25), (3, 3)])
 def test_a_batch_is_printed_whole_unless_asked(spark, tmp_path, capsys, printed_rows, expected):
     producer, country = Producer(spark, tmp_path), "Far " * 30
