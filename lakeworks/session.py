@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # This is also the smallest split of a file. The default, 4 MB of compressed JSON, keeps one
+    # core parsing for seconds while the others idle.
+    "spark.sql.files.openCostInBytes": "512k",
     # A stream that runs for weeks would otherwise keep the intermediate data of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
