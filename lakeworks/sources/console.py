@@ -1,9 +1,12 @@
 """Printing tables."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEPARATOR = " | "
+_LINES_PER_WRITE = 1_000
 
 
 def print_rows(rows: DataFrame, limit: int | None = None) -> None:
@@ -14,5 +17,6 @@ def print_rows(rows: DataFrame, limit: int | None = None) -> None:
     cells = [F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns]
     lines = rows.select(F.replace(F.concat_ws(_SEPARATOR, *cells), F.lit("\n"), F.lit("\\n")))
     print(_SEPARATOR.join(rows.columns))
-    for (line,) in (lines if limit is None else lines.limit(limit)).toLocalIterator():
-        print(line)
+    fetched = (lines if limit is None else lines.limit(limit)).toLocalIterator()
+    while page := [line for (line,) in islice(fetched, _LINES_PER_WRITE)]:
+        print("\n".join(page))
