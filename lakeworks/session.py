@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# By session and setting: its original value, and then that of each open ``setting`` block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,16 +54,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one session setting for the duration of a ``with`` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    """Change one session setting for the duration of a ``with`` block.
+
+    Blocks may overlap, also across threads. The latest open one decides, and the last one to end
+    restores the original.
+    """
+    block = object()
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), {"original": spark.conf.get(name, None)})
+        spark.conf.set(name, str(value))
+        values[block] = str(value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        with _overrides_lock:
+            del values[block]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if (current := next(reversed(values.values()))) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, current)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
