@@ -1,13 +1,14 @@
 """Parquet tables that are kept current by rewriting only the partitions that change."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.session import use_utc
+from lakeworks.session import setting, use_utc
 from lakeworks.sources.folders import Folder
 
 _PARTITION = "period"
@@ -75,7 +76,8 @@ class PartitionedTable:
         if partitions is not None:
             wanted &= set(partitions)
         paths = [f"{self.path}/{_PARTITION}={label}" for label in sorted(wanted - pending)]
-        rows = self.spark.read.schema(self._schema).parquet(*paths)
+        with _listing_in_one_wave(self.spark):
+            rows = self.spark.read.schema(self._schema).parquet(*paths)
         if swapping := sorted(wanted & pending):
             return rows.union(self._staged().where(self._label.isin(swapping)))
         return rows
@@ -113,7 +115,8 @@ class PartitionedTable:
         """Do the first half of ``replace``, which changes nothing yet; return the staged rows."""
         if self._folder.read_note(_PENDING_PARTITIONS):
             raise UnfinishedWrite(f"Partitions of {self.path} are only partly replaced")
-        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/{_STAGED_ROWS}")
+        with _writing_on_all_cores(rows.sparkSession):
+            rows.select(*self.columns).write.parquet(f"{self.path}/{_STAGED_ROWS}", "overwrite")
         return self._staged()
 
     def publish(self, partitions: Collection[str]) -> None:
@@ -146,4 +149,16 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, only_present_partitions: bool = False) -> None:
         writer = rows.withColumn(_PARTITION, self._label).write.partitionBy(_PARTITION).mode(mode)
         scope = "dynamic" if only_present_partitions else "static"
-        writer.option("partitionOverwriteMode", scope).parquet(self.path)
+        with _writing_on_all_cores(rows.sparkSession):
+            writer.option("partitionOverwriteMode", scope).parquet(self.path)
+
+
+def _writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep few rows of many days from being merged into one task: each file costs, not each row."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders with a task per core, where Spark would start one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

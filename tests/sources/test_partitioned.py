@@ -32,6 +32,16 @@ def test_upsert_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, sto
     assert set(tmp_path.glob("period=2024-02/*")) == february
 
 
+def test_many_small_days_are_written_by_several_tasks_as_one_file_each(spark, tmp_path):
+    day = "date_add(DATE '2024-01-01', int(id % 40)) AS day"
+    rows = spark.range(2_000).selectExpr("md5(string(id)) AS id", "1 AS version", day)
+    partitioned = PartitionedTable(spark, str(tmp_path), SCHEMA, "day")
+    partitioned.overwrite(rows)
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("period=*/part-*")]
+    assert len(tasks) == 40 and len(set(tasks)) > 1
+    assert partitioned.read().count() == 2_000
+
+
 def test_an_outdated_change_loses_to_the_stored_row(spark, stored, no_broadcasts):
     plan_upsert(stored, table(spark, SCHEMA, [("b", 4, MARCH)]), ["id"], "version").apply()
     assert_rows(stored.read().where("id = 'b'"), [("b", 5, FEBRUARY)])
