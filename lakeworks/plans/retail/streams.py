@@ -70,9 +70,14 @@ class KpiFeed:
         self, messages: DataFrame, folder: str, checkpoint: str, every: str = "1 minute"
     ) -> StreamingQuery:
         """Start the feed on a stream of messages; open windows survive in the checkpoint."""
-        rows = self._as_stored(summarize_messages(messages))
-        with sinks.few_state_partitions(messages.sparkSession):
-            return sinks.to_json_lines(rows, folder, checkpoint, every)
+        return self.write(summarize_messages(messages), folder, checkpoint, every)
+
+    def write(
+        self, summaries: DataFrame, folder: str, checkpoint: str, every: str
+    ) -> StreamingQuery:
+        """Like ``start``, on a stream of invoice summaries."""
+        with sinks.few_state_partitions(summaries.sparkSession):
+            return sinks.to_json_lines(self._as_stored(summaries), folder, checkpoint, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the windows that have closed so far."""
@@ -106,14 +111,15 @@ def run_kpi_app(
     Each has a folder of its own below ``output`` and below ``checkpoints``. If one fails, all are
     stopped and the failure is raised.
     """
+    summaries = summarize_messages(messages, keep=MESSAGE_ID)
     starters = {
-        "summary": partial(start_summary, printed_rows=printed_rows),
-        "kpis_by_time": MINUTE_KPIS.start,
-        "kpis_by_country": MINUTE_COUNTRY_KPIS.start,
+        "summary": partial(sinks.to_console_and_table, printed_rows=printed_rows),
+        "kpis_by_time": MINUTE_KPIS.write,
+        "kpis_by_country": MINUTE_COUNTRY_KPIS.write,
     }
     run_together(
         {
-            name: partial(start, messages, f"{output}/{name}", f"{checkpoints}/{name}", every)
+            name: partial(start, summaries, f"{output}/{name}", f"{checkpoints}/{name}", every)
             for name, start in starters.items()
         }
     )
