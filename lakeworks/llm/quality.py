@@ -33,6 +33,9 @@ _RESOLUTION = 2.0**-20
 _PASSAGE_WORDS = 32
 # Losing a good document is as costly as letting this many bad ones through.
 _COST_OF_LOSS = 5
+_WORDS_AT_ONCE = 1 << 17
+# A word's n-grams take in the shape of the word before, which depends on two more.
+_CONTEXT_WORDS = 3
 
 _BLANK, _SYMBOL, _LOWER, _UPPER, _DIGIT, _WIDE = range(6)
 _CLASSES = byte_classes(
@@ -97,28 +100,47 @@ def resample(
     )
 
 
-def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the buckets of the three n-grams that end in each word, and each text's bounds.
+def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the buckets of the three n-grams that end in each word, and each text's bounds.
 
-    A word is a run of symbols, or of letters and digits. It is hashed by its size and up to eight
-    bytes from either end.
+    They come in portions of words, so a long text can reach over several.
     """
     data, byte_bounds = flat_bytes(texts)
     classes = classify(data, _CLASSES)
+    starts, ends = _word_spans(classes, byte_bounds)
+    bounds = np.searchsorted(starts, byte_bounds)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        lead, stop = max(first - _CONTEXT_WORDS, 0), min(first + _WORDS_AT_ONCE, len(starts))
+        spans = starts[lead:stop], ends[lead:stop]
+        buckets = _hash_ngrams(eights, classes, *spans, bounds.clip(lead, stop) - lead)
+        yield buckets[:, first - lead :], bounds.clip(first, stop) - first
+
+
+def _word_spans(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where words start and end. A word is a run of symbols, or of letters and digits."""
     runs = np.minimum(classes, _LOWER)
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut = np.zeros(len(classes) + 1, bool)
     is_cut[1:-1] = runs[1:] != runs[:-1]
-    is_cut[byte_bounds] = True
+    is_cut[bounds] = True
     visible = runs != _BLANK
-    starts, ends = np.flatnonzero(is_cut[:-1] & visible), np.flatnonzero(is_cut[1:] & visible) + 1
-    bounds = np.searchsorted(starts, byte_bounds)
+    return np.flatnonzero(is_cut[:-1] & visible), np.flatnonzero(is_cut[1:] & visible) + 1
+
+
+def _hash_ngrams(
+    eights: np.ndarray,
+    classes: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    bounds: np.ndarray,
+) -> np.ndarray:
+    """Hash each word by its size and by the ``eights``, of bytes, at either end."""
 
     def previous(values: np.ndarray) -> np.ndarray:
         shifted = np.append(np.uint64(0), values)
         shifted[bounds] = 0
         return shifted[:-1]
 
-    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
     sizes = (ends - starts).astype(np.uint64)
     unused = 64 - 8 * np.minimum(sizes, 8)
     head = eights[starts] << unused >> unused
@@ -130,7 +152,7 @@ def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats = (words == before) | (words == previous(before))
     shapes = (classes[starts] * 16 + classes[ends - 1] * 2 + repeats).astype(np.uint64)
     ngrams = np.stack([words, before * _MIXERS[0] + words, previous(shapes) * 128 + shapes])
-    return (ngrams * _MIXERS[2] >> (64 - _BUCKET_BITS)).view(np.int64), bounds
+    return (ngrams * _MIXERS[2] >> (64 - _BUCKET_BITS)).view(np.int64)
 
 
 def _fit(labelled: DataFrame) -> np.ndarray:
@@ -141,9 +163,9 @@ def _fit(labelled: DataFrame) -> np.ndarray:
         for batch in batches:
             is_target = batch["is_target"].to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"]):
-                buckets, bounds = _ngram_buckets(batch["text"][chunk])
-                buckets += np.repeat(is_target[chunk] * _BUCKETS, np.diff(bounds))
-                np.add.at(counts, buckets.ravel(), 1)
+                for buckets, bounds in _ngram_buckets(batch["text"][chunk]):
+                    buckets += np.repeat(is_target[chunk] * _BUCKETS, np.diff(bounds))
+                    np.add.at(counts, buckets.ravel(), 1)
         other, target = counts.reshape(2, -1)
         seen = np.flatnonzero(raw := other + target)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
@@ -165,9 +187,11 @@ def _fit(labelled: DataFrame) -> np.ndarray:
 
 def _log_weight(log_ratios: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
-        buckets, bounds = _ngram_buckets(texts)
-        totals = sums(log_ratios.take(buckets).sum(axis=0, dtype=np.int64), bounds) * _RESOLUTION
-        return pa.array(totals / np.maximum(np.diff(bounds) / _PASSAGE_WORDS, 1))
+        totals, words = np.zeros((2, len(texts)), np.int64)
+        for buckets, bounds in _ngram_buckets(texts):
+            totals += sums(log_ratios.take(buckets).sum(axis=0, dtype=np.int64), bounds)
+            words += np.diff(bounds)
+        return pa.array(totals * _RESOLUTION / np.maximum(words / _PASSAGE_WORDS, 1))
 
     return per_text(weigh, "double")
 
