@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.corpus import text_or_empty
-from lakeworks.llm.texts import Folded, fold, gram_hashes, owners, per_text, ranges
+from lakeworks.llm.texts import Folded, fold, fold_stretches, gram_hashes, owners, per_text, ranges
 from lakeworks.workspace import iteration_store, unique_name
 
 _LEAK_FIELDS = {
@@ -108,7 +108,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 def _leaks_of(spark: SparkSession, items: list[tuple[int, str]], rule: MatchRule) -> Column:
     shared = spark.sparkContext.broadcast(vars(_Index.of(items, rule)))
-    return per_text(lambda texts: _Search(_Index(**shared.value), rule, texts).leaks(), _LEAKS)
+    return per_text(lambda texts: _find_leaks(_Index(**shared.value), rule, texts), _LEAKS)
 
 
 @dataclass
@@ -165,39 +165,43 @@ class _Index:
         )
 
 
+def _find_leaks(index: _Index, rule: MatchRule, texts: pa.Array) -> pa.Array:
+    """Return each text's list of leaks."""
+    # The longest match must fit between the first and the last character of some stretch.
+    overlap = rule.window + rule.edits + 1
+    matches = np.zeros((5, 0), np.int64)
+    for folded in fold_stretches(texts.to_pylist(), _WORD_CATEGORIES, overlap):
+        for found in _Search(index, rule, folded).matches():
+            matches, _ = _merge(np.hstack([matches, found]))
+
+    matches[1] = index.window_items[matches[1]]
+    (text, item, first, last, edits), windows = _merge(matches)
+    fields = [index.item_ids.take(item), first, last + 1, edits, windows / index.item_windows[item]]
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _LEAK_FIELDS))
+
+
 class _Search:
-    """The search of one chunk of texts in one index.
+    """The search of one stretch of texts in one index.
 
     A q-gram that a text has at position ``t`` and the index at ``p`` is a hit on diagonal
     ``t - p``. Each text's diagonals are shifted to a range of their own, so no band mixes texts.
     """
 
-    def __init__(self, index: _Index, rule: MatchRule, texts: pa.Array) -> None:
-        self.index, self.rule = index, rule
-        self.folded: Folded = fold(texts.to_pylist(), _WORD_CATEGORIES)
-        self.bands_per_text = (len(index.codes) + len(self.folded.codes)) // _BAND_STEP + 2
+    def __init__(self, index: _Index, rule: MatchRule, folded: Folded) -> None:
+        self.index, self.rule, self.folded = index, rule, folded
+        self.bands_per_text = (len(index.codes) + len(folded.codes)) // _BAND_STEP + 2
         self.bands_per_text += rule.edits // _BAND_STEP
 
-    def leaks(self) -> pa.Array:
-        """Return each text's list of leaks."""
-        matches = np.zeros((5, 0), np.int64)
+    def matches(self) -> Iterator[np.ndarray]:
+        """Yield text, window, first and last offset in the text, and edits of some matches."""
         for text_positions, item_positions in self._hits():
             bands, windows = self._promising_regions(text_positions, item_positions)
             for first in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
                 some = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                matches, _ = _merge(np.hstack([matches, self._align(bands[some], windows[some])]))
-
-        matches[1] = self.index.window_items[matches[1]]
-        (text, item, first, last, edits), windows = _merge(matches)
-        fields = [
-            self.index.item_ids.take(item),
-            self.folded.original_offsets(text, first),
-            self.folded.original_offsets(text, last) + 1,
-            edits,
-            windows / self.index.item_windows[item],
-        ]
-        bounds = np.searchsorted(text, np.arange(len(self.folded.bounds))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _LEAK_FIELDS))
+                found = self._align(bands[some], windows[some])
+                found[2:4] = self.folded.original_offsets(found[0], found[2:4])
+                yield found
 
     def _shift(self, text: np.ndarray) -> np.ndarray:
         return text * self.bands_per_text * _BAND_STEP + len(self.index.codes) + self.rule.edits

@@ -18,6 +18,7 @@ from lakeworks.llm.corpus import text_or_empty
 
 # The arrays derived from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
+_STRETCH_CHARS = 2 * CHUNK_BYTES
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -85,29 +86,50 @@ class Folded(NamedTuple):
 
     codes: np.ndarray
     bounds: np.ndarray
+    # Where each code, and each text, stood in the padded texts before they were folded.
     origins: np.ndarray
+    text_origins: np.ndarray
 
     def original_offsets(self, text: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Return where characters stood in their text before it was folded, in code points."""
-        return self.origins[position] - self.origins[self.bounds[text]] - 1
+        return self.origins[position] - self.text_origins[text] - 1
 
 
 def fold(texts: list[str], categories: str) -> Folded:
-    """Fold texts; words consist of the major Unicode ``categories``, such as ``LN``."""
-    padded = "".join(f" {text} " for text in texts)
-    codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    table = np.full(max(127, codes.max(initial=0)) + 1, _SPACE, np.uint32)
+    """Fold one text or more; words consist of the major Unicode ``categories``, such as ``LN``."""
+    return next(fold_stretches(texts, categories, 1, sum(len(text) + 2 for text in texts)))
+
+
+def fold_stretches(
+    texts: list[str], categories: str, overlap: int, size: int | None = None
+) -> Iterator[Folded]:
+    """Yield what ``fold`` returns in stretches, so that a long text needs no larger arrays.
+
+    Each stretch repeats the last ``overlap`` codes, at least one, of the stretch before, and then
+    folds ``size`` more characters. It has bounds for all texts; those outside it are empty.
+    """
+    padded, size = "".join(f" {text} " for text in texts), size or _STRETCH_CHARS
+    starts = np.cumsum([0, *(len(text) + 2 for text in texts)])
+    codes, origins = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    for first in range(0, len(padded), size):
+        fresh = _word_codes(padded[first : first + size], categories)
+        in_word = fresh != _SPACE
+        stays = in_word | np.append((codes[-1:] != _SPACE).any(), in_word[:-1])
+        stays[starts[(starts >= first) & (starts < first + len(fresh))] - first] = True
+        places = np.flatnonzero(stays)
+        codes = np.append(codes[-overlap:], fresh.take(places))
+        origins = np.append(origins[-overlap:], places + first)
+        yield Folded(codes, np.searchsorted(origins, starts), origins, starts)
+
+
+def _word_codes(text: str, categories: str) -> np.ndarray:
+    """Return the code of each character in lower case, or of a space if it belongs to no word."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    table = np.full(max(127, codes.max()) + 1, _SPACE, np.uint32)
     for code in [*range(128), *np.unique(codes[codes > 127]).tolist()]:
         if unicodedata.category(chr(code))[0] in categories:
             table[code] = ord(chr(code).lower()[0])
-    codes = table.take(codes)
-
-    bounds = np.cumsum([0, *(len(text) + 2 for text in texts)])
-    in_word = codes != _SPACE
-    stays = in_word | np.roll(in_word, 1)
-    stays[bounds[:-1]] = True
-    origins = np.flatnonzero(stays)
-    return Folded(codes.take(origins), np.searchsorted(origins, bounds), origins)
+    return table.take(codes)
 
 
 def gram_hashes(folded: Folded, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,5 +142,5 @@ def gram_hashes(folded: Folded, length: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, length):
         hashes[:-step] += folded.codes[step:]
         hashes *= _GOLDEN_RATIO
-        whole[np.maximum(folded.bounds[1:] - step, folded.bounds[:-1])] = False
+        whole[folded.bounds[folded.bounds >= step] - step] = False
     return hashes, whole
