@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.corpus import text_or_empty
-from lakeworks.llm.texts import chunks, fold, gram_hashes, owners, per_text, sums
+from lakeworks.llm.texts import chunks, fold_stretches, gram_hashes, owners, per_text, sums
 from lakeworks.workspace import as_table
 
 UNDETERMINED = "und"
@@ -148,14 +148,15 @@ def _sample(usable: DataFrame, sizes: list[tuple[str, int]], quota: int) -> Data
 
 def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the buckets that each text's n-grams fall in, each once, and the texts' bounds."""
-    folded = fold(texts.to_pylist(), "LM")
     key_type = np.min_scalar_type(len(texts) << _BUCKET_BITS)
     firsts = np.arange(len(texts) + 1, dtype=key_type) << _BUCKET_BITS
-    text_keys = np.repeat(firsts[:-1], np.diff(folded.bounds))
-    grams = (gram_hashes(folded, length) for length in _GRAM_LENGTHS)
-    keys = [(text_keys | hashes >> (32 - _BUCKET_BITS))[whole] for hashes, whole in grams]
-    keys = np.sort(np.concatenate([*keys, firsts[-1:]]))
-    keys = keys.take(np.flatnonzero(keys[:-1] != keys[1:]))
+    keys = np.zeros(0, key_type)
+    for folded in fold_stretches(texts.to_pylist(), "LM", max(_GRAM_LENGTHS) - 1):
+        text_keys = np.repeat(firsts[:-1], np.diff(folded.bounds))
+        grams = (gram_hashes(folded, length) for length in _GRAM_LENGTHS)
+        fresh = [(text_keys | hashes >> (32 - _BUCKET_BITS))[whole] for hashes, whole in grams]
+        keys = np.sort(np.concatenate([keys, *fresh, firsts[-1:]]))
+        keys = keys.take(np.flatnonzero(keys[:-1] != keys[1:]))
     return (keys & (_BUCKETS - 1)).astype(np.int64), np.searchsorted(keys, firsts)
 
 
