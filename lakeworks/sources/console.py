@@ -1,22 +1,35 @@
 """Printing tables."""
 
-from itertools import islice
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEPARATOR = " | "
-_LINES_PER_WRITE = 1_000
 
 
 def print_rows(rows: DataFrame, limit: int | None = None) -> None:
     """Print the column names and then every row, or the first ``limit``, with no cell cut short.
 
-    Unlike ``show``, this fetches one partition at a time, so a table of any size can be printed.
+    Unlike ``show``, this fetches one partition at a time, as pages of text that its task has
+    compressed, so a table of any size can be printed.
     """
     cells = [F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns]
-    lines = rows.select(F.replace(F.concat_ws(_SEPARATOR, *cells), F.lit("\n"), F.lit("\\n")))
+    line = F.replace(F.concat_ws(_SEPARATOR, *cells), F.lit("\n"), F.lit("\\n"))
+    lines = rows.select(F.make_valid_utf8(line).alias("line"))
     print(_SEPARATOR.join(rows.columns))
-    fetched = (lines if limit is None else lines.limit(limit)).toLocalIterator()
-    while page := [line for (line,) in islice(fetched, _LINES_PER_WRITE)]:
-        print("\n".join(page))
+    for (page,) in _pages(lines if limit is None else lines.limit(limit)).toLocalIterator():
+        print(zlib.decompress(page).decode())
+
+
+def _pages(lines: DataFrame) -> DataFrame:
+    """Join each Arrow batch of lines into one compressed ``page``, keeping their order."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            text = "\n".join(batch["line"].to_pylist())
+            yield pa.record_batch({"page": [zlib.compress(text.encode())]})
+
+    return lines.mapInArrow(compress, "page binary")
