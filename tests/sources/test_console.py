@@ -41,6 +41,16 @@ def test_the_kpi_app_fetches_far_less_than_it_prints(spark, tmp_path, capsys, fe
     assert 0 < sum(fetched_sizes) < len(printed) / 4
 
 
+def test_the_summary_fetches_far_less_than_it_prints(spark, tmp_path, capsys, fetched_sizes):
+    producer = Producer(spark, tmp_path)
+    producer.send(*INVOICES)
+    folders = (str(tmp_path / name) for name in ("summary", "checkpoint"))
+    streams.start_summary(producer.stream(), *folders, ONCE).awaitTermination()
+    printed = capsys.readouterr().out
+    assert printed.count("Veldmark") == len(INVOICES)
+    assert 0 < sum(fetched_sizes) < len(printed) / 4
+
+
 @pytest.mark.parametrize("limit", [None, 0, 30])
 def test_rows_keep_their_order_across_pages_and_partitions(spark, capsys, many_tasks, limit):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
