@@ -1,6 +1,6 @@
 """Compacting the many small files of landed messages into a raw archive by click date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.audit import require_same_count
@@ -26,14 +26,17 @@ def compact_landed(spark: SparkSession, landed: str, archive: str, file_size: st
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table, taken = raw_archive(batch.sparkSession, archive), materialize(batch)
+        table, intake = raw_archive(batch.sparkSession, archive), Observation()
+        taken = materialize(batch.observe(intake, F.count("*").alias("messages")))
         table.recover()
         dates = table.partitions_of(taken)
         earlier = table.read(dates).where(F.col("batch_id") != batch_id)
         merged = earlier.unionByName(taken.withColumn("batch_id", F.lit(batch_id)))
-        growth = table.stage(table.cluster(merged)).count() - earlier.count()
-        require_same_count("The growth of the archive", taken.count(), growth)
-        table.publish(dates)
+        table.stage(table.cluster(merged))
+        growth = table.count_staged() - earlier.count()
+        require_same_count("The growth of the archive", intake.get["messages"], growth)
+        # Each of these dates has at least one new message.
+        table.publish(dates, may_empty=False)
 
     use_utc(spark)
     messages = spark.readStream.schema(LANDED_SCHEMA).json(landed)

@@ -1,7 +1,7 @@
 """Parquet tables that are kept current by rewriting only the partitions that change."""
 
-from collections.abc import Collection
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,17 +119,26 @@ class PartitionedTable:
             rows.select(*self.columns).write.parquet(f"{self.path}/{_STAGED_ROWS}", "overwrite")
         return self._staged()
 
-    def publish(self, partitions: Collection[str]) -> None:
-        """Do the second half of ``replace``: make the staged rows these partitions' content."""
+    def count_staged(self) -> int:
+        """Return the number of rows in the staged files, going by their footers."""
+        with _counting_from_footers(self.spark):
+            return self._staged().count()
+
+    def publish(self, partitions: Collection[str], may_empty: bool = True) -> None:
+        """Do the second half of ``replace``: make the staged rows these partitions' content.
+
+        A writer that has staged rows for every one of them can turn ``may_empty`` off. That saves
+        scanning the staged rows for partitions that are left without any.
+        """
         self._folder.write_note(_PENDING_PARTITIONS, sorted(partitions))
-        self.recover()
+        self.recover(may_empty)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Like ``replace``, for the whole content of a small table."""
         self.replace(self.partitions() | {_UNDATED}, rows)
 
-    def recover(self) -> None:
-        """Complete what a stopped writer left unfinished, if anything."""
+    def recover(self, may_empty: bool = True) -> None:
+        """Complete what a stopped writer left unfinished, if anything; see also ``publish``."""
         if self._folder.has("_temporary"):
             # The next append would adopt the finished files of a killed one. Let that happen now,
             # so that they are seen before anyone works out which rows are still missing.
@@ -139,7 +148,8 @@ class PartitionedTable:
             return
         staged = self._staged()
         self._write(staged, "overwrite", only_present_partitions=True)
-        for emptied in set(pending) - self.partitions_of(staged):
+        filled = self.partitions_of(staged) if may_empty else set(pending)
+        for emptied in set(pending) - filled:
             staged.limit(0).write.mode("overwrite").parquet(f"{self.path}/{_PARTITION}={emptied}")
         self._folder.write_note(_PENDING_PARTITIONS, [])
 
@@ -162,3 +172,13 @@ def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with a task per core, where Spark would start one per folder."""
     tasks = spark.sparkContext.defaultParallelism
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+@contextmanager
+def _counting_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let counts be answered from Parquet metadata, which only Spark's V2 reader can do."""
+    with (
+        setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        yield

@@ -15,6 +15,7 @@ from lakeworks.plans.clicks.messages import (
     message_actions,
     payload_key_audit,
 )
+from lakeworks.session import setting
 from lakeworks.sources.partitioned import PartitionedTable
 from lakeworks.streaming.sinks import ONCE
 from tests.support.builders import Producer, assert_rows, at, messages
@@ -134,6 +135,56 @@ def test_compaction_touches_only_new_dates_and_survives_a_stop(spark, tmp_path,
     assert len(list(archive.glob("period=2024-03-04/part-*"))) == 1
 
 
+def test_compaction_does_not_scan_its_messages_again_to_count_them(spark, tmp_path, deliver):
+    landed, frame, plans = str(tmp_path / "landed"), type(spark.range(0)), []
+
+    def collect(rows, original=frame.collect):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return original(rows)
+
+    def count(rows):
+        return collect(rows.groupBy().count())[0][0]
+
+    deliver(landing.start_landing, [landed], click("04 10:00"), click("05 10:00"))
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1_000):
+        with patch.multiple(frame, collect=collect, count=count):
+            compaction.compact_landed(spark, landed, str(tmp_path / "archive"))
+    assert sum("Scan ExistingRDD" in plan for plan in plans) == 1
+    (of_staged_files,) = [plan for plan in plans if "_staged" in plan]
+    assert "PushedAggregation: [COUNT(*)]" in of_staged_files
+
+
+def test_compaction_keeps_odd_messages_and_accepts_an_empty_file(spark, tmp_path):
+    landed, archive = tmp_path / "landed", str(tmp_path / "archive")
+    landed.mkdir()
+    # The corrupted payloads are made up for the test.
+    sound, misdated = json.dumps(click("04 10:00")), json.dumps(click("32 10:00"))
+    rows = [(None, key, value) for key in (None, "") for value in (None, "", sound[:-1], misdated)]
+    rows += [(date(2024, 3, 4), "1", sound)] * 2
+    for number, delivery in enumerate([[], rows, [], rows]):
+        lines = [json.dumps({"key": key, "value": value}) for _, key, value in delivery]
+        (landed / f"{number}.json").write_text("\n".join(lines))
+        compaction.compact_landed(spark, str(landed), archive)
+    assert_rows(compaction.raw_archive(spark, archive).read().drop("batch_id"), rows * 2)
+
+
+@pytest.mark.parametrize("kept", [0, 2])
+def test_compaction_publishes_nothing_if_rows_are_lost_on_the_way(spark, tmp_path, deliver, kept):
+    landed, archive = str(tmp_path / "landed"), str(tmp_path / "archive")
+    deliver(landing.start_landing, [landed], click("04 10:00"))
+    compaction.compact_landed(spark, landed, archive)
+
+    def lose_rows(table, rows, stage=PartitionedTable.stage):
+        return stage(table, rows.limit(kept))
+
+    deliver(landing.start_landing, [landed], click("04 11:00"), click("05 10:00"))
+    with patch.object(PartitionedTable, "stage", lose_rows):
+        with pytest.raises(StreamingQueryException, match="The growth of the archive"):
+            compaction.compact_landed(spark, landed, archive)
+    dates = compaction.raw_archive(spark, archive).read().select("click_date")
+    assert_rows(dates, [(date(2024, 3, 4),)])
+
+
 def test_only_what_arrives_by_the_deadline_counts_for_a_visit(spark, tmp_path, deliver):
     folder = str(tmp_path / "visits")
 
