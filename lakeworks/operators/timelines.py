Halve the shuffle of page_engagement by dropping its self-join

Symptom: page_engagement shuffled over three times as many bytes as its input holds.
Evidence: For 1,200,000 messages it wrote 129 MB of shuffle and read 130 MB. Scrolls and next views were found on two copies of the views: making the second copy distinct took 23 MB, joining them 32 MB, and one copy carried page and time twice.
Fix: Pass the scroll matches, which are already one row per view, straight to the search for the next view. with_successor takes an optional tie_break column, so page and time need not be repeated in a struct. Nothing new is broadcast.
Effect: at 1 GB of input CPU 806 -> 774 s, shuffle 1.32 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 2928 -> 2600 s, shuffle 7.94 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 855 -> 818 s, shuffle 1.32 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -58,13 +58,18 @@ def as_of(
 
 
 def with_successor(
-    events: DataFrame, keys: Sequence[str], time: str, value: str, reach: timedelta
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    reach: timedelta,
+    tie_break: str | None = None,
 ) -> DataFrame:
     """Add ``successor``: the ``value`` of the key's next event, if that comes within ``reach``.
 
-    Simultaneous events are ordered by ``value``.
+    Simultaneous events are ordered by the column ``tie_break``, or without one by ``value``.
     """
-    order = Window.partitionBy(*keys, "_stretch").orderBy(time, value)
+    order = Window.partitionBy(*keys, "_stretch").orderBy(time, tie_break or value)
     in_reach = micros_between(time, F.lead(time).over(order)) <= micros(reach)
     return (
         _in_stretches(events, time, -reach)

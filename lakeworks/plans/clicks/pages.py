@@ -61,14 +61,14 @@ def engagement(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     clicks = flatten(messages, fields).withColumn("time", click_time()).select(*moment, *flags)
     clicks = materialize(clicks.dropna().where("is_view OR scrolls"))
 
-    views = clicks.where("is_view").select(*moment, F.struct("page_id", "time").alias("view"))
-    scrolled = as_of(views, clicks.where("scrolls"), moment[:2], "time", gap)
-    views = with_successor(views.distinct(), ["customer_id"], "time", "view", gap)
-    end = F.coalesce("successor.time", F.col("time") + gap)
-    views = views.join(scrolled, moment).select(
+    # The match returns each distinct view once, with its first scroll as ``event_time``.
+    views = as_of(clicks.where("is_view"), clicks.where("scrolls"), moment[:2], "time", gap)
+    views = with_successor(views, ["customer_id"], "time", "time", gap, tie_break="page_id")
+    end = F.coalesce("successor", F.col("time") + gap)
+    views = views.select(
         *moment,
         (F.col("event_time") < end).alias("is_scrolled"),
-        whole_seconds_between("time", "successor.time").alias("dwell"),
+        whole_seconds_between("time", "successor").alias("dwell"),
     )
     views = materialize(views)
     dwells = distribution(views, ["page_id"], "dwell").groupBy("page_id")

@@ -47,6 +47,13 @@ def test_with_successor(spark):
     assert_rows(with_successor(rows, ["key"], "time", "page", REACH), expected)
 
 
+def test_another_column_can_order_simultaneous_events(spark):
+    noon = at("2024-03-04 12:00")
+    rows = table(spark, f"{SCHEMA}, page string, n int", [("a", noon, "x", 2), ("a", noon, "y", 1)])
+    result = with_successor(rows, ["key"], "time", "page", REACH, tie_break="n")
+    assert_rows(result.select("page", "successor"), [("y", "x"), ("x", None)])
+
+
 def test_sessions_come_out_the_same_when_events_are_added_later(spark):
     first, second = scattered(4, 120), scattered(5, 120)
     expected = []

@@ -155,6 +155,21 @@ def test_a_scroll_at_the_very_end_of_a_view_is_too_late(spark):
     assert_rows(pages.engagement(messages(spark, *clicks * 2)), expected)
 
 
+def test_engagement_ignores_repeated_and_incomplete_clicks(spark, many_tasks):
+    view, scroll = {"is_page_view": "yes"}, {"is_scroll_down": "yes"}
+    steps = [("04 23:50", "a", view), ("05 00:05", "a", scroll), ("05 00:10", "", view | scroll)]
+    steps += [("05 00:10", "b", view | scroll), ("05 00:15", "never viewed", scroll)]
+    clicks = [click(time, flags | {"page_id": page}) for time, page, flags in steps]
+    whole = click("04 23:55", view | scroll | {"page_id": "a"})
+    # The corrupted payloads are made up for the test.
+    odd = [whole | {field: None} for field in ("customer_id", "page_id", "timestamp")]
+    odd += [whole | {"timestamp": "soon"}, b'{"customer_id": 1', b"", None]
+    expected = [("a", 1, 1, 1, 1200), ("", 1, 1, 0, 0), ("b", 1, 1, 1, None)]
+    assert_rows(pages.engagement(messages(spark, *clicks * 2, *odd)), expected)
+    assert_rows(pages.engagement(messages(spark, *odd)), [])
+    assert_rows(pages.engagement(messages(spark)), [])
+
+
 def test_topic_health_counts_gaps_but_no_null_key(spark):
     sent = [(3, None, b""), (4, None, None), (9, b"key", b"{}")]
     rows = table(spark, MESSAGE_SCHEMA, [(n, 0, at("2024-04-01"), *rest) for n, *rest in sent])

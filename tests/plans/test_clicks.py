@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakeworks.plans.clicks import compaction, landing, streams, timely_abandonment
+from lakeworks.plans.clicks import compaction, landing, pages, streams, timely_abandonment
 from lakeworks.plans.clicks.abandonment import AbandonedVisits, start_abandoned_visits
 from lakeworks.plans.clicks.messages import (
     BOOKING_FLOW,
@@ -63,6 +63,16 @@ def test_the_key_audit_counts_a_repeated_field_once_and_no_nested_one(spark):
     assert_rows(audit.select("field_name", "messages", "is_expected"), expected)
 
 
+def test_engagement_finds_scrolls_and_dwells_without_a_join(spark):
+    clicks = messages(spark, click("04 10:00", VISIT | {"is_scroll_down": "Yes"}))
+    with patch.object(pages, "materialize", wraps=pages.materialize) as stored:
+        pages.engagement(clicks)
+    (views,) = stored.call_args.args
+    plan = views.select("is_scrolled", "dwell")._jdf.queryExecution().executedPlan().toString()
+    # Views and scrolls are each made distinct, and then pass two windows.
+    assert "Join" not in plan and plan.count("Exchange") <= 4
+
+
 def test_landing_keeps_every_message_once_across_a_restart(spark, tmp_path, deliver):
     folder = str(tmp_path / "landed")
     deliver(landing.start_landing, [folder], b" same\n", None, b"")
